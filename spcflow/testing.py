@@ -20,7 +20,7 @@ def canonical(v):
         return v
     if isinstance(v, (decimal.Decimal, float, int)):
         f = float(v)
-        return None if math.isnan(f) else round(f, 6)
+        return None if math.isnan(f) else f
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -37,7 +37,7 @@ def canonical(v):
 
 
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), repr(x)) for x in row)
+    return tuple((x is None, str(type(x)), repr(round(x, 4) if isinstance(x, float) else x)) for x in row)
 
 
 def spark_rows(df) -> list[tuple]:
