@@ -71,10 +71,10 @@ def _envelope(limits: DataFrame, lo: str, hi: str) -> tuple[DataFrame, DataFrame
     above the least upper bound of the matched rows."""
     lim = limits.select(F.col("parameter_name").alias("__lname"), F.col("machine_id").alias("__lmachine"), lo, hi)
     glob = lim.filter(F.col("__lmachine").isNull()).groupBy("__lname").agg(
-        F.max(lo).alias(f"__g_{lo}"), F.min(hi).alias(f"__g_{hi}")
+        F.max(lo).alias(f"__g_{lo}"), F.min(hi).alias(f"__g_{hi}"), F.count(F.lit(1)).alias(f"__g_n_{lo}")
     )
     mach = lim.filter(F.col("__lmachine").isNotNull()).groupBy("__lname", "__lmachine").agg(
-        F.max(lo).alias(f"__m_{lo}"), F.min(hi).alias(f"__m_{hi}")
+        F.max(lo).alias(f"__m_{lo}"), F.min(hi).alias(f"__m_{hi}"), F.count(F.lit(1)).alias(f"__m_n_{lo}")
     )
     return broadcast_if_small(glob), broadcast_if_small(mach)
 
@@ -82,8 +82,9 @@ def _envelope(limits: DataFrame, lo: str, hi: str) -> tuple[DataFrame, DataFrame
 def attach_limit_envelope(readings: DataFrame, spec_limit: DataFrame, baseline: DataFrame,
                           machine_col: str = "machine_id", name_col: str = "name") -> DataFrame:
     """Add ``env_lsl``, ``env_usl``, ``env_lcl``, ``env_ucl``: the strictest matched
-    bounds per reading, NULL where no row bounds that side. Each reading stays one
-    row, and the big side is never shuffled (broadcast hash joins)."""
+    bounds per reading, NULL where no row bounds that side, and ``env_spec_rows`` /
+    ``env_base_rows``: how many limit rows matched. Each reading stays one row, and
+    the big side is never shuffled (broadcast hash joins)."""
     out = readings
     for limits, lo, hi in ((current_specs(spec_limit), "lsl", "usl"), (baseline, "lcl", "ucl")):
         glob, mach = _envelope(limits, lo, hi)
@@ -94,6 +95,8 @@ def attach_limit_envelope(readings: DataFrame, spec_limit: DataFrame, baseline:
         out = (
             out.withColumn(f"env_{lo}", F.greatest(f"__g_{lo}", f"__m_{lo}"))
             .withColumn(f"env_{hi}", F.least(f"__g_{hi}", f"__m_{hi}"))
-            .drop(f"__g_{lo}", f"__m_{lo}", f"__g_{hi}", f"__m_{hi}")
+            .withColumn("env_spec_rows" if lo == "lsl" else "env_base_rows",
+                        F.coalesce(F.col(f"__g_n_{lo}"), F.lit(0)) + F.coalesce(F.col(f"__m_n_{lo}"), F.lit(0)))
+            .drop(f"__g_{lo}", f"__m_{lo}", f"__g_{hi}", f"__m_{hi}", f"__g_n_{lo}", f"__m_n_{lo}")
         )
     return out
