@@ -12,6 +12,17 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: list[str])
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str,
+                   right_cols: list[str] | None = None) -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL. The right side's columns are
+    renamed first, so both sides may come from the same table."""
+    extra = [c for c in (right_cols or []) if c not in keys]
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *extra)
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys])
+    out = left.join(r, cond, how)
+    return out if how in ("left_anti", "left_semi") else out.drop(*[f"__r_{k}" for k in keys])
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """The first row per key by ``order``.
 
@@ -28,8 +39,7 @@ def insert_new(target: DataFrame, batch: DataFrame, keys: list[str], order: list
     (by ``order``) wins and stored rows win over the batch. Keys compare NULL-safe,
     so a NULL key does not reload. Returns only the rows to append."""
     firsts = first_per_key(batch, keys, order)
-    cond = null_safe_join_condition(firsts, target, keys)
-    return firsts.join(target.select(*keys), cond, "left_anti")
+    return null_safe_join(firsts, target, keys, "left_anti")
 
 
 def resolve_keys(refs: DataFrame, dimension: DataFrame, ref_col: str, id_col: str, name_col: str) -> DataFrame:

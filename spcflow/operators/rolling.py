@@ -98,3 +98,35 @@ def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str
         .withColumn("window_var", F.when(num <= 0, F.lit(0.0)).otherwise(var))
         .drop("__j", "__pj", "__p2j", "__p", "__p2", "__v", "__gi")
     )
+
+
+def window_from_prefix(rows: DataFrame, prefix: DataFrame, keys: list[str], w_col: str,
+                       include_current: bool) -> DataFrame:
+    """Window moments for rows that each carry their own window size ``w_col``.
+
+    ``prefix`` is the output of ``with_prefix_sums`` (one row per reading);
+    ``rows`` are prefix rows possibly repeated once per rule with a window. Adds
+    ``window_mean`` and ``window_var``; rows without a complete window are dropped.
+    """
+    w = F.col(w_col)
+    back = w if include_current else w + F.lit(1)
+    x = rows.withColumn("__j", F.col("__gi") - back).filter(F.col("__j") >= 0)
+    pref = prefix.select(*[F.col(k).alias(f"__r_{k}") for k in keys], F.col("__gi").alias("__r_gi"),
+                         F.col("__p").alias("__pj"), F.col("__p2").alias("__p2j"))
+    cond = [x[k] == pref[f"__r_{k}"] for k in keys] + [x["__j"] == pref["__r_gi"]]
+    j = x.join(pref, cond, "left").drop(*[f"__r_{k}" for k in keys], "__r_gi")
+    pj = F.when(F.col("__j") == 0, F.lit(0)).otherwise(F.col("__pj"))
+    p2j = F.when(F.col("__j") == 0, F.lit(0)).otherwise(F.col("__p2j"))
+    if include_current:
+        pe, p2e = F.col("__p"), F.col("__p2")
+    else:
+        pe, p2e = F.col("__p") - F.col("__v"), F.col("__p2") - F.col("__v") * F.col("__v")
+    wsum = (pe - pj).cast(T.DecimalType(20, 6))
+    wsum2 = (p2e - p2j).cast(T.DecimalType(30, 12))
+    num = wsum2 * w - wsum * wsum
+    var = (num / (w * (w - F.lit(1)))).cast(T.DoubleType())
+    return (
+        j.withColumn("window_mean", (wsum / w).cast(T.DoubleType()))
+        .withColumn("window_var", F.when(num <= 0, F.lit(0.0)).otherwise(var))
+        .drop("__j", "__pj", "__p2j")
+    )
