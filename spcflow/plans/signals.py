@@ -375,3 +375,23 @@ FACET_VALUES_SQL = """
 SELECT 'signal_name' AS facet, name AS value, count(*) AS rows FROM machine_signal WHERE name IS NOT NULL GROUP BY 2
 UNION ALL SELECT 'unit', unit, count(*) FROM machine_signal WHERE unit IS NOT NULL GROUP BY 2
 UNION ALL SELECT 'event_type', event_type, count(*) FROM maintenance_event WHERE event_type IS NOT NULL GROUP BY 2"""
+
+
+# --- partitioned persistence ------------------------------------------------------------
+
+def partitioned_signal_write_job(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Persist the signal table partitioned by UTC date and read it back under
+    the declared schema widened by a nullable ``quality_flag``."""
+    from spcflow import schemas
+    from spcflow.sources.partitioned import read_partitioned, write_partitioned_signals
+
+    path = out_path or run_folder(spark, "machine_signal-by-date")
+    write_partitioned_signals(read_table(spark, root, "machine_signal"), path)
+    back = read_partitioned(spark, path, schemas.MACHINE_SIGNAL, [T.StructField("quality_flag", T.IntegerType())])
+    return back.select("signal_id", "machine_id", "ts", "name", "value_num", "unit", "ts_date", "quality_flag")
+
+
+PARTITIONED_SIGNAL_WRITE_SQL = """
+SELECT signal_id, machine_id, ts, name, value_num, unit, CAST(timezone('UTC', ts) AS DATE) AS ts_date,
+       CAST(NULL AS INTEGER) AS quality_flag
+FROM machine_signal"""

@@ -20,7 +20,13 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, require
                    timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", sep: str = ",",
                    header: bool = True) -> tuple[DataFrame, DataFrame]:
     """Returns ``(rows, rejects)``; rejects hold ``raw`` lines that did not parse
-    or lack a required field."""
+    or lack a required field.
+
+    Every column is referenced by the rejection test: the CSV source parses only
+    the columns a query needs, so otherwise whether a line is rejected would
+    depend on the projection (a ``count`` would keep a line whose value does not
+    parse).
+    """
     full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     df = (
         spark.read.schema(full)
@@ -34,7 +40,8 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, require
         .csv(path)
     )
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-    bad = F.col(CORRUPT).isNotNull() | missing
+    every = F.concat_ws("\u0001", *[F.col(f.name).cast("string") for f in schema.fields])
+    bad = F.col(CORRUPT).isNotNull() | missing | (F.length(every) < 0)
     raw = F.coalesce(F.col(CORRUPT), F.concat_ws(sep, *[F.coalesce(F.col(f.name).cast("string"), F.lit(""))
                                                       for f in schema.fields]))
     rows = df.filter(~bad).select(*[f.name for f in schema.fields])

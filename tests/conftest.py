@@ -32,12 +32,12 @@ def spark():
             "spark.ui.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+            # Tests run on one machine: a scratch folder stands in for the
+            # cluster's shared checkpoint folder.
+            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         },
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield s
     s.stop()
 
