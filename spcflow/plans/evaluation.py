@@ -189,3 +189,8 @@ def rule_evaluation_job(spark: SparkSession, root: str, as_of=JOB_AS_OF) -> Data
                                                   "maintenance_event")}
     return rule_evaluation(t["rule_instance"], t["rule_definition"], t["machine_signal"], t["qc_inspection"],
                            t["qc_test_result"], t["spec_limit"], t["machine"], t["maintenance_event"], as_of)
+
+
+def rule_evaluation_alerts_job(spark: SparkSession, root: str, as_of=JOB_AS_OF) -> DataFrame:
+    """Open alerts raised by the rule evaluation, one per detection."""
+    return open_alerts(rule_evaluation_job(spark, root, as_of))
