@@ -5,7 +5,7 @@ A window over "the w readings before this one" is usually written as
 series in one task, and one machine may hold a third of all readings. Here the
 same sums come from prefix sums computed in parallel:
 
-1. Rows are cut into chunks (series, time bucket). Within a chunk a running
+1. Rows are cut into chunks (series, day; hour for hot series-days). Within a chunk a running
    window gives the local row number and running sums of v and v².
 2. A small table of chunk totals gives, per series, each chunk's offset (rows and
    sums before it), by a window over chunks only.
@@ -24,27 +24,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spcflow.operators.chunking import DEFAULT_TARGET_ROWS, Chunker
+from spcflow.operators.sizing import broadcast_if_small
+from spcflow.session import materialize as materialize_frame
+
 VALUE_TYPE = T.DecimalType(18, 6)
 
 
 def with_prefix_sums(df: DataFrame, keys: list[str], order: list[str], value: str,
-                     chunk: Column) -> DataFrame:
-    """Add ``__gi`` (1-based index in the series by ``order``), ``__p`` and ``__p2``
-    (inclusive prefix sums of the value and its square)."""
+                     chunk: Column | None = None, materialize: bool = True,
+                     target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Add ``__gi`` (1-based index in the series by ``order``), ``__v`` (the value as
+    a decimal), ``__p`` and ``__p2`` (inclusive prefix sums of the value and its
+    square).
+
+    ``chunk`` cuts series for the running windows; by default ``Chunker`` picks
+    days, or hours for hot series-days. Chunk totals come from a partial
+    aggregate, not from the windowed rows, so the data is windowed once. With
+    ``materialize`` the result is checkpointed (written once to the session's
+    checkpoint folder) because callers read it twice.
+    """
     v = F.col(value).cast(VALUE_TYPE)
-    x = df.withColumn("__chunk", chunk).withColumn("__v", v).withColumn("__v2", v * v)
-    wc = Window.partitionBy(*keys, "__chunk").orderBy(*order)
-    running = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = (
-        x.withColumn("__lrn", F.row_number().over(wc))
-        .withColumn("__lcs", F.sum("__v").over(running))
-        .withColumn("__lcs2", F.sum("__v2").over(running))
-    )
+    x = df.withColumn("__v", v).withColumn("__v2", v * v)
+    if chunk is None:
+        x = Chunker(x, keys, order[0], target_rows).assign(x, order[0])
+    else:
+        x = x.withColumn("__chunk", chunk)
     totals = x.groupBy(*keys, "__chunk").agg(
-        F.max("__lrn").alias("__cn"),
-        F.max_by("__lcs", "__lrn").alias("__cs"),
-        F.max_by("__lcs2", "__lrn").alias("__cs2"),
-    )
+        F.count(F.lit(1)).alias("__cn"), F.sum("__v").alias("__cs"), F.sum("__v2").alias("__cs2"))
     before = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys,
@@ -53,17 +60,26 @@ def with_prefix_sums(df: DataFrame, keys: list[str], order: list[str], value: st
         F.coalesce(F.sum("__cs").over(before), F.lit(0)).alias("__os"),
         F.coalesce(F.sum("__cs2").over(before), F.lit(0)).alias("__os2"),
     )
-    y = x.join(offsets, [*keys, "__chunk"], "inner")
-    return (
+    wc = Window.partitionBy(*keys, "__chunk").orderBy(*order)
+    running = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = (
+        x.withColumn("__lrn", F.row_number().over(wc))
+        .withColumn("__lcs", F.sum("__v").over(running))
+        .withColumn("__lcs2", F.sum("__v2").over(running))
+    )
+    y = x.join(broadcast_if_small(offsets), [*keys, "__chunk"], "inner")
+    out = (
         y.withColumn("__gi", F.col("__on") + F.col("__lrn"))
         .withColumn("__p", F.col("__os") + F.col("__lcs"))
         .withColumn("__p2", F.col("__os2") + F.col("__lcs2"))
         .drop("__chunk", "__lrn", "__lcs", "__lcs2", "__on", "__os", "__os2", "__v2")
     )
+    return materialize_frame(out) if materialize else out
 
 
 def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str, w: int,
-                    include_current: bool, chunk: Column | None = None) -> DataFrame:
+                    include_current: bool, chunk: Column | None = None,
+                    target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Per row with a complete window: ``window_n``, ``window_sum``, ``window_mean``
     and ``window_var`` (sample variance, divisor w - 1) of the window.
 
@@ -71,9 +87,7 @@ def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str
     True: the row and the w - 1 rows before it (needs w - 1 earlier rows).
     Rows with a NULL value must be removed by the caller.
     """
-    if chunk is None:
-        chunk = F.date_trunc("hour", F.col(order[0]))
-    x = with_prefix_sums(df, keys, order, value, chunk)
+    x = with_prefix_sums(df, keys, order, value, chunk, target_rows=target_rows)
     back = w if include_current else w + 1
     pref = x.select(*[F.col(k).alias(f"__r_{k}") for k in keys], F.col("__gi").alias("__r_gi"),
                     F.col("__p").alias("__pj"), F.col("__p2").alias("__p2j"))

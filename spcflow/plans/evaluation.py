@@ -59,8 +59,7 @@ def _shape(df: DataFrame) -> DataFrame:
 
 def _signal_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
     s = signals_df.filter(F.col("value_num").isNotNull()).select("signal_id", "machine_id", "name", "ts", "value_num")
-    prefix = with_prefix_sums(s, signals.SERIES, signals.READING_ORDER, "value_num",
-                              F.date_trunc("hour", F.col("ts")))
+    prefix = with_prefix_sums(s, signals.SERIES, signals.READING_ORDER, "value_num")
     roll = inst.filter(F.col("code").isin("SIGMA_EXCURSION", "FEED_VARIANCE") & (F.col("scope") == "SIGNAL"))
     roll = roll.withColumn("window", F.greatest(F.coalesce("window", F.when(F.col("code") == "SIGMA_EXCURSION", 20)
                                                                .otherwise(10)), F.lit(2)))
@@ -93,21 +92,14 @@ def _run_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
     s = signals_df.filter(F.col("value_num").isNotNull()).join(rules.select("__pn").distinct(),
                                                                F.col("name") == F.col("__pn"), "left_semi")
     means = s.groupBy(*signals.SERIES).agg(F.avg("value_num").alias("__mean"))
+    # +1 above the series mean, -1 below, 0 on it: a window of seven sums to +7
+    # or -7 exactly when all seven lie on one side.
     side = s.join(means, signals.SERIES, "inner").withColumn(
-        "__up", F.when(F.col("value_num") > F.col("__mean"), 1).otherwise(0)).withColumn(
-        "__down", F.when(F.col("value_num") < F.col("__mean"), 1).otherwise(0))
-    up = with_prefix_sums(side, signals.SERIES, signals.READING_ORDER, "__up", F.date_trunc("hour", F.col("ts")))
-    up = up.withColumn("__w", F.lit(RUN_LENGTH))
-    m = window_from_prefix(up, up, signals.SERIES, "__w", include_current=True)
-    # The window of 0/1 flags has mean 1 when all seven are above the mean; below
-    # is checked the same way on the mirrored flag.
-    above = m.filter(F.col("window_mean") == 1.0)
-    down = with_prefix_sums(side, signals.SERIES, signals.READING_ORDER, "__down", F.date_trunc("hour", F.col("ts")))
-    down = down.withColumn("__w", F.lit(RUN_LENGTH))
-    below = window_from_prefix(down, down, signals.SERIES, "__w", include_current=True).filter(
-        F.col("window_mean") == 1.0)
-    hits = above.withColumn("score", F.lit(1.0)).unionByName(below.withColumn("score", F.lit(-1.0)),
-                                                               allowMissingColumns=True)
+        "__side", F.when(F.col("value_num") > F.col("__mean"), 1).when(F.col("value_num") < F.col("__mean"), -1)
+        .otherwise(0))
+    pre = with_prefix_sums(side, signals.SERIES, signals.READING_ORDER, "__side").withColumn("__w", F.lit(RUN_LENGTH))
+    m = window_from_prefix(pre, pre, signals.SERIES, "__w", include_current=True)
+    hits = m.filter(F.abs(F.col("window_mean")) == 1.0).withColumn("score", F.col("window_mean"))
     j = hits.join(rules, hits["name"] == rules["__pn"], "inner")
     return j.select("rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
                     F.col("signal_id").cast("string").alias("subject"), F.col("ts").alias("detected_at"),

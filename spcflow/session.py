@@ -52,3 +52,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def use_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> None:
+    """For tests and local runs: point checkpoints at ``folder`` only when the
+    session names no checkpoint folder of its own."""
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if not jdir.isDefined():
+            spark.sparkContext.setCheckpointDir(folder)
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the written
+    copy (a reliable checkpoint: it survives executor loss and cuts lineage)."""
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from spcflow.session import build_session
+from spcflow.session import build_session, use_checkpoint_dir_if_unset
 
 
 @pytest.fixture(scope="session")
@@ -32,12 +32,12 @@ def spark():
             "spark.ui.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            # Tests run on one machine: a scratch folder stands in for the
-            # cluster's shared checkpoint folder.
-            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         },
     )
     s.sparkContext.setLogLevel("ERROR")
+    # A scratch folder stands in for the cluster's shared checkpoint folder only
+    # when the session names none.
+    use_checkpoint_dir_if_unset(s, os.path.join(scratch, "checkpoints"))
     yield s
     s.stop()
 
