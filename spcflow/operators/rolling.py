@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spcflow.operators.chunking import DEFAULT_TARGET_ROWS, Chunker
-from spcflow.operators.sizing import broadcast_if_small
 from spcflow.session import materialize as materialize_frame
 
 VALUE_TYPE = T.DecimalType(18, 6)
@@ -41,7 +40,7 @@ def with_prefix_sums(df: DataFrame, keys: list[str], order: list[str], value: st
     ``chunk`` cuts series for the running windows; by default ``Chunker`` picks
     days, or hours for hot series-days. Chunk totals come from a partial
     aggregate, not from the windowed rows, so the data is windowed once. With
-    ``materialize`` the result is checkpointed (written once to the session's
+    ``materialize`` the result is written once as a table under the session's
     checkpoint folder) because callers read it twice.
     """
     v = F.col(value).cast(VALUE_TYPE)
@@ -67,26 +66,80 @@ def with_prefix_sums(df: DataFrame, keys: list[str], order: list[str], value: st
         .withColumn("__lcs", F.sum("__v").over(running))
         .withColumn("__lcs2", F.sum("__v2").over(running))
     )
-    y = x.join(broadcast_if_small(offsets), [*keys, "__chunk"], "inner")
+    # Offsets are per chunk (far fewer rows than readings); adaptive execution
+    # broadcasts them from their measured size, else joins on the chunk key the
+    # windowed rows are already partitioned by.
+    y = x.join(offsets, [*keys, "__chunk"], "inner")
     out = (
         y.withColumn("__gi", F.col("__on") + F.col("__lrn"))
         .withColumn("__p", F.col("__os") + F.col("__lcs"))
         .withColumn("__p2", F.col("__os2") + F.col("__lcs2"))
         .drop("__chunk", "__lrn", "__lcs", "__lcs2", "__on", "__os", "__os2", "__v2")
     )
-    return materialize_frame(out) if materialize else out
+    return materialize_frame(out, "prefix-sums") if materialize else out
 
 
-def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str, w: int,
-                    include_current: bool, chunk: Column | None = None,
-                    target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Per row with a complete window: ``window_n``, ``window_sum``, ``window_mean``
-    and ``window_var`` (sample variance, divisor w - 1) of the window.
+def hot_series(df: DataFrame, keys: list[str], target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Series with more than ``target_rows`` rows. Bounded by construction: at
+    most rows / target_rows of them, so the result is safe to broadcast."""
+    return F.broadcast(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+                       .filter(F.col("__n") > target_rows).select(*keys))
 
-    ``include_current`` False: the w rows before the row (needs w earlier rows).
-    True: the row and the w - 1 rows before it (needs w - 1 earlier rows).
-    Rows with a NULL value must be removed by the caller.
-    """
+
+def plain_moments(df: DataFrame, keys: list[str], order: list[str], value: str, w: int,
+                   include_current: bool) -> DataFrame:
+    """Sliding row frame per series (one shuffle on the series key), for series
+    small enough to sit in one task. The frame moments are exact decimal sums, as
+    on the chunked path."""
+    lo, hi = (-(w - 1), 0) if include_current else (-w, -1)
+    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(lo, hi)
+    v = F.col(value).cast(VALUE_TYPE)
+    x = df.withColumn("__v", v)
+    x = (x.withColumn("__n", F.count(F.lit(1)).over(frame))
+         .withColumn("__s", F.sum("__v").over(frame))
+         .withColumn("__s2", F.sum(F.col("__v") * F.col("__v")).over(frame)))
+    x = x.filter(F.col("__n") == w)
+    wsum = F.col("__s").cast(T.DecimalType(20, 6))
+    wsum2 = F.col("__s2").cast(T.DecimalType(30, 12))
+    num = wsum2 * F.lit(w) - wsum * wsum
+    var = (num / F.lit(w * (w - 1))).cast(T.DoubleType())
+    return (
+        x.withColumn("window_n", F.lit(w))
+        .withColumn("window_sum", wsum)
+        .withColumn("window_mean", (wsum / F.lit(w)).cast(T.DoubleType()))
+        .withColumn("window_var", F.when(num <= 0, F.lit(0.0)).otherwise(var))
+        .drop("__v", "__n", "__s", "__s2")
+    )
+
+
+def plain_moments_by_row(df: DataFrame, keys: list[str], order: list[str], value: str, w_col: str, w_max: int,
+                         include_current: bool) -> DataFrame:
+    """Sliding frame moments where each row carries its own window size
+    (``w_col`` <= ``w_max``): one frame of the largest window collects the
+    values, and each row sums the slice that is its own window."""
+    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-w_max, 0)
+    x = df.withColumn("__arr", F.collect_list(F.col(value).cast(VALUE_TYPE)).over(frame))
+    w = F.col(w_col)
+    need = w if include_current else w + F.lit(1)
+    x = x.filter(F.size("__arr") >= need)
+    start = F.greatest(F.size("__arr") - need + F.lit(1), F.lit(1))
+    win = F.slice("__arr", start, w)
+    zero = F.lit(0).cast(T.DecimalType(20, 6))
+    zero2 = F.lit(0).cast(T.DecimalType(30, 12))
+    wsum = F.aggregate(win, zero, lambda acc, v: (acc + v).cast(T.DecimalType(20, 6)))
+    wsum2 = F.aggregate(win, zero2, lambda acc, v: (acc + v * v).cast(T.DecimalType(30, 12)))
+    x = x.withColumn("__s", wsum).withColumn("__s2", wsum2)
+    num = F.col("__s2") * w - F.col("__s") * F.col("__s")
+    var = (num / (w * (w - F.lit(1)))).cast(T.DoubleType())
+    return (
+        x.withColumn("window_mean", (F.col("__s") / w).cast(T.DoubleType()))
+        .withColumn("window_var", F.when(num <= 0, F.lit(0.0)).otherwise(var))
+        .drop("__arr", "__s", "__s2")
+    )
+
+
+def _chunked_moments(df: DataFrame, keys: list[str], order: list[str], value: str, w: int,
+                     include_current: bool, chunk: Column | None, target_rows: int) -> DataFrame:
     x = with_prefix_sums(df, keys, order, value, chunk, target_rows=target_rows)
     back = w if include_current else w + 1
     pref = x.select(*[F.col(k).alias(f"__r_{k}") for k in keys], F.col("__gi").alias("__r_gi"),
@@ -114,6 +167,28 @@ def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str
     )
 
 
+def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str, w: int,
+                    include_current: bool, chunk: Column | None = None,
+                    target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Per row with a complete window: ``window_n``, ``window_sum``, ``window_mean``
+    and ``window_var`` (sample variance, divisor w - 1) of the window.
+
+    ``include_current`` False: the w rows before the row (needs w earlier rows).
+    True: the row and the w - 1 rows before it (needs w - 1 earlier rows).
+    Rows with a NULL value must be removed by the caller.
+
+    Hot series (more than ``target_rows`` rows) take the chunked prefix-sum path;
+    all others a plain sliding frame per series. When no series is hot, only the
+    plain path is planned.
+    """
+    hot = hot_series(df, keys, target_rows)
+    plain = plain_moments(df.join(hot, keys, "left_anti"), keys, order, value, w, include_current)
+    if hot.limit(1).count() == 0:
+        return plain
+    big = df.join(hot, keys, "left_semi")
+    return plain.unionByName(_chunked_moments(big, keys, order, value, w, include_current, chunk, target_rows))
+
+
 def window_from_prefix(rows: DataFrame, prefix: DataFrame, keys: list[str], w_col: str,
                        include_current: bool) -> DataFrame:
     """Window moments for rows that each carry their own window size ``w_col``.

@@ -4,6 +4,11 @@
 job on a dimension table) and marks it for broadcast only below the bound; above
 it the planner keeps its shuffle join (and adaptive execution may still convert
 it at runtime from real sizes).
+
+Use it for stored dimension and catalog tables, whose count is a cheap scan. For
+tables derived inside a plan, leave the choice to adaptive execution, which
+measures the shuffled size at runtime against ``spark.sql.autoBroadcastJoinThreshold``;
+counting them up front would run their whole upstream plan an extra time.
 """
 
 from __future__ import annotations

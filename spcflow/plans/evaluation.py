@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spcflow.operators.rolling import window_from_prefix, with_prefix_sums
+from spcflow.operators.chunking import DEFAULT_TARGET_ROWS
+from spcflow.operators.rolling import hot_series, plain_moments_by_row, rolling_moments, window_from_prefix, with_prefix_sums
 from spcflow.operators.sizing import broadcast_if_small
 from spcflow.plans import maintenance, metrology, signals
 from spcflow.plans.machine_health import JOB_AS_OF
@@ -57,27 +58,55 @@ def _shape(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in cols])
 
 
-def _signal_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
+def _rolling_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int) -> DataFrame:
+    """Window moments for every (reading, sigma or variance instance of its
+    signal). Hot series use the chunked prefix sums with per-row window sizes;
+    the rest use one sliding frame per distinct configured window size."""
     s = signals_df.filter(F.col("value_num").isNotNull()).select("signal_id", "machine_id", "name", "ts", "value_num")
-    prefix = with_prefix_sums(s, signals.SERIES, signals.READING_ORDER, "value_num")
     roll = inst.filter(F.col("code").isin("SIGMA_EXCURSION", "FEED_VARIANCE") & (F.col("scope") == "SIGNAL"))
-    roll = roll.withColumn("window", F.greatest(F.coalesce("window", F.when(F.col("code") == "SIGMA_EXCURSION", 20)
-                                                               .otherwise(10)), F.lit(2)))
-    rules = broadcast_if_small(roll.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
-                                           "severity", "window", "sigma"))
-    rows = prefix.join(rules, prefix["name"] == rules["__pn"], "inner").drop("__pn")
-    sig = rows.filter(F.col("code") == "SIGMA_EXCURSION")
-    var = rows.filter(F.col("code") == "FEED_VARIANCE")
-    m = window_from_prefix(sig, prefix, signals.SERIES, "window", include_current=False)
+    roll = roll.withColumn("window", F.greatest(F.coalesce(
+        "window", F.when(F.col("code") == "SIGMA_EXCURSION", DEFAULT_WINDOW["SIGMA_EXCURSION"])
+        .otherwise(DEFAULT_WINDOW["FEED_VARIANCE"])), F.lit(2)))
+    rules = F.broadcast(roll.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code", "severity",
+                                    "window", "sigma"))
+    hot = hot_series(s, signals.SERIES, target_rows)
+    cold = s.join(hot, signals.SERIES, "left_anti")
+    parts = []
+    # One sliding frame of the largest configured window (a catalog scalar).
+    w_max = roll.agg(F.max("window")).collect()[0][0]
+    if w_max is None:
+        return None
+    rows = cold.join(rules, cold["name"] == rules["__pn"], "inner").drop("__pn")
+    for code, inc in (("SIGMA_EXCURSION", False), ("FEED_VARIANCE", True)):
+        m = plain_moments_by_row(rows.filter(F.col("code") == code), [*signals.SERIES, "rule_instance_id"],
+                                 signals.READING_ORDER, "value_num", "window", int(w_max), inc)
+        parts.append(m.select(*rows.columns, "window_mean", "window_var"))
+    if hot.limit(1).count() > 0:
+        big = s.join(hot, signals.SERIES, "left_semi")
+        prefix = with_prefix_sums(big, signals.SERIES, signals.READING_ORDER, "value_num", target_rows=target_rows)
+        rows = prefix.join(rules, prefix["name"] == rules["__pn"], "inner").drop("__pn")
+        for code, inc in (("SIGMA_EXCURSION", False), ("FEED_VARIANCE", True)):
+            m = window_from_prefix(rows.filter(F.col("code") == code), prefix, signals.SERIES, "window", inc)
+            parts.append(m.select(*s.columns, "rule_instance_id", "code", "severity", "window", "sigma",
+                                  "window_mean", "window_var"))
+    if not parts:
+        return None
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def _signal_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS):
+    m = _rolling_rules(signals_df, inst, target_rows)
+    if m is None:
+        return None
     sd = F.sqrt("window_var")
     v = F.col("value_num").cast(T.DoubleType())
     k = F.coalesce(F.col("sigma"), F.lit(DEFAULT_SIGMA))
-    sigma_hits = m.filter((sd > 0) & (F.abs(v - F.col("window_mean")) > k * sd)).select(
+    sig = m.filter(F.col("code") == "SIGMA_EXCURSION")
+    sigma_hits = sig.filter((sd > 0) & (F.abs(v - F.col("window_mean")) > k * sd)).select(
         "rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
         F.col("signal_id").cast("string").alias("subject"), F.col("ts").alias("detected_at"), v.alias("value"),
         ((v - F.col("window_mean")) / sd).alias("score"), "severity")
-    mv = window_from_prefix(var, prefix, signals.SERIES, "window", include_current=True)
-    var_hits = mv.filter(F.col("window_var") > FEED_VARIANCE_LIMIT).select(
+    var_hits = m.filter((F.col("code") == "FEED_VARIANCE") & (F.col("window_var") > FEED_VARIANCE_LIMIT)).select(
         "rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
         F.col("signal_id").cast("string").alias("subject"), F.col("ts").alias("detected_at"), v.alias("value"),
         F.col("window_var").alias("score"), "severity")
@@ -97,8 +126,7 @@ def _run_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
     side = s.join(means, signals.SERIES, "inner").withColumn(
         "__side", F.when(F.col("value_num") > F.col("__mean"), 1).when(F.col("value_num") < F.col("__mean"), -1)
         .otherwise(0))
-    pre = with_prefix_sums(side, signals.SERIES, signals.READING_ORDER, "__side").withColumn("__w", F.lit(RUN_LENGTH))
-    m = window_from_prefix(pre, pre, signals.SERIES, "__w", include_current=True)
+    m = rolling_moments(side, signals.SERIES, signals.READING_ORDER, "__side", RUN_LENGTH, include_current=True)
     hits = m.filter(F.abs(F.col("window_mean")) == 1.0).withColumn("score", F.col("window_mean"))
     j = hits.join(rules, hits["name"] == rules["__pn"], "inner")
     return j.select("rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
@@ -155,13 +183,13 @@ def rule_evaluation(instances: DataFrame, definitions: DataFrame, signals_df: Da
                     as_of) -> DataFrame:
     """All detections of all enabled, valid rule instances."""
     inst = active_instances(instances, definitions)
-    parts = [
+    parts = [p for p in [
         _signal_rules(signals_df, inst),
         _run_rules(signals_df, inst),
         _band_rules(signals_df, spec_limit, inst),
         _qc_rules(inspections, results, inst, as_of),
         _calibration_rules(machines, maint, inst, as_of),
-    ]
+    ] if p is not None]
     return reduce(lambda a, b: a.unionByName(b), [_shape(p) for p in parts])
 
 

@@ -122,7 +122,7 @@ def signal_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return signal_quantiles_approx(read_table(spark, root, "machine_signal"), read_table(spark, root, "machine"))
 
 
-def active_series_approx(signals: DataFrame, machines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def active_series_approx(signals: DataFrame, machines: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per site and UTC day: exact reading count and approximate distinct series
     (HyperLogLog++, relative standard deviation ``rsd``), partial per task."""
     sites = broadcast_if_small(machines.select("machine_id", "site_id").dropDuplicates(["machine_id"]))

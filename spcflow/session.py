@@ -63,12 +63,11 @@ def use_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> None:
             spark.sparkContext.setCheckpointDir(folder)
 
 
-def materialize(df):
-    """Write ``df`` once to the checkpoint folder and continue from the written
-    copy (a reliable checkpoint: it survives executor loss and cuts lineage)."""
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as a Parquet table in a fresh folder under the checkpoint
+    root and continue from the written copy: lineage is cut, the copy survives
+    executor loss, and later reads are columnar scans."""
     spark = df.sparkSession
-    root = checkpoint_root(spark)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = run_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -113,3 +113,17 @@ def test_key_conflicts(spark):
     got = {r.machine_id: r.other_ids for r in
            key_conflicts(m, [F.col("site_id"), normalized("name")], "machine_id").collect()}
     assert got == {1: [2, 5], 2: [1, 5], 5: [1, 2]}
+
+
+@pytest.mark.parametrize("w,inc", [(4, False), (5, True)])
+def test_rolling_hot_and_cold_series_split(spark, w, inc):
+    # target 50: the 150-row series is hot (chunked path), the others are cold
+    rows = _series(11)
+    df = spark.createDataFrame(rows, schemas.MACHINE_SIGNAL)
+    got = {r.signal_id: (r.window_mean, r.window_var) for r in
+           rolling_moments(df, ["machine_id", "name"], ["ts", "signal_id"], "value_num", w, inc,
+                           target_rows=50).collect()}
+    want = _brute(rows, w, inc)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert np.allclose(got[k], want[k]), (k, got[k], want[k])
