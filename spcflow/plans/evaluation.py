@@ -116,8 +116,8 @@ def _signal_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int = DEF
 def _run_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
     """Seven consecutive readings above (or below) the series mean."""
     rules = inst.filter((F.col("code") == "RUN_OF_SEVEN") & (F.col("scope") == "SIGNAL"))
-    rules = broadcast_if_small(rules.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
-                                            "severity"))
+    rules = F.broadcast(rules.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
+                                     "severity"))
     s = signals_df.filter(F.col("value_num").isNotNull()).join(rules.select("__pn").distinct(),
                                                                F.col("name") == F.col("__pn"), "left_semi")
     means = s.groupBy(*signals.SERIES).agg(F.avg("value_num").alias("__mean"))
@@ -136,8 +136,8 @@ def _run_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
 
 def _band_rules(signals_df: DataFrame, spec_limit: DataFrame, inst: DataFrame) -> DataFrame:
     hum = inst.filter((F.col("code") == "HUMIDITY_BAND") & (F.col("scope") == "SIGNAL"))
-    rules = broadcast_if_small(hum.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
-                                          "severity"))
+    rules = F.broadcast(hum.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
+                                   "severity"))
     v = F.col("value_num")
     h = signals_df.filter(v.isNotNull()).join(rules, F.col("name") == F.col("__pn"), "inner").filter(
         (v < F.lit(HUMIDITY_BAND[0])) | (v > F.lit(HUMIDITY_BAND[1])))
@@ -147,8 +147,8 @@ def _band_rules(signals_df: DataFrame, spec_limit: DataFrame, inst: DataFrame) -
                     F.when(v < F.lit(HUMIDITY_BAND[0]), -1.0).otherwise(1.0).alias("score"), "severity")
     tgt = inst.filter((F.col("code") == "TARGET_DEVIATION") & (F.col("scope") == "SIGNAL"))
     td = signals.target_deviation(signals_df, spec_limit)
-    t = td.join(broadcast_if_small(tgt.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
-                                              "severity")), F.col("name") == F.col("__pn"), "inner")
+    t = td.join(F.broadcast(tgt.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
+                                       "severity")), F.col("name") == F.col("__pn"), "inner")
     dev = t.select("rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
                    F.col("signal_id").cast("string").alias("subject"), F.col("ts").alias("detected_at"),
                    F.col("value_num").cast("double").alias("value"), F.col("deviation_pct").alias("score"),
@@ -159,8 +159,8 @@ def _band_rules(signals_df: DataFrame, spec_limit: DataFrame, inst: DataFrame) -
 def _qc_rules(inspections: DataFrame, results: DataFrame, inst: DataFrame, as_of) -> DataFrame:
     bias = inst.filter((F.col("code") == "INSPECTOR_BIAS") & (F.col("scope") == "QC"))
     d = metrology.inspector_drift(inspections, results).filter("drifting")
-    j = d.join(broadcast_if_small(bias.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
-                                              "severity")), F.col("parameter_name") == F.col("__pn"), "inner")
+    j = d.join(F.broadcast(bias.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
+                                       "severity")), F.col("parameter_name") == F.col("__pn"), "inner")
     return j.select("rule_instance_id", "code", "parameter_name", F.lit(None).cast("long").alias("machine_id"),
                     F.col("inspector").alias("subject"), F.lit(str(as_of)).cast("timestamp").alias("detected_at"),
                     F.col("mean").alias("value"), F.col("z").alias("score"), "severity")
@@ -182,7 +182,9 @@ def rule_evaluation(instances: DataFrame, definitions: DataFrame, signals_df: Da
                     results: DataFrame, spec_limit: DataFrame, machines: DataFrame, maint: DataFrame,
                     as_of) -> DataFrame:
     """All detections of all enabled, valid rule instances."""
-    inst = active_instances(instances, definitions)
+    # The active instances are a catalog-sized table read by every evaluator:
+    # check its size once, then keep it in memory for the evaluators' plans.
+    inst = broadcast_if_small(active_instances(instances, definitions)).cache()
     parts = [p for p in [
         _signal_rules(signals_df, inst),
         _run_rules(signals_df, inst),
