@@ -219,3 +219,28 @@ def window_from_prefix(rows: DataFrame, prefix: DataFrame, keys: list[str], w_co
         .withColumn("window_var", F.when(num <= 0, F.lit(0.0)).otherwise(var))
         .drop("__j", "__pj", "__p2j")
     )
+
+
+def with_previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, name: str = "prev_value",
+                        target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Add the previous row's ``value`` in each series (NULL for the first row).
+
+    Cold series use ``lag`` over the series; hot series are cut into chunks,
+    lagged within each chunk, and the first row of a chunk takes the last value
+    of the chunk before it from a per-chunk table (one row per chunk)."""
+    hot = hot_series(df, keys, target_rows)
+    cold = df.join(hot, keys, "left_anti")
+    out = cold.withColumn(name, F.lag(value, 1).over(Window.partitionBy(*keys).orderBy(*order)))
+    if hot.limit(1).count() == 0:
+        return out
+    big = df.join(hot, keys, "left_semi")
+    x = Chunker(big, keys, order[0], target_rows).assign(big, order[0])
+    lagged = x.withColumn("__lag", F.lag(value, 1).over(Window.partitionBy(*keys, "__chunk").orderBy(*order))) \
+        .withColumn("__first", F.row_number().over(Window.partitionBy(*keys, "__chunk").orderBy(*order)) == 1)
+    last = x.groupBy(*keys, "__chunk").agg(F.max_by(F.col(value), F.struct(*order)).alias("__last"))
+    carry = last.withColumn("__carry", F.lag("__last", 1).over(Window.partitionBy(*keys).orderBy("__chunk"))) \
+        .select(*keys, "__chunk", "__carry")
+    j = lagged.join(carry, [*keys, "__chunk"], "left")
+    hot_out = j.withColumn(name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag"))) \
+        .drop("__chunk", "__lag", "__first", "__carry")
+    return out.unionByName(hot_out)

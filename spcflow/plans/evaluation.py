@@ -10,9 +10,10 @@ evaluated by code:
 - ``HUMIDITY_BAND``: reading outside 30..65.
 - ``TARGET_DEVIATION``: reading more than 5 % (warning) / 10 % (critical) from target.
 - ``INSPECTOR_BIAS``: an inspector's mean drifting from the parameter mean (QC).
+- ``TREND_SIX``: six readings in a row each above (or each below) the one before.
 - ``CAL_INTERVAL``: machine past its 30-day maintenance interval at ``as_of``.
 
-Codes without an evaluator (for example ``TREND_SIX``) produce no detections.
+Codes without an evaluator produce no detections.
 Signal rules share one pass: every series gets its prefix sums once, and each
 reading meets the instances of its signal name through a broadcast join, so
 per-instance window sizes cost no extra scan of the signal table.
@@ -27,7 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spcflow.operators.chunking import DEFAULT_TARGET_ROWS
-from spcflow.operators.rolling import hot_series, plain_moments_by_row, rolling_moments, window_from_prefix, with_prefix_sums
+from spcflow.operators.rolling import (
+    hot_series,
+    plain_moments_by_row,
+    rolling_moments,
+    window_from_prefix,
+    with_prefix_sums,
+    with_previous_value,
+)
 from spcflow.operators.sizing import broadcast_if_small
 from spcflow.plans import maintenance, metrology, signals
 from spcflow.plans.machine_health import JOB_AS_OF
@@ -41,6 +49,7 @@ DEFAULT_WINDOW = {"SIGMA_EXCURSION": 20, "FEED_VARIANCE": 10, "RUN_OF_SEVEN": 7}
 DEFAULT_SIGMA = 3.0
 FEED_VARIANCE_LIMIT = 0.05
 RUN_LENGTH = 7
+TREND_STEPS = 5  # six readings make five rising (or falling) steps
 HUMIDITY_BAND = (30, 65)
 
 
@@ -134,6 +143,24 @@ def _run_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
                     F.col("value_num").cast("double").alias("value"), "score", "severity")
 
 
+def _trend_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
+    """Six readings in a row each above (or each below) the one before."""
+    rules = inst.filter((F.col("code") == "TREND_SIX") & (F.col("scope") == "SIGNAL"))
+    rules = F.broadcast(rules.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code", "severity"))
+    s = signals_df.filter(F.col("value_num").isNotNull()).join(rules.select("__pn").distinct(),
+                                                               F.col("name") == F.col("__pn"), "left_semi")
+    s = s.select("signal_id", "machine_id", "name", "ts", "value_num")
+    p = with_previous_value(s, signals.SERIES, signals.READING_ORDER, "value_num", "__prev")
+    step = F.when(F.col("value_num") > F.col("__prev"), 1).when(F.col("value_num") < F.col("__prev"), -1).otherwise(0)
+    steps = p.filter(F.col("__prev").isNotNull()).withColumn("__step", step).drop("__prev")
+    m = rolling_moments(steps, signals.SERIES, signals.READING_ORDER, "__step", TREND_STEPS, include_current=True)
+    hits = m.filter(F.abs(F.col("window_mean")) == 1.0)
+    j = hits.join(rules, hits["name"] == rules["__pn"], "inner")
+    return j.select("rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
+                    F.col("signal_id").cast("string").alias("subject"), F.col("ts").alias("detected_at"),
+                    F.col("value_num").cast("double").alias("value"), F.col("window_mean").alias("score"), "severity")
+
+
 def _band_rules(signals_df: DataFrame, spec_limit: DataFrame, inst: DataFrame) -> DataFrame:
     hum = inst.filter((F.col("code") == "HUMIDITY_BAND") & (F.col("scope") == "SIGNAL"))
     rules = F.broadcast(hum.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
@@ -188,6 +215,7 @@ def rule_evaluation(instances: DataFrame, definitions: DataFrame, signals_df: Da
     parts = [p for p in [
         _signal_rules(signals_df, inst),
         _run_rules(signals_df, inst),
+        _trend_rules(signals_df, inst),
         _band_rules(signals_df, spec_limit, inst),
         _qc_rules(inspections, results, inst, as_of),
         _calibration_rules(machines, maint, inst, as_of),

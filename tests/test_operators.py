@@ -127,3 +127,20 @@ def test_rolling_hot_and_cold_series_split(spark, w, inc):
     assert got.keys() == want.keys()
     for k in want:
         assert np.allclose(got[k], want[k]), (k, got[k], want[k])
+
+
+@pytest.mark.parametrize("target", [1_000_000, 20])
+def test_previous_value_matches_lag(spark, target):
+    from spcflow.operators.rolling import with_previous_value
+
+    rows = _series(5)
+    df = spark.createDataFrame(rows, schemas.MACHINE_SIGNAL)
+    got = {r.signal_id: r.prev_value for r in
+           with_previous_value(df, ["machine_id", "name"], ["ts", "signal_id"], "value_num",
+                               target_rows=target).collect()}
+    want = {}
+    for m in {r[1] for r in rows}:
+        s = sorted((r for r in rows if r[1] == m), key=lambda r: (r[2], r[0]))
+        for i, r in enumerate(s):
+            want[r[0]] = s[i - 1][4] if i else None
+    assert got == want

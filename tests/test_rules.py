@@ -111,3 +111,41 @@ def test_expand_templates_skips_existing(spark):
     rows = rl.expand_rule_instances(inst, defs, templates).collect()
     assert [(r.rule_instance_id, r.rule_def_id, r.parameter_name, r.is_enabled) for r in rows] == [
         (16, 1, "flow_speed", True)]
+
+
+def test_rule_evaluation_small_case(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from spcflow.plans.evaluation import rule_evaluation
+
+    base = dt.datetime(2024, 1, 1)
+    defs = spark.createDataFrame(
+        [(1, "SIGMA_EXCURSION", "Sigma", None), (7, "RUN_OF_SEVEN", "Run", None), (8, "TREND_SIX", "Trend", None)],
+        schemas.RULE_DEFINITION,
+    )
+    inst = spark.createDataFrame(
+        [(10, 1, "SIGNAL", "temp", True, 3, '{"window": 4, "sigma_threshold": 2.0}'),
+         (11, 7, "SIGNAL", "temp", True, 2, "{}"),
+         (12, 8, "SIGNAL", "temp", True, 1, "{}"),
+         (13, 1, "SIGNAL", "temp", False, 3, "{}")],
+        schemas.RULE_INSTANCE,
+    )
+    # 10, 10.1, 9.9, 10, then a spike, then a rising run of seven
+    values = ["10.0", "10.1", "9.9", "10.0", "30.0", "1", "2", "3", "4", "5", "6", "7"]
+    sig = spark.createDataFrame(
+        [(i + 1, 1, base + dt.timedelta(minutes=i), "temp", Decimal(v), "C") for i, v in enumerate(values)],
+        schemas.MACHINE_SIGNAL,
+    )
+    empty = {n: spark.createDataFrame([], getattr(schemas, n.upper())) for n in
+             ("qc_inspection", "qc_test_result", "spec_limit", "machine", "maintenance_event")}
+    det = rule_evaluation(inst, defs, sig, empty["qc_inspection"], empty["qc_test_result"], empty["spec_limit"],
+                          empty["machine"], empty["maintenance_event"], "2024-01-02 00:00:00").collect()
+    by = {}
+    for d in det:
+        by.setdefault(d.rule_instance_id, []).append(int(d.subject))
+    assert 5 in by[10]  # the spike is beyond 2 sigma of the four before it
+    assert 13 not in by  # disabled
+    assert sorted(by[12]) == [11, 12]  # readings 6..11 and 7..12 rise five steps in a row
+    # the series mean is 98 / 12: readings 6..12 all lie below it, one run of seven
+    assert by[11] == [12]
