@@ -140,16 +140,51 @@ def plain_moments_by_row(df: DataFrame, keys: list[str], order: list[str], value
 
 def _chunked_moments(df: DataFrame, keys: list[str], order: list[str], value: str, w: int,
                      include_current: bool, chunk: Column | None, target_rows: int) -> DataFrame:
-    x = with_prefix_sums(df, keys, order, value, chunk, target_rows=target_rows)
+    """Window moments for hot series from per-chunk running sums.
+
+    A window ending at row e starts after row j = e - w (e = gi, or gi - 1 when
+    the row itself is excluded). When j lies in the row's own chunk, P(j) is a
+    ``lag`` of the running sums. Otherwise (the first ``back`` rows of a chunk)
+    row j is among the last ``back`` rows of its own chunk, so only chunk heads
+    join chunk tails; both are at most ``back`` rows per chunk.
+    """
     back = w if include_current else w + 1
-    pref = x.select(*[F.col(k).alias(f"__r_{k}") for k in keys], F.col("__gi").alias("__r_gi"),
-                    F.col("__p").alias("__pj"), F.col("__p2").alias("__p2j"))
-    x = x.withColumn("__j", F.col("__gi") - F.lit(back)).filter(F.col("__j") >= 0)
-    cond = [x[k] == pref[f"__r_{k}"] for k in keys] + [x["__j"] == pref["__r_gi"]]
-    # Prefix rows are only needed for j >= 1; j == 0 means "nothing before".
-    joined = x.join(pref, cond, "left").drop(*[f"__r_{k}" for k in keys], "__r_gi")
-    pj = F.when(F.col("__j") == 0, F.lit(0)).otherwise(F.col("__pj"))
-    p2j = F.when(F.col("__j") == 0, F.lit(0)).otherwise(F.col("__p2j"))
+    v = F.col(value).cast(VALUE_TYPE)
+    x = df.withColumn("__v", v).withColumn("__v2", v * v)
+    x = Chunker(x, keys, order[0], target_rows).assign(x, order[0]) if chunk is None else x.withColumn("__chunk", chunk)
+    totals = x.groupBy(*keys, "__chunk").agg(
+        F.count(F.lit(1)).alias("__cn"), F.sum("__v").alias("__cs"), F.sum("__v2").alias("__cs2"))
+    before = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, "__chunk", "__cn",
+        F.coalesce(F.sum("__cn").over(before), F.lit(0)).alias("__on"),
+        F.coalesce(F.sum("__cs").over(before), F.lit(0)).alias("__os"),
+        F.coalesce(F.sum("__cs2").over(before), F.lit(0)).alias("__os2"),
+    )
+    wc = Window.partitionBy(*keys, "__chunk").orderBy(*order)
+    running = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = (
+        x.withColumn("__lrn", F.row_number().over(wc))
+        .withColumn("__lcs", F.sum("__v").over(running))
+        .withColumn("__lcs2", F.sum("__v2").over(running))
+    )
+    x = x.withColumn("__lag", F.lag("__lcs", back).over(wc)).withColumn("__lag2", F.lag("__lcs2", back).over(wc))
+    y = x.join(offsets, [*keys, "__chunk"], "inner").withColumn("__gi", F.col("__on") + F.col("__lrn")) \
+        .withColumn("__p", F.col("__os") + F.col("__lcs")).withColumn("__p2", F.col("__os2") + F.col("__lcs2"))
+    y = materialize_frame(y, "chunk-running-sums")
+    inner = y.filter(F.col("__lrn") > back).withColumn("__pj", F.col("__os") + F.col("__lag")) \
+        .withColumn("__p2j", F.col("__os2") + F.col("__lag2"))
+    heads = y.filter((F.col("__lrn") <= back) & (F.col("__gi") >= back)).withColumn("__j", F.col("__gi") - back)
+    tails = y.filter(F.col("__cn") - F.col("__lrn") < back).select(
+        *[F.col(k).alias(f"__r_{k}") for k in keys], F.col("__gi").alias("__r_gi"),
+        F.col("__p").alias("__tp"), F.col("__p2").alias("__tp2"))
+    cond = [heads[k] == tails[f"__r_{k}"] for k in keys] + [heads["__j"] == tails["__r_gi"]]
+    heads = heads.join(tails, cond, "left").withColumn(
+        "__pj", F.when(F.col("__j") == 0, F.lit(0)).otherwise(F.col("__tp"))).withColumn(
+        "__p2j", F.when(F.col("__j") == 0, F.lit(0)).otherwise(F.col("__tp2")))
+    cols = [*df.columns, "__v", "__p", "__p2", "__pj", "__p2j"]
+    joined = inner.select(*cols).unionByName(heads.select(*cols))
+    pj, p2j = F.col("__pj"), F.col("__p2j")
     if include_current:
         pe, p2e = F.col("__p"), F.col("__p2")
     else:
@@ -163,7 +198,7 @@ def _chunked_moments(df: DataFrame, keys: list[str], order: list[str], value: st
         .withColumn("window_sum", wsum)
         .withColumn("window_mean", (wsum / F.lit(w)).cast(T.DoubleType()))
         .withColumn("window_var", F.when(num <= 0, F.lit(0.0)).otherwise(var))
-        .drop("__j", "__pj", "__p2j", "__p", "__p2", "__v", "__gi")
+        .drop("__pj", "__p2j", "__p", "__p2", "__v")
     )
 
 

@@ -232,3 +232,27 @@ def rank_recommendations(matched: DataFrame, alert_docs: DataFrame) -> DataFrame
                        F.col("id"))
     return r.select(F.row_number().over(w).cast(T.IntegerType()).alias("rank"), "id", "title", "impact",
                     "related_parameters", "sort_order", "touches_critical")
+
+
+# --- relational alerts (raised from rule detections) -------------------------------------
+
+def open_alerts(alert_rows: DataFrame, detections: DataFrame, instances: DataFrame) -> DataFrame:
+    """``OPEN`` alerts with the parameter and severity of the rule instance that
+    raised them; disabled rules still count. The detection and instance tables
+    are joined on their keys (the instance side is catalog-sized)."""
+    a = alert_rows.filter(F.col("status") == "OPEN")
+    j = a.join(detections.select("detection_id", "rule_instance_id"), "detection_id", "inner")
+    inst = broadcast_if_small(instances.select("rule_instance_id", "parameter_name", "severity"))
+    return j.join(inst, "rule_instance_id", "inner")
+
+
+def latest_open_alerts(open_rows: DataFrame) -> DataFrame:
+    """The newest open alert per parameter (created_at, then alert_id)."""
+    return first_per_key(open_rows, ["parameter_name"], [F.col("created_at").desc(), F.col("alert_id").desc()])
+
+
+def alert_overview(latest: DataFrame) -> DataFrame:
+    """Critical (severity 3) and warning (anything else) buckets of parameters."""
+    tier = F.when(F.col("severity") == 3, "critical").otherwise("warning")
+    return _buckets(latest.select(tier.alias("tier"), F.col("parameter_name").alias("name"),
+                                  F.lit(None).cast("string").alias("id")), "parameter_count")

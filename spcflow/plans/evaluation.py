@@ -40,6 +40,7 @@ from spcflow.operators.sizing import broadcast_if_small
 from spcflow.plans import maintenance, metrology, signals
 from spcflow.plans.machine_health import JOB_AS_OF
 from spcflow.plans.rules import rule_validation
+from spcflow.session import materialize
 from spcflow.sources import read_table
 
 DETECTION_SCHEMA = ("rule_instance_id long, code string, parameter_name string, machine_id long, "
@@ -223,6 +224,23 @@ def rule_evaluation(instances: DataFrame, definitions: DataFrame, signals_df: Da
     return reduce(lambda a, b: a.unionByName(b), [_shape(p) for p in parts])
 
 
+def detection_table(detections: DataFrame) -> DataFrame:
+    """Detections keyed by a hash of their identity (rule, subject, time)."""
+    det_id = F.xxhash64("rule_instance_id", "subject", "detected_at")
+    return detections.select(det_id.alias("detection_id"), "rule_instance_id", "subject", "detected_at", "value",
+                             "score")
+
+
+def alert_table(detections: DataFrame) -> DataFrame:
+    """One OPEN alert per detection, as the relational alert table."""
+    det_id = F.xxhash64("rule_instance_id", "subject", "detected_at")
+    return detections.select(
+        det_id.alias("alert_id"), det_id.alias("detection_id"), F.lit("OPEN").alias("status"),
+        F.concat_ws(" ", "code", "parameter_name", "subject").alias("message"),
+        F.col("detected_at").alias("created_at"),
+    )
+
+
 def open_alerts(detections: DataFrame) -> DataFrame:
     """One OPEN alert per detection, keyed by a hash of the detection's identity."""
     det_id = F.xxhash64("rule_instance_id", "subject", "detected_at")
@@ -244,3 +262,14 @@ def rule_evaluation_job(spark: SparkSession, root: str, as_of=JOB_AS_OF) -> Data
 def rule_evaluation_alerts_job(spark: SparkSession, root: str, as_of=JOB_AS_OF) -> DataFrame:
     """Open alerts raised by the rule evaluation, one per detection."""
     return open_alerts(rule_evaluation_job(spark, root, as_of))
+
+
+def relational_alert_overview_job(spark: SparkSession, root: str, as_of=JOB_AS_OF) -> DataFrame:
+    """Overview of the alerts raised by rule evaluation: newest open alert per
+    parameter decides its tier by the raising rule's severity."""
+    from spcflow.plans import alerts as alert_plans
+
+    det = rule_evaluation_job(spark, root, as_of)
+    det = materialize(det, "rule-detections")
+    rows = alert_plans.open_alerts(alert_table(det), detection_table(det), read_table(spark, root, "rule_instance"))
+    return alert_plans.alert_overview(alert_plans.latest_open_alerts(rows))

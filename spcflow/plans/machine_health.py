@@ -52,6 +52,14 @@ def series_in_range(signals: DataFrame, as_of, hours: int = DEFAULT_HOURS, machi
     return out
 
 
+def latest_signal_change(signals: DataFrame, as_of, hours: int = DEFAULT_HOURS,
+                         machine_id: int | None = None) -> DataFrame:
+    """Latest and previous reading per series in range with the percent change
+    (rounded to 2 places), without limits or trend."""
+    s = series_in_range(signals, as_of, hours, machine_id, with_trend=False)
+    return s.withColumn("percent_change", percent_change("current_value", "previous_value", 2))
+
+
 def machine_health(signals: DataFrame, spec_limit: DataFrame, baseline: DataFrame, as_of,
                    hours: int = DEFAULT_HOURS, machine_id: int | None = None, with_trend: bool = True) -> DataFrame:
     """One row per series and distinct limit combination (see ``attach_limit_combos``)."""

@@ -45,10 +45,16 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, id, title, message, coalesce(type
 FROM r WHERE rank <= 20"""
 
 
-def unread_counts(notifications: DataFrame) -> DataFrame:
-    """Distinct unread notification ids per user (read false or NULL); 0 when none."""
+def unread_counts(notifications: DataFrame, subscribers: DataFrame | None = None) -> DataFrame:
+    """Distinct unread notification ids per user (read false or NULL); 0 when
+    none. With ``subscribers``, every subscriber gets a row, 0 when they have no
+    notification."""
     n = distinct_notifications(notifications)
-    return n.groupBy("user_id").agg(F.count_if(~F.coalesce(F.col("read"), F.lit(False))).alias("unread"))
+    counts = n.groupBy("user_id").agg(F.count_if(~F.coalesce(F.col("read"), F.lit(False))).alias("unread"))
+    if subscribers is None:
+        return counts
+    users = subscribers.select("user_id").distinct()
+    return users.join(counts, "user_id", "left").select("user_id", F.coalesce("unread", F.lit(0)).alias("unread"))
 
 
 def unread_counts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -111,3 +111,24 @@ def test_document_recommendation_ranking(spark):
     assert [(r.rank, r.id) for r in ranked] == [(1, "r1"), (2, "r2"), (3, "r3")]
     warn = al.match_recommendations(rec, docs, severity="warning").collect()
     assert [r.id for r in warn] == ["r1"]
+
+
+def test_relational_overview_newest_alert_decides(spark):
+    inst = spark.createDataFrame(
+        [(1, 1, "SIGNAL", "temp", False, 3, "{}"), (2, 1, "SIGNAL", "temp", True, 1, "{}"),
+         (3, 1, "SIGNAL", "flow", True, 3, "{}")], schemas.RULE_INSTANCE)
+    det = spark.createDataFrame([(10, 1), (11, 2), (12, 3), (13, 3)], "detection_id long, rule_instance_id long")
+    rows = spark.createDataFrame(
+        [(100, 10, "OPEN", "m", T0), (101, 11, "OPEN", "m", T0 + dt.timedelta(hours=1)),
+         (102, 12, "CLOSED", "m", T0), (103, 13, "OPEN", "m", T0)],
+        "alert_id long, detection_id long, status string, message string, created_at timestamp")
+    latest = al.latest_open_alerts(al.open_alerts(rows, det, inst))
+    got = {r.tier: [(m.id, m.name) for m in r.members] for r in al.alert_overview(latest).collect()}
+    # the newer low-severity alert on temp hides the disabled rule's critical one
+    assert got == {"critical": [(1, "flow")], "warning": [(1, "temp")]}
+
+
+def test_unread_counts_zero_for_subscribers_without_notifications(spark):
+    n = spark.createDataFrame([("n1", "u1", "t", "m", None, None, T0)], schemas.NOTIFICATION)
+    subs = spark.createDataFrame([("u1", None), ("u2", "o")], schemas.SUBSCRIBER)
+    assert sorted(tuple(r) for r in nt.unread_counts(n, subs).collect()) == [("u1", 1), ("u2", 0)]
