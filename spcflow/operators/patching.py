@@ -13,13 +13,26 @@ from pyspark.sql import functions as F
 def patch_rows(target: DataFrame, patches: DataFrame, key: str, seq: str, fields: list[str]) -> DataFrame:
     """Set only the supplied fields: per key and field the non-NULL value with the
     highest ``seq`` wins (NULL means "not supplied"); other fields keep their
-    stored value. A whole-value field (for example a JSON config) is replaced, not
-    merged. Patches for unknown keys change nothing."""
+    stored value. A field may be a nested path (``settings.theme``): the patch
+    table holds the same nesting and only that struct field is replaced. A
+    whole-value field (for example a JSON config) is replaced, not merged. Patches
+    for unknown keys change nothing."""
+    alias = {f: "__p_" + f.replace(".", "__") for f in fields}
     last = patches.groupBy(key).agg(
-        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col(seq))).alias(f"__p_{f}") for f in fields]
+        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col(seq))).alias(alias[f]) for f in fields]
     )
     joined = target.join(last, key, "left")
-    cols = [F.coalesce(F.col(f"__p_{c}"), F.col(c)).alias(c) if c in fields else F.col(c) for c in target.columns]
+    cols = []
+    for c in target.columns:
+        if c in fields:
+            cols.append(F.coalesce(F.col(alias[c]), F.col(c)).alias(c))
+            continue
+        expr = F.col(c)
+        for f in fields:
+            top, _, rest = f.partition(".")
+            if top == c and rest:
+                expr = expr.withField(rest, F.coalesce(F.col(alias[f]), F.col(f)))
+        cols.append(expr.alias(c))
     return joined.select(*cols)
 
 

@@ -68,3 +68,19 @@ def signal_text_scan_to(spark, text_path: str, out_dir: str, timestamp_format: s
                                    ["signal_id", "machine_id", "ts", "name"], timestamp_format=timestamp_format)
     write_snapshot(rejects, os.path.join(out_dir, "rejects"))
     return rows
+
+
+def cd_readings_load_to(inspections: DataFrame, results: DataFrame, lots: DataFrame, machines: DataFrame,
+                        readings: DataFrame, out_dir: str) -> DataFrame:
+    """Load CD readings: write the new results first, then the new inspections,
+    then the rejects. A run that stops after the results leaves sessions that a
+    retry still treats as new (sessions are the guard), and their results carry
+    ids derived from the batch, so the retry rewrites the same rows into a fresh
+    folder. Returns the new results as written."""
+    from spcflow.plans.loads import import_cd_readings
+
+    new_i, new_r, rejects = import_cd_readings(inspections, results, lots, machines, readings)
+    write_snapshot(new_r, os.path.join(out_dir, "qc_test_result"))
+    write_snapshot(new_i, os.path.join(out_dir, "qc_inspection"))
+    write_snapshot(rejects, os.path.join(out_dir, "rejects"))
+    return _read(results, os.path.join(out_dir, "qc_test_result"), schemas.QC_TEST_RESULT)

@@ -144,3 +144,17 @@ def test_previous_value_matches_lag(spark, target):
         for i, r in enumerate(s):
             want[r[0]] = s[i - 1][4] if i else None
     assert got == want
+
+
+def test_patch_rows_nested_fields(spark):
+    from spcflow.operators.patching import patch_rows
+
+    target = spark.createDataFrame(
+        [(1, "a", ("dark", "en")), (2, "b", ("light", "de"))],
+        "id long, name string, settings struct<theme:string,language:string>")
+    patches = spark.createDataFrame(
+        [(1, 1, None, (None, "fr")), (2, 1, "a2", ("light", None)), (3, 9, "zz", ("x", "y"))],
+        "seq long, id long, name string, settings struct<theme:string,language:string>")
+    got = {r.id: (r.name, r.settings.theme, r.settings.language) for r in
+           patch_rows(target, patches, "id", "seq", ["name", "settings.theme", "settings.language"]).collect()}
+    assert got == {1: ("a2", "light", "fr"), 2: ("b", "light", "de")}
