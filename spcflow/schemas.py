@@ -82,6 +82,9 @@ ALERT_CHANGE = _schema(
     ])),
 )
 RECOMMENDATION_CHANGE = _schema(("seq", LONG), ("ts", TS), ("operation", STR), ("id", STR))
+NOTIFICATION_CHANGE = _schema(
+    ("seq", LONG), ("ts", TS), ("id", STR), ("user_id", STR), ("read_before", BOOL), ("read_after", BOOL)
+)
 OUTBOUND_EVENT = _schema(("seq", LONG), ("audience", STR), ("audience_id", STR), ("type", STR), ("payload", STR))
 
 TABLES: dict[str, T.StructType] = {

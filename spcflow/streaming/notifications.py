@@ -28,6 +28,18 @@ def unread_counts_stream(notifications: DataFrame) -> DataFrame:
     ).select("user_id", F.lit(NOTIFICATIONS_COUNT).alias("type"), "unread")
 
 
+def unread_counts_from_changes(changes: DataFrame) -> DataFrame:
+    """Running unread count per user from change records (``read_before`` and
+    ``read_after``; NULL means the notification did not exist on that side).
+    Each change adds unread-after minus unread-before; the deltas commute, so
+    order and lateness do not matter and no watermark is needed. The source
+    must hold each change once."""
+    before = F.when(F.col("read_before").isNull(), 0).when(F.col("read_before"), 0).otherwise(1)
+    after = F.when(F.col("read_after").isNull(), 0).when(F.col("read_after"), 0).otherwise(1)
+    return changes.groupBy("user_id").agg(F.sum(after - before).alias("unread")).select(
+        "user_id", F.lit(NOTIFICATIONS_COUNT).alias("type"), "unread")
+
+
 def batch_folder_writer(sink: str):
     """``foreachBatch`` sink writing each micro-batch's updated rows to its own
     folder, overwritten on replay, so a retried batch is written exactly once."""

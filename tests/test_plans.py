@@ -68,3 +68,9 @@ def test_change_records_drop_replace_and_delete(spark):
     got = sorted(tuple(r) for r in alert_messages_from_changes(changes, docs).collect())
     assert got == [("alert:changed", "a1", "temp", "critical", True, t),
                    ("alert:changed", "a2", "flow", "warning", None, t)]
+
+
+def test_machine_health_limit_joins_are_broadcast(spark, sf0001):
+    plan = _plan(machine_health.machine_health_job(spark, sf0001))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan

@@ -105,3 +105,33 @@ def test_latest_stream_equals_batch(spark, sf0001, scratch_dir):
         "machine_id", "name", F.element_at("p", -1)["signal_id"],
         F.when(F.size("p") > 1, F.element_at("p", -2)["value_num"]), "n"))
     assert got == want
+
+
+def test_unread_deltas_stream_across_restart(spark, scratch_dir):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    changes = spark.createDataFrame(
+        [(1, t, "n1", "u1", None, False), (2, t, "n2", "u1", None, False), (3, t, "n1", "u1", False, True),
+         (4, t, "n3", "u2", None, True), (5, t, "n4", "u2", None, None), (6, t, "n2", "u1", False, None)],
+        schemas.NOTIFICATION_CHANGE,
+    )
+    raw = os.path.join(scratch_dir, "raw")
+    _split_into_files(changes, raw, 3, "seq")
+    files = _files(raw)
+    src, sink, ck = (os.path.join(scratch_dir, x) for x in ("src", "sink", "ck"))
+
+    def run():
+        stream = spark.readStream.schema(schemas.NOTIFICATION_CHANGE).parquet(src)
+        q = (sn.unread_counts_from_changes(stream).writeStream.outputMode("update")
+             .option("checkpointLocation", ck).foreachBatch(sn.batch_folder_writer(sink))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    _stage(files, src, 1)
+    run()
+    _stage(files, src, len(files))
+    run()
+    got = sorted((r.user_id, r.unread) for r in sn.latest_per_key(spark, sink, ["user_id"]).collect())
+    # u1: n1 added then read, n2 added then deleted; u2: n3 read, n4 with no read flag side
+    assert got == [("u1", 0), ("u2", 0)]
