@@ -204,7 +204,8 @@ def _chunked_moments(df: DataFrame, keys: list[str], order: list[str], value: st
 
 def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str, w: int,
                     include_current: bool, chunk: Column | None = None,
-                    target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                    target_rows: int = DEFAULT_TARGET_ROWS, hot: DataFrame | None = None,
+                    any_hot: bool | None = None) -> DataFrame:
     """Per row with a complete window: ``window_n``, ``window_sum``, ``window_mean``
     and ``window_var`` (sample variance, divisor w - 1) of the window.
 
@@ -214,11 +215,14 @@ def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str
 
     Hot series (more than ``target_rows`` rows) take the chunked prefix-sum path;
     all others a plain sliding frame per series. When no series is hot, only the
-    plain path is planned.
+    plain path is planned. Callers running several windows over one table may pass
+    its ``hot`` series (and whether ``any_hot``) to classify them once; results do
+    not depend on the classification.
     """
-    hot = hot_series(df, keys, target_rows)
+    hot = hot_series(df, keys, target_rows) if hot is None else hot
+    any_hot = hot.limit(1).count() > 0 if any_hot is None else any_hot
     plain = plain_moments(df.join(hot, keys, "left_anti"), keys, order, value, w, include_current)
-    if hot.limit(1).count() == 0:
+    if not any_hot:
         return plain
     big = df.join(hot, keys, "left_semi")
     return plain.unionByName(_chunked_moments(big, keys, order, value, w, include_current, chunk, target_rows))
@@ -257,16 +261,18 @@ def window_from_prefix(rows: DataFrame, prefix: DataFrame, keys: list[str], w_co
 
 
 def with_previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, name: str = "prev_value",
-                        target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                        target_rows: int = DEFAULT_TARGET_ROWS, hot: DataFrame | None = None,
+                        any_hot: bool | None = None) -> DataFrame:
     """Add the previous row's ``value`` in each series (NULL for the first row).
 
     Cold series use ``lag`` over the series; hot series are cut into chunks,
     lagged within each chunk, and the first row of a chunk takes the last value
     of the chunk before it from a per-chunk table (one row per chunk)."""
-    hot = hot_series(df, keys, target_rows)
+    hot = hot_series(df, keys, target_rows) if hot is None else hot
+    any_hot = hot.limit(1).count() > 0 if any_hot is None else any_hot
     cold = df.join(hot, keys, "left_anti")
     out = cold.withColumn(name, F.lag(value, 1).over(Window.partitionBy(*keys).orderBy(*order)))
-    if hot.limit(1).count() == 0:
+    if not any_hot:
         return out
     big = df.join(hot, keys, "left_semi")
     x = Chunker(big, keys, order[0], target_rows).assign(big, order[0])

@@ -68,7 +68,8 @@ def _shape(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in cols])
 
 
-def _rolling_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int) -> DataFrame:
+def _rolling_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int, hot: DataFrame,
+                   any_hot: bool) -> DataFrame:
     """Window moments for every (reading, sigma or variance instance of its
     signal). Hot series use the chunked prefix sums with per-row window sizes;
     the rest use one sliding frame per distinct configured window size."""
@@ -79,7 +80,6 @@ def _rolling_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int) ->
         .otherwise(DEFAULT_WINDOW["FEED_VARIANCE"])), F.lit(2)))
     rules = F.broadcast(roll.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code", "severity",
                                     "window", "sigma"))
-    hot = hot_series(s, signals.SERIES, target_rows)
     cold = s.join(hot, signals.SERIES, "left_anti")
     parts = []
     # One sliding frame of the largest configured window (a catalog scalar).
@@ -91,7 +91,7 @@ def _rolling_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int) ->
         m = plain_moments_by_row(rows.filter(F.col("code") == code), [*signals.SERIES, "rule_instance_id"],
                                  signals.READING_ORDER, "value_num", "window", int(w_max), inc)
         parts.append(m.select(*rows.columns, "window_mean", "window_var"))
-    if hot.limit(1).count() > 0:
+    if any_hot:
         big = s.join(hot, signals.SERIES, "left_semi")
         prefix = with_prefix_sums(big, signals.SERIES, signals.READING_ORDER, "value_num", target_rows=target_rows)
         rows = prefix.join(rules, prefix["name"] == rules["__pn"], "inner").drop("__pn")
@@ -104,8 +104,11 @@ def _rolling_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int) ->
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _signal_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS):
-    m = _rolling_rules(signals_df, inst, target_rows)
+def _signal_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS,
+                  hot: DataFrame | None = None, any_hot: bool | None = None):
+    if hot is None:
+        hot, any_hot = _hot(signals_df, target_rows)
+    m = _rolling_rules(signals_df, inst, target_rows, hot, any_hot)
     if m is None:
         return None
     sd = F.sqrt("window_var")
@@ -123,7 +126,15 @@ def _signal_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int = DEF
     return sigma_hits.unionByName(var_hits)
 
 
-def _run_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
+def _hot(signals_df: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[DataFrame, bool]:
+    """Hot series of the signal table, classified once for all evaluators."""
+    s = signals_df.filter(F.col("value_num").isNotNull())
+    hot = hot_series(s, signals.SERIES, target_rows)
+    return hot, hot.limit(1).count() > 0
+
+
+def _run_rules(signals_df: DataFrame, inst: DataFrame, hot: DataFrame | None = None,
+               any_hot: bool | None = None) -> DataFrame:
     """Seven consecutive readings above (or below) the series mean."""
     rules = inst.filter((F.col("code") == "RUN_OF_SEVEN") & (F.col("scope") == "SIGNAL"))
     rules = F.broadcast(rules.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
@@ -136,7 +147,8 @@ def _run_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
     side = s.join(means, signals.SERIES, "inner").withColumn(
         "__side", F.when(F.col("value_num") > F.col("__mean"), 1).when(F.col("value_num") < F.col("__mean"), -1)
         .otherwise(0))
-    m = rolling_moments(side, signals.SERIES, signals.READING_ORDER, "__side", RUN_LENGTH, include_current=True)
+    m = rolling_moments(side, signals.SERIES, signals.READING_ORDER, "__side", RUN_LENGTH, include_current=True,
+                        hot=hot, any_hot=any_hot)
     hits = m.filter(F.abs(F.col("window_mean")) == 1.0).withColumn("score", F.col("window_mean"))
     j = hits.join(rules, hits["name"] == rules["__pn"], "inner")
     return j.select("rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
@@ -144,17 +156,20 @@ def _run_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
                     F.col("value_num").cast("double").alias("value"), "score", "severity")
 
 
-def _trend_rules(signals_df: DataFrame, inst: DataFrame) -> DataFrame:
+def _trend_rules(signals_df: DataFrame, inst: DataFrame, hot: DataFrame | None = None,
+                 any_hot: bool | None = None) -> DataFrame:
     """Six readings in a row each above (or each below) the one before."""
     rules = inst.filter((F.col("code") == "TREND_SIX") & (F.col("scope") == "SIGNAL"))
     rules = F.broadcast(rules.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code", "severity"))
     s = signals_df.filter(F.col("value_num").isNotNull()).join(rules.select("__pn").distinct(),
                                                                F.col("name") == F.col("__pn"), "left_semi")
     s = s.select("signal_id", "machine_id", "name", "ts", "value_num")
-    p = with_previous_value(s, signals.SERIES, signals.READING_ORDER, "value_num", "__prev")
+    p = with_previous_value(s, signals.SERIES, signals.READING_ORDER, "value_num", "__prev", hot=hot,
+                            any_hot=any_hot)
     step = F.when(F.col("value_num") > F.col("__prev"), 1).when(F.col("value_num") < F.col("__prev"), -1).otherwise(0)
     steps = p.filter(F.col("__prev").isNotNull()).withColumn("__step", step).drop("__prev")
-    m = rolling_moments(steps, signals.SERIES, signals.READING_ORDER, "__step", TREND_STEPS, include_current=True)
+    m = rolling_moments(steps, signals.SERIES, signals.READING_ORDER, "__step", TREND_STEPS, include_current=True,
+                        hot=hot, any_hot=any_hot)
     hits = m.filter(F.abs(F.col("window_mean")) == 1.0)
     j = hits.join(rules, hits["name"] == rules["__pn"], "inner")
     return j.select("rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
@@ -213,10 +228,12 @@ def rule_evaluation(instances: DataFrame, definitions: DataFrame, signals_df: Da
     # The active instances are a catalog-sized table read by every evaluator:
     # check its size once, then keep it in memory for the evaluators' plans.
     inst = broadcast_if_small(active_instances(instances, definitions)).cache()
+    hot, any_hot = _hot(signals_df)
+    hot = hot.cache()
     parts = [p for p in [
-        _signal_rules(signals_df, inst),
-        _run_rules(signals_df, inst),
-        _trend_rules(signals_df, inst),
+        _signal_rules(signals_df, inst, hot=hot, any_hot=any_hot),
+        _run_rules(signals_df, inst, hot, any_hot),
+        _trend_rules(signals_df, inst, hot, any_hot),
         _band_rules(signals_df, spec_limit, inst),
         _qc_rules(inspections, results, inst, as_of),
         _calibration_rules(machines, maint, inst, as_of),
