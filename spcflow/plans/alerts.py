@@ -15,6 +15,7 @@ from spcflow.operators.nesting import numbered
 from spcflow.operators.sizing import broadcast_if_small
 from spcflow.sources import read_table
 
+# Overview tiers and their fixed subtitles.
 TIERS = [("critical", "Requires immediate attention"), ("warning", "Monitoring required")]
 MEMBER_TYPE = "array<struct<id:int,name:string>>"
 
