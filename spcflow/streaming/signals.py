@@ -4,9 +4,11 @@ signal table, and the latest two readings per series kept up to date."""
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,7 +126,11 @@ def _update_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 def latest_readings_stream(signals: DataFrame) -> DataFrame:
     """Per-series state with ``applyInPandasWithState``: each update touches only
     the series present in the micro-batch, and state lives in the checkpointed
-    state store."""
+    state store.
+
+    The state function is shipped by value, so Python workers need only pandas,
+    not this package on their path."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     s = signals.filter(F.col("machine_id").isNotNull() & F.col("name").isNotNull() & F.col("ts").isNotNull())
     return s.groupBy("machine_id", "name").applyInPandasWithState(
         _update_latest, LATEST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
