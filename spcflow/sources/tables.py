@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from spcflow import schemas
+from spcflow.session import ensure_utc
 
 
 def table_path(root: str, entity: str) -> str:
@@ -45,7 +46,10 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, schema: T.StructType, *
 
 
 def read_table(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """Typed scan of ``<root>/<entity>.parquet`` with the entity's declared schema."""
+    """Typed scan of ``<root>/<entity>.parquet`` with the entity's declared schema.
+
+    Reports bucket by UTC dates, so the session time zone is pinned to UTC."""
+    ensure_utc(spark)
     return scan_table(spark, table_path(root, entity), schemas.TABLES[entity])
 
 
