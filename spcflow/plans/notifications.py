@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spcflow.functions import as_of_literal
+from spcflow.operators.sizing import broadcast_if_small
 from spcflow.sources import read_table
 
 NOTIFICATION_COLUMNS = ["id", "user_id", "title", "message", "type", "read", "created_at"]
@@ -113,6 +114,9 @@ def route_events(events: DataFrame, subscribers: DataFrame) -> DataFrame:
     to_org = ev.filter(F.col("audience") == "org").join(
         subs.select(F.col("org_id").alias("audience_id"), "user_id"), "audience_id", "inner")
     every = ev.filter(F.col("audience") == "all").withColumn("__k", F.lit(0))
-    to_all = subs.select("user_id").withColumn("__k", F.lit(0)).join(F.broadcast(every), "__k", "inner").drop("__k")
+    # A micro-batch of a stream is bounded by its trigger; a batch table of
+    # broadcast events is size-checked first.
+    every = F.broadcast(every) if every.isStreaming else broadcast_if_small(every)
+    to_all = subs.select("user_id").withColumn("__k", F.lit(0)).join(every, "__k", "inner").drop("__k")
     cols = ["seq", "audience", "audience_id", "user_id", "type", "payload"]
     return to_user.select(*cols).unionByName(to_org.select(*cols)).unionByName(to_all.select(*cols))

@@ -12,13 +12,15 @@ PARTITION_COLUMN = "ts_date"
 def write_partitioned_signals(signals: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write signals partitioned by the UTC date of ``ts``.
 
-    Rows are clustered by date before the write (``repartition`` on the partition
-    column with the session's shuffle width, then sorted within partitions), so
-    each task writes few, large files per date and re-running the load on a new
-    path gives the same contents.
+    Rows are range-partitioned on (date, signal_id) before the write: a date's
+    rows land in consecutive tasks sized by a sample of the data, so a busy date
+    is spread over many tasks instead of one, and each task writes one file for
+    each of the few dates it holds. Re-running the load on a new path gives the
+    same rows (file boundaries may differ).
     """
     out = signals.withColumn(PARTITION_COLUMN, F.to_date("ts"))
-    out = out.repartition(PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, "signal_id")
+    out = out.repartitionByRange(F.col(PARTITION_COLUMN), F.col("signal_id")).sortWithinPartitions(
+        PARTITION_COLUMN, "signal_id")
     out.write.mode(mode).partitionBy(PARTITION_COLUMN).parquet(path)
 
 
