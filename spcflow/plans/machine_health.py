@@ -9,7 +9,7 @@ signal table is shuffled once, on the series key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spcflow.functions import limit_status, percent_change
@@ -33,6 +33,8 @@ def series_in_range(signals: DataFrame, as_of, hours: int = DEFAULT_HOURS, machi
     s = within_range(signals, "ts", as_of, hours, HOURS)
     if machine_id is not None:
         s = s.filter(F.col("machine_id") == F.lit(machine_id))
+    if not with_trend:
+        return _latest_two(s)
     point = F.struct("ts", "signal_id", F.col("value_num").alias("value"), "unit")
     agg = s.groupBy("machine_id", "name").agg(
         F.array_sort(F.collect_list(point)).alias("__pts"), F.count(F.lit(1)).alias("__n")
@@ -60,6 +62,22 @@ def latest_signal_change(signals: DataFrame, as_of, hours: int = DEFAULT_HOURS,
     return s.withColumn("percent_change", percent_change("current_value", "previous_value", 2))
 
 
+def _latest_two(s: DataFrame) -> DataFrame:
+    """The two latest readings per series without collecting the series:
+    ``row_number() <= 2`` is limited per task before the shuffle, so a hot series
+    moves two rows per task."""
+    w = Window.partitionBy("machine_id", "name").orderBy(F.col("ts").desc(), F.col("signal_id").desc())
+    top = s.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= 2)
+    agg = top.groupBy("machine_id", "name").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.max(F.when(F.col("__rn") == 1, F.struct("unit"))).alias("__u"),
+        F.max(F.when(F.col("__rn") == 1, F.col("value_num"))).alias("current_value"),
+        F.max(F.when(F.col("__rn") == 2, F.col("value_num"))).alias("previous_value"),
+    ).filter(F.col("__n") == 2)
+    return agg.select("machine_id", "name", F.coalesce(F.col("__u.unit"), F.lit("")).alias("unit"),
+                      "current_value", "previous_value")
+
+
 def machine_health(signals: DataFrame, spec_limit: DataFrame, baseline: DataFrame, as_of,
                    hours: int = DEFAULT_HOURS, machine_id: int | None = None, with_trend: bool = True) -> DataFrame:
     """One row per series and distinct limit combination (see ``attach_limit_combos``)."""
