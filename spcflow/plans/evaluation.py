@@ -13,6 +13,9 @@ evaluated by code:
 - ``TREND_SIX``: six readings in a row each above (or each below) the one before.
 - ``CAL_INTERVAL``: machine past its 30-day maintenance interval at ``as_of``.
 
+Sigma, variance, run and trend rules of QC scope run the same way over metrology
+series: one per inspecting tool and parameter, ordered by inspection time.
+
 Codes without an evaluator produce no detections.
 Signal rules share one pass: every series gets its prefix sums once, and each
 reading meets the instances of its signal name through a broadcast join, so
@@ -69,12 +72,12 @@ def _shape(df: DataFrame) -> DataFrame:
 
 
 def _rolling_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int, hot: DataFrame,
-                   any_hot: bool) -> DataFrame:
+                   any_hot: bool, scope: str = "SIGNAL") -> DataFrame:
     """Window moments for every (reading, sigma or variance instance of its
     signal). Hot series use the chunked prefix sums with per-row window sizes;
     the rest use one sliding frame per distinct configured window size."""
     s = signals_df.filter(F.col("value_num").isNotNull()).select("signal_id", "machine_id", "name", "ts", "value_num")
-    roll = inst.filter(F.col("code").isin("SIGMA_EXCURSION", "FEED_VARIANCE") & (F.col("scope") == "SIGNAL"))
+    roll = inst.filter(F.col("code").isin("SIGMA_EXCURSION", "FEED_VARIANCE") & (F.col("scope") == scope))
     roll = roll.withColumn("window", F.greatest(F.coalesce(
         "window", F.when(F.col("code") == "SIGMA_EXCURSION", DEFAULT_WINDOW["SIGMA_EXCURSION"])
         .otherwise(DEFAULT_WINDOW["FEED_VARIANCE"])), F.lit(2)))
@@ -105,10 +108,10 @@ def _rolling_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int, hot
 
 
 def _signal_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS,
-                  hot: DataFrame | None = None, any_hot: bool | None = None):
+                  hot: DataFrame | None = None, any_hot: bool | None = None, scope: str = "SIGNAL"):
     if hot is None:
         hot, any_hot = _hot(signals_df, target_rows)
-    m = _rolling_rules(signals_df, inst, target_rows, hot, any_hot)
+    m = _rolling_rules(signals_df, inst, target_rows, hot, any_hot, scope)
     if m is None:
         return None
     sd = F.sqrt("window_var")
@@ -134,9 +137,9 @@ def _hot(signals_df: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> tuple
 
 
 def _run_rules(signals_df: DataFrame, inst: DataFrame, hot: DataFrame | None = None,
-               any_hot: bool | None = None) -> DataFrame:
+               any_hot: bool | None = None, scope: str = "SIGNAL") -> DataFrame:
     """Seven consecutive readings above (or below) the series mean."""
-    rules = inst.filter((F.col("code") == "RUN_OF_SEVEN") & (F.col("scope") == "SIGNAL"))
+    rules = inst.filter((F.col("code") == "RUN_OF_SEVEN") & (F.col("scope") == scope))
     rules = F.broadcast(rules.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
                                      "severity"))
     s = signals_df.filter(F.col("value_num").isNotNull()).join(rules.select("__pn").distinct(),
@@ -157,9 +160,9 @@ def _run_rules(signals_df: DataFrame, inst: DataFrame, hot: DataFrame | None = N
 
 
 def _trend_rules(signals_df: DataFrame, inst: DataFrame, hot: DataFrame | None = None,
-                 any_hot: bool | None = None) -> DataFrame:
+                 any_hot: bool | None = None, scope: str = "SIGNAL") -> DataFrame:
     """Six readings in a row each above (or each below) the one before."""
-    rules = inst.filter((F.col("code") == "TREND_SIX") & (F.col("scope") == "SIGNAL"))
+    rules = inst.filter((F.col("code") == "TREND_SIX") & (F.col("scope") == scope))
     rules = F.broadcast(rules.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code", "severity"))
     s = signals_df.filter(F.col("value_num").isNotNull()).join(rules.select("__pn").distinct(),
                                                                F.col("name") == F.col("__pn"), "left_semi")
@@ -209,6 +212,24 @@ def _qc_rules(inspections: DataFrame, results: DataFrame, inst: DataFrame, as_of
                     F.col("mean").alias("value"), F.col("z").alias("score"), "severity")
 
 
+def qc_series(inspections: DataFrame, results: DataFrame) -> DataFrame:
+    """Metrology readings as series in the signal layout: one series per
+    inspecting tool and parameter, ordered by inspection time then result id."""
+    r = results.select(F.col("qc_test_id").alias("signal_id"), "qc_id", F.col("parameter_name").alias("name"),
+                       "value_num", "unit")
+    i = inspections.select("qc_id", "machine_id", F.col("inspected_at").alias("ts"))
+    return r.join(i, "qc_id", "inner").select("signal_id", "machine_id", "ts", "name", "value_num", "unit")
+
+
+def _qc_series_rules(inspections: DataFrame, results: DataFrame, inst: DataFrame) -> list[DataFrame]:
+    """Sigma, variance, run and trend rules of QC scope over metrology series."""
+    q = qc_series(inspections, results)
+    hot, any_hot = _hot(q)
+    parts = [_signal_rules(q, inst, hot=hot, any_hot=any_hot, scope="QC"), _run_rules(q, inst, hot, any_hot, "QC"),
+             _trend_rules(q, inst, hot, any_hot, "QC")]
+    return [p.withColumn("subject", F.concat(F.lit("qc_test:"), F.col("subject"))) for p in parts if p is not None]
+
+
 def _calibration_rules(machines: DataFrame, maint: DataFrame, inst: DataFrame, as_of) -> DataFrame:
     cal = inst.filter(F.col("code") == "CAL_INTERVAL").select("rule_instance_id", "code", "parameter_name",
                                                                "severity")
@@ -236,6 +257,7 @@ def rule_evaluation(instances: DataFrame, definitions: DataFrame, signals_df: Da
         _trend_rules(signals_df, inst, hot, any_hot),
         _band_rules(signals_df, spec_limit, inst),
         _qc_rules(inspections, results, inst, as_of),
+        *_qc_series_rules(inspections, results, inst),
         _calibration_rules(machines, maint, inst, as_of),
     ] if p is not None]
     return reduce(lambda a, b: a.unionByName(b), [_shape(p) for p in parts])
