@@ -15,7 +15,7 @@ cut into (key, day) chunks, hours for hot key-days (see ``Chunker``):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spcflow.operators.chunking import DEFAULT_TARGET_ROWS, Chunker

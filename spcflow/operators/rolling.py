@@ -2,20 +2,21 @@
 
 A window over "the w readings before this one" is usually written as
 ``Window.partitionBy(series).orderBy(ts).rowsBetween(-w, -1)``. That puts a whole
-series in one task, and one machine may hold a third of all readings. Here the
-same sums come from prefix sums computed in parallel:
-
-1. Rows are cut into chunks (series, day; hour for hot series-days). Within a chunk a running
-   window gives the local row number and running sums of v and v².
-2. A small table of chunk totals gives, per series, each chunk's offset (rows and
-   sums before it), by a window over chunks only.
-3. Offset + local values give every row its global index ``gi`` in the series and
-   its inclusive prefix sums P(gi), P2(gi).
-4. The sums over a window ending at row e and starting after row j are
-   P(e) - P(j); P(j) comes from an equi-join on (series, gi), which spreads
-   evenly over tasks whatever the key skew.
-
-Sums are exact decimals, so a window of identical values has variance exactly 0.
+series in one task, and one machine may hold a third of all readings. Here hot
+series (more than a target number of rows, found by one partial aggregate) are
+handled apart from the rest:
+
+- Cold series use the plain sliding frame: each fits in one task by definition.
+- Hot series are cut into chunks (series, day; hour for hot days). Within a chunk
+  a running window gives the local row number and running sums of v and v²; a
+  small table of chunk totals gives each chunk's offset (rows and sums before it)
+  by a window over chunks only. A window that stays inside its chunk takes its
+  start from a ``lag`` of the running sums; a window that crosses a chunk edge
+  (only the first w + 1 rows of a chunk) joins the last w + 1 rows of earlier
+  chunks on (series, index).
+
+Sums are exact decimals, so results do not depend on where series are cut, and a
+window of identical values has variance exactly 0.
 """
 
 from __future__ import annotations
@@ -30,55 +31,6 @@ from spcflow.session import materialize as materialize_frame
 VALUE_TYPE = T.DecimalType(18, 6)
 
 
-def with_prefix_sums(df: DataFrame, keys: list[str], order: list[str], value: str,
-                     chunk: Column | None = None, materialize: bool = True,
-                     target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Add ``__gi`` (1-based index in the series by ``order``), ``__v`` (the value as
-    a decimal), ``__p`` and ``__p2`` (inclusive prefix sums of the value and its
-    square).
-
-    ``chunk`` cuts series for the running windows; by default ``Chunker`` picks
-    days, or hours for hot series-days. Chunk totals come from a partial
-    aggregate, not from the windowed rows, so the data is windowed once. With
-    ``materialize`` the result is written once as a table under the session's
-    checkpoint folder) because callers read it twice.
-    """
-    v = F.col(value).cast(VALUE_TYPE)
-    x = df.withColumn("__v", v).withColumn("__v2", v * v)
-    if chunk is None:
-        x = Chunker(x, keys, order[0], target_rows).assign(x, order[0])
-    else:
-        x = x.withColumn("__chunk", chunk)
-    totals = x.groupBy(*keys, "__chunk").agg(
-        F.count(F.lit(1)).alias("__cn"), F.sum("__v").alias("__cs"), F.sum("__v2").alias("__cs2"))
-    before = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys,
-        "__chunk",
-        F.coalesce(F.sum("__cn").over(before), F.lit(0)).alias("__on"),
-        F.coalesce(F.sum("__cs").over(before), F.lit(0)).alias("__os"),
-        F.coalesce(F.sum("__cs2").over(before), F.lit(0)).alias("__os2"),
-    )
-    wc = Window.partitionBy(*keys, "__chunk").orderBy(*order)
-    running = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = (
-        x.withColumn("__lrn", F.row_number().over(wc))
-        .withColumn("__lcs", F.sum("__v").over(running))
-        .withColumn("__lcs2", F.sum("__v2").over(running))
-    )
-    # Offsets are per chunk (far fewer rows than readings); adaptive execution
-    # broadcasts them from their measured size, else joins on the chunk key the
-    # windowed rows are already partitioned by.
-    y = x.join(offsets, [*keys, "__chunk"], "inner")
-    out = (
-        y.withColumn("__gi", F.col("__on") + F.col("__lrn"))
-        .withColumn("__p", F.col("__os") + F.col("__lcs"))
-        .withColumn("__p2", F.col("__os2") + F.col("__lcs2"))
-        .drop("__chunk", "__lrn", "__lcs", "__lcs2", "__on", "__os", "__os2", "__v2")
-    )
-    return materialize_frame(out, "prefix-sums") if materialize else out
-
-
 def hot_series(df: DataFrame, keys: list[str], target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Series with more than ``target_rows`` rows. Bounded by construction: at
     most rows / target_rows of them, so the result is safe to broadcast."""
@@ -138,19 +90,24 @@ def plain_moments_by_row(df: DataFrame, keys: list[str], order: list[str], value
     )
 
 
-def _chunked_moments(df: DataFrame, keys: list[str], order: list[str], value: str, w: int,
-                     include_current: bool, chunk: Column | None, target_rows: int) -> DataFrame:
-    """Window moments for hot series from per-chunk running sums.
+def chunked_moments_by_row(df: DataFrame, keys: list[str], order: list[str], value: str, w_col: str,
+                           sizes: list[int], include_current: bool, chunk: Column | None = None,
+                           target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Window moments for hot series from per-chunk running sums; each row's
+    window size is ``w_col``, one of ``sizes`` (a short list, one ``lag`` column
+    per size).
 
     A window ending at row e starts after row j = e - w (e = gi, or gi - 1 when
     the row itself is excluded). When j lies in the row's own chunk, P(j) is a
     ``lag`` of the running sums. Otherwise (the first ``back`` rows of a chunk)
     row j is among the last ``back`` rows of its own chunk, so only chunk heads
-    join chunk tails; both are at most ``back`` rows per chunk.
+    join chunk tails; both are at most ``max(back)`` rows per chunk.
     """
-    back = w if include_current else w + 1
+    extra = 0 if include_current else 1
+    backs = sorted({int(w) + extra for w in sizes})
+    back_max = backs[-1]
     v = F.col(value).cast(VALUE_TYPE)
-    x = df.withColumn("__v", v).withColumn("__v2", v * v)
+    x = df.withColumn("__v", v).withColumn("__v2", v * v).withColumn("__back", F.col(w_col) + F.lit(extra))
     x = Chunker(x, keys, order[0], target_rows).assign(x, order[0]) if chunk is None else x.withColumn("__chunk", chunk)
     totals = x.groupBy(*keys, "__chunk").agg(
         F.count(F.lit(1)).alias("__cn"), F.sum("__v").alias("__cs"), F.sum("__v2").alias("__cs2"))
@@ -168,22 +125,31 @@ def _chunked_moments(df: DataFrame, keys: list[str], order: list[str], value: st
         .withColumn("__lcs", F.sum("__v").over(running))
         .withColumn("__lcs2", F.sum("__v2").over(running))
     )
-    x = x.withColumn("__lag", F.lag("__lcs", back).over(wc)).withColumn("__lag2", F.lag("__lcs2", back).over(wc))
+    lag1 = lag2 = None
+    for bk in backs:
+        c1, c2 = F.lag("__lcs", bk).over(wc), F.lag("__lcs2", bk).over(wc)
+        lag1 = F.when(F.col("__back") == bk, c1) if lag1 is None else lag1.when(F.col("__back") == bk, c1)
+        lag2 = F.when(F.col("__back") == bk, c2) if lag2 is None else lag2.when(F.col("__back") == bk, c2)
+    x = x.withColumn("__lag", lag1).withColumn("__lag2", lag2)
     y = x.join(offsets, [*keys, "__chunk"], "inner").withColumn("__gi", F.col("__on") + F.col("__lrn")) \
         .withColumn("__p", F.col("__os") + F.col("__lcs")).withColumn("__p2", F.col("__os2") + F.col("__lcs2"))
     y = materialize_frame(y, "chunk-running-sums")
-    inner = y.filter(F.col("__lrn") > back).withColumn("__pj", F.col("__os") + F.col("__lag")) \
+    inner = y.filter(F.col("__lrn") > F.col("__back")).withColumn("__pj", F.col("__os") + F.col("__lag")) \
         .withColumn("__p2j", F.col("__os2") + F.col("__lag2"))
-    heads = y.filter((F.col("__lrn") <= back) & (F.col("__gi") >= back)).withColumn("__j", F.col("__gi") - back)
-    tails = y.filter(F.col("__cn") - F.col("__lrn") < back).select(
+    heads = y.filter((F.col("__lrn") <= F.col("__back")) & (F.col("__gi") >= F.col("__back"))) \
+        .withColumn("__j", F.col("__gi") - F.col("__back"))
+    # Tail rows carry the series' prefix sums, the same for every rule a reading
+    # meets, so they are de-duplicated to one row per (series, index).
+    tails = y.filter(F.col("__cn") - F.col("__lrn") < back_max).select(
         *[F.col(k).alias(f"__r_{k}") for k in keys], F.col("__gi").alias("__r_gi"),
-        F.col("__p").alias("__tp"), F.col("__p2").alias("__tp2"))
+        F.col("__p").alias("__tp"), F.col("__p2").alias("__tp2")).dropDuplicates([f"__r_{k}" for k in keys] + ["__r_gi"])
     cond = [heads[k] == tails[f"__r_{k}"] for k in keys] + [heads["__j"] == tails["__r_gi"]]
     heads = heads.join(tails, cond, "left").withColumn(
         "__pj", F.when(F.col("__j") == 0, F.lit(0)).otherwise(F.col("__tp"))).withColumn(
         "__p2j", F.when(F.col("__j") == 0, F.lit(0)).otherwise(F.col("__tp2")))
     cols = [*df.columns, "__v", "__p", "__p2", "__pj", "__p2j"]
     joined = inner.select(*cols).unionByName(heads.select(*cols))
+    w = F.col(w_col)
     pj, p2j = F.col("__pj"), F.col("__p2j")
     if include_current:
         pe, p2e = F.col("__p"), F.col("__p2")
@@ -191,17 +157,25 @@ def _chunked_moments(df: DataFrame, keys: list[str], order: list[str], value: st
         pe, p2e = F.col("__p") - F.col("__v"), F.col("__p2") - F.col("__v") * F.col("__v")
     wsum = (pe - pj).cast(T.DecimalType(20, 6))
     wsum2 = (p2e - p2j).cast(T.DecimalType(30, 12))
-    num = wsum2 * F.lit(w) - wsum * wsum
-    var = (num / F.lit(w * (w - 1))).cast(T.DoubleType())
+    num = wsum2 * w - wsum * wsum
+    var = (num / (w * (w - F.lit(1)))).cast(T.DoubleType())
     return (
-        joined.withColumn("window_n", F.lit(w))
+        joined.withColumn("window_n", w)
         .withColumn("window_sum", wsum)
-        .withColumn("window_mean", (wsum / F.lit(w)).cast(T.DoubleType()))
+        .withColumn("window_mean", (wsum / w).cast(T.DoubleType()))
         .withColumn("window_var", F.when(num <= 0, F.lit(0.0)).otherwise(var))
         .drop("__pj", "__p2j", "__p", "__p2", "__v")
     )
 
 
+def _chunked_moments(df: DataFrame, keys: list[str], order: list[str], value: str, w: int,
+                     include_current: bool, chunk: Column | None, target_rows: int) -> DataFrame:
+    """Fixed-size windows for hot series (see ``chunked_moments_by_row``)."""
+    x = df.withColumn("__w", F.lit(w))
+    out = chunked_moments_by_row(x, keys, order, value, "__w", [w], include_current, chunk, target_rows)
+    return out.drop("__w")
+
+
 def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str, w: int,
                     include_current: bool, chunk: Column | None = None,
                     target_rows: int = DEFAULT_TARGET_ROWS, hot: DataFrame | None = None,
@@ -228,38 +202,6 @@ def rolling_moments(df: DataFrame, keys: list[str], order: list[str], value: str
     return plain.unionByName(_chunked_moments(big, keys, order, value, w, include_current, chunk, target_rows))
 
 
-def window_from_prefix(rows: DataFrame, prefix: DataFrame, keys: list[str], w_col: str,
-                       include_current: bool) -> DataFrame:
-    """Window moments for rows that each carry their own window size ``w_col``.
-
-    ``prefix`` is the output of ``with_prefix_sums`` (one row per reading);
-    ``rows`` are prefix rows possibly repeated once per rule with a window. Adds
-    ``window_mean`` and ``window_var``; rows without a complete window are dropped.
-    """
-    w = F.col(w_col)
-    back = w if include_current else w + F.lit(1)
-    x = rows.withColumn("__j", F.col("__gi") - back).filter(F.col("__j") >= 0)
-    pref = prefix.select(*[F.col(k).alias(f"__r_{k}") for k in keys], F.col("__gi").alias("__r_gi"),
-                         F.col("__p").alias("__pj"), F.col("__p2").alias("__p2j"))
-    cond = [x[k] == pref[f"__r_{k}"] for k in keys] + [x["__j"] == pref["__r_gi"]]
-    j = x.join(pref, cond, "left").drop(*[f"__r_{k}" for k in keys], "__r_gi")
-    pj = F.when(F.col("__j") == 0, F.lit(0)).otherwise(F.col("__pj"))
-    p2j = F.when(F.col("__j") == 0, F.lit(0)).otherwise(F.col("__p2j"))
-    if include_current:
-        pe, p2e = F.col("__p"), F.col("__p2")
-    else:
-        pe, p2e = F.col("__p") - F.col("__v"), F.col("__p2") - F.col("__v") * F.col("__v")
-    wsum = (pe - pj).cast(T.DecimalType(20, 6))
-    wsum2 = (p2e - p2j).cast(T.DecimalType(30, 12))
-    num = wsum2 * w - wsum * wsum
-    var = (num / (w * (w - F.lit(1)))).cast(T.DoubleType())
-    return (
-        j.withColumn("window_mean", (wsum / w).cast(T.DoubleType()))
-        .withColumn("window_var", F.when(num <= 0, F.lit(0.0)).otherwise(var))
-        .drop("__j", "__pj", "__p2j")
-    )
-
-
 def with_previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, name: str = "prev_value",
                         target_rows: int = DEFAULT_TARGET_ROWS, hot: DataFrame | None = None,
                         any_hot: bool | None = None) -> DataFrame:

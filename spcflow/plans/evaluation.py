@@ -32,11 +32,10 @@ from pyspark.sql import types as T
 
 from spcflow.operators.chunking import DEFAULT_TARGET_ROWS
 from spcflow.operators.rolling import (
+    chunked_moments_by_row,
     hot_series,
     plain_moments_by_row,
     rolling_moments,
-    window_from_prefix,
-    with_prefix_sums,
     with_previous_value,
 )
 from spcflow.operators.sizing import broadcast_if_small
@@ -96,12 +95,12 @@ def _rolling_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int, hot
         parts.append(m.select(*rows.columns, "window_mean", "window_var"))
     if any_hot:
         big = s.join(hot, signals.SERIES, "left_semi")
-        prefix = with_prefix_sums(big, signals.SERIES, signals.READING_ORDER, "value_num", target_rows=target_rows)
-        rows = prefix.join(rules, prefix["name"] == rules["__pn"], "inner").drop("__pn")
+        rows = big.join(rules, big["name"] == rules["__pn"], "inner").drop("__pn")
+        sizes = [r.window for r in roll.select("window").distinct().collect()]
         for code, inc in (("SIGMA_EXCURSION", False), ("FEED_VARIANCE", True)):
-            m = window_from_prefix(rows.filter(F.col("code") == code), prefix, signals.SERIES, "window", inc)
-            parts.append(m.select(*s.columns, "rule_instance_id", "code", "severity", "window", "sigma",
-                                  "window_mean", "window_var"))
+            m = chunked_moments_by_row(rows.filter(F.col("code") == code), [*signals.SERIES, "rule_instance_id"],
+                                       signals.READING_ORDER, "value_num", "window", sizes, inc)
+            parts.append(m.select(*rows.columns, "window_mean", "window_var"))
     if not parts:
         return None
     return reduce(lambda a, b: a.unionByName(b), parts)

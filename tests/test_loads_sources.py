@@ -2,7 +2,6 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from spcflow import schemas
 from spcflow.plans import loads
