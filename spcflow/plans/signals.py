@@ -32,17 +32,27 @@ def recent_signals(signals: DataFrame, machines: DataFrame, as_of=None, machine_
                    days: int | None = None, k: int = 500) -> DataFrame:
     """The k newest readings (ts, then signal_id) of known machines, with names.
 
-    The filter and the machine join run before a top-k sort, which Spark plans
-    as a per-task top-k followed by one small merge.
+    Exact without joining every reading to the machine table: the newest k + m
+    readings overall come from a per-task top-k; those of known machines are kept
+    through a join of the (small) candidate set with the machine table. When at
+    least k survive they are the answer, since every other known reading ranks
+    below all candidates; otherwise m grows (the loop runs small top-k actions,
+    rarely more than once because unknown machines are rare).
     """
     s = within_range(signals, "ts", as_of, days, DAYS_BACK) if as_of is not None else signals
     if machine_id is not None:
         s = s.filter(F.col("machine_id") == F.lit(machine_id))
-    names = broadcast_if_small(machines.select("machine_id", F.col("name").alias("machine_name")))
-    joined = s.join(names, "machine_id", "inner")
-    return joined.orderBy(F.desc("ts"), F.desc("signal_id")).limit(k).select(
-        "signal_id", "machine_id", "machine_name", "ts", "name", "value_num", "unit"
-    )
+    names = machines.select("machine_id", F.col("name").alias("machine_name"))
+    order = [F.desc("ts"), F.desc("signal_id")]
+    cols = ["signal_id", "machine_id", "machine_name", "ts", "name", "value_num", "unit"]
+    extra = max(16, k // 10)
+    while True:
+        candidates = s.orderBy(*order).limit(k + extra)
+        kept = candidates.join(names, "machine_id", "inner")
+        n_candidates = candidates.count()
+        if kept.count() >= k or n_candidates < k + extra:
+            return kept.orderBy(*order).limit(k).select(*cols)
+        extra *= 4
 
 
 def recent_signals_job(spark: SparkSession, root: str, as_of=JOB_AS_OF, machine_id=None, days=None, k=500):

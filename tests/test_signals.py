@@ -54,3 +54,20 @@ def test_quantiles_within_rank_error(spark, sf001):
             exact = math.ceil(q * n)
             assert hi >= lo, (r, q)
             assert lo - 0.01 * n <= exact <= hi + 0.01 * n, (r, q, lo, hi, exact)
+
+
+def test_recent_signals_skips_unknown_machines_exactly(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from spcflow import schemas
+
+    base = dt.datetime(2024, 1, 1)
+    # the newest 40 readings belong to an unknown machine; 30 older ones to known machines
+    rows = [(i, 9, base + dt.timedelta(minutes=100 + i), "t", Decimal(1), None) for i in range(40)]
+    rows += [(100 + i, 1 + i % 2, base + dt.timedelta(minutes=i), "t", Decimal(2), "C") for i in range(30)]
+    sig = spark.createDataFrame(rows, schemas.MACHINE_SIGNAL)
+    m = spark.createDataFrame([(1, 1, "A", None), (2, 1, "B", None)], schemas.MACHINE)
+    got = [r.signal_id for r in sg.recent_signals(sig, m, k=10).collect()]
+    assert got == list(range(129, 119, -1))
+    assert len(sg.recent_signals(sig, m, k=100).collect()) == 30
