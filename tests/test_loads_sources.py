@@ -134,3 +134,19 @@ def test_partitioned_write_reads_back_widened(spark, scratch_dir):
     got = sorted((r.signal_id, r.ts_date, r.quality_flag) for r in back.collect())
     assert got == [(1, dt.date(2024, 1, 1), None), (2, dt.date(2024, 1, 2), None)]
     assert "ts_date=2024-01-01" in os.listdir(path)
+
+
+def test_scan_table_applies_declared_schema_to_text_formats(spark, scratch_dir):
+    from spcflow.sources.tables import scan_table
+
+    csv_path = os.path.join(scratch_dir, "lots.csv")
+    with open(csv_path, "w") as f:
+        f.write("lot_id,site_id,product_id,lot_code,started_at,ended_at,status\n"
+                "7,1,3,LOT-7,2024-01-01T08:00:00Z,,RUNNING\n")
+    lots = scan_table(spark, csv_path, schemas.PRODUCTION_LOT, "csv", header="true").collect()
+    assert lots[0].lot_id == 7 and lots[0].ended_at is None and lots[0].started_at == dt.datetime(2024, 1, 1, 8, 0)
+    json_path = os.path.join(scratch_dir, "alerts.json")
+    with open(json_path, "w") as f:
+        f.write('{"id": "a1", "name": "temp", "severity": "critical", "created_at": "2024-01-01T00:00:00Z"}\n')
+    docs = scan_table(spark, json_path, schemas.ALERT_DOC, "json").collect()
+    assert docs[0].active is None and docs[0].severity == "critical"
