@@ -96,6 +96,7 @@ def _rolling_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int, hot
     if any_hot:
         big = s.join(hot, signals.SERIES, "left_semi")
         rows = big.join(rules, big["name"] == rules["__pn"], "inner").drop("__pn")
+        # Distinct window sizes of the rule catalog: a handful of integers.
         sizes = [r.window for r in roll.select("window").distinct().collect()]
         for code, inc in (("SIGMA_EXCURSION", False), ("FEED_VARIANCE", True)):
             m = chunked_moments_by_row(rows.filter(F.col("code") == code), [*signals.SERIES, "rule_instance_id"],

@@ -52,6 +52,7 @@ class SignalIngest:
         fresh = first
         if os.path.isdir(self.table) or self._exists(spark):
             stored = spark.read.parquet(self.table).filter(F.col("batch_id") < batch_id)
+            # The dates a micro-batch touches (a few values), for partition pruning.
             days = [r[0] for r in first.select(F.to_date("ts")).distinct().collect()]
             stored = stored.filter(F.col(PARTITION_COLUMN).isin(days)).select(*COPY_KEY, "signal_id")
             s = stored.select(*[F.col(c).alias(f"__s_{c}") for c in [*COPY_KEY, "signal_id"]])
