@@ -199,18 +199,19 @@ IMPACT_RANK = {"High Impact": 3, "Medium Impact": 2, "Low Impact": 1}
 
 
 def match_recommendations(recommendations: DataFrame, alert_docs: DataFrame, severity: str | None = None,
-                          parameter: str | None = None) -> DataFrame:
+                          parameter: str | None = None, require_alert: bool = False) -> DataFrame:
     """Active recommendations related to an active alert of that severity and, if
     given, related to that parameter. Without a severity, advice with no alert at
-    all is kept too."""
+    all is kept too, unless ``require_alert`` asks for a related active alert of
+    any severity."""
     rec = recommendations.filter(F.coalesce(F.col("active"), F.lit(True)))
     if parameter is not None:
         rec = rec.filter(F.array_contains(F.coalesce("related_parameters", F.array().cast("array<string>")),
                                           F.lit(parameter)))
-    if severity is None:
+    if severity is None and not require_alert:
         return rec
-    names = alert_docs.filter(is_active() & (F.col("severity") == F.lit(severity))).select(
-        F.col("name").alias("__alert")).distinct()
+    wanted = is_active() if severity is None else is_active() & (F.col("severity") == F.lit(severity))
+    names = alert_docs.filter(wanted).select(F.col("name").alias("__alert")).distinct()
     pairs = rec.select("id", F.explode("related_parameters").alias("__p"))
     hits = pairs.join(broadcast_if_small(names), pairs["__p"] == names["__alert"], "left_semi").select("id").distinct()
     return rec.join(hits, "id", "left_semi")

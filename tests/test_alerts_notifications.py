@@ -111,6 +111,8 @@ def test_document_recommendation_ranking(spark):
     assert [(r.rank, r.id) for r in ranked] == [(1, "r1"), (2, "r2"), (3, "r3")]
     warn = al.match_recommendations(rec, docs, severity="warning").collect()
     assert [r.id for r in warn] == ["r1"]
+    related = al.match_recommendations(rec, docs, require_alert=True).collect()
+    assert sorted(r.id for r in related) == ["r1", "r2"]  # r3 relates to no alert
 
 
 def test_relational_overview_newest_alert_decides(spark):
