@@ -200,3 +200,13 @@ SELECT m.site_id, CASE w.r WHEN 3 THEN 'critical' WHEN 2 THEN 'warning' ELSE 'no
        count(*) AS series, count(DISTINCT w.machine_id) AS machines
 FROM worst w JOIN m USING (machine_id)
 GROUP BY 1, 2"""
+
+
+def latest_signal_change_job(spark: SparkSession, root: str, as_of=JOB_AS_OF, hours: int = JOB_HOURS,
+                             machine_id: int | None = None) -> DataFrame:
+    """Latest and previous reading per series over the look-back, with the change."""
+    return latest_signal_change(read_table(spark, root, "machine_signal"), as_of, hours, machine_id)
+
+
+LATEST_SIGNAL_CHANGE_SQL = f"""WITH {_HEALTH_CTE}
+SELECT DISTINCT machine_id, parameter AS name, unit, current_value, previous_value, percent_change FROM health"""

@@ -67,3 +67,10 @@ def test_machine_health_edge_cases(spark):
     assert by[5][0].percent_change == 0.0
     assert by[6][0].percent_change == 25.0
     assert [p.signal_id for p in by[5][0].trend] == [8, 9]
+
+
+def test_latest_signal_change_matches_sql(spark, sf001):
+    got = spark_rows(mh.latest_signal_change_job(spark, sf001).select(
+        "machine_id", "name", "unit", "current_value", "previous_value", "percent_change"))
+    want = duck_rows(duck_connection(sf001), mh.LATEST_SIGNAL_CHANGE_SQL)
+    assert diff_rows(got, want) is None, diff_rows(got, want)
