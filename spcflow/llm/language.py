@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spcflow.llm.worker import Shared, by_size, worker_state
+from spcflow.llm.worker import Shared, bound_batches, by_size, worker_state
 
 UNDETERMINED = "und"
 # Labelled rows learned from per language (about; all of them if there are fewer).
@@ -134,7 +134,7 @@ def learn_languages(documents: DataFrame, per_language: int = TRAINING_ROWS) ->
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
         for frame in frames:
-            for part in by_size(frame, "text", 4_000_000):
+            for part in by_size(frame, "text", 2_000_000):
                 for lang, rows in part.groupby("lang"):
                     letters = letters_of(list(rows["text"]))
                     total = totals.setdefault(lang, np.zeros(BUCKETS + len(SCRIPTS), np.int64))
@@ -144,6 +144,7 @@ def learn_languages(documents: DataFrame, per_language: int = TRAINING_ROWS) ->
             used = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "bucket": used, "n": total[used]})
 
+    bound_batches(documents.sparkSession)
     counts = training_rows(documents, per_language).select("text", "lang") \
         .mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = counts.toPandas()  # at most BUCKETS rows for each language
@@ -192,7 +193,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for part in by_size(frame, "text", 8_000_000):
+            for part in by_size(frame, "text", 2_000_000):
                 found = label_texts(model.get(), list(part["text"]))
                 yield part.assign(lang_pred=[x[0] for x in found], score=[x[1] for x in found],
                                   lang_spans=[[{"start": a, "end": b, "lang": k} for a, b, k in x[2]] for x in found])

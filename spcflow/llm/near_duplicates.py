@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spcflow.llm.decontamination import words_of
-from spcflow.llm.worker import Shared, by_size
+from spcflow.llm.worker import Shared, bound_batches, by_size
 from spcflow.session import materialize
 
 WORDS = 5
@@ -98,12 +98,13 @@ def learn_weights(documents: DataFrame, common: float = COMMON) -> Weights:
 
     def report(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for part in by_size(frame, "text", 6_000_000):
+            for part in by_size(frame, "text", 4_000_000):
                 hashes, _, _ = shingles(list(part["text"]))
                 found, n = np.unique(hashes, return_counts=True)
                 often = n > common / 2 * len(part)
                 yield pd.DataFrame({"shingle": found[often].view(np.int64), "n": n[often]})
 
+    bound_batches(documents.sparkSession)
     total = documents.count()
     often = documents.select("text").mapInPandas(report, "shingle long, n long").groupBy("shingle") \
         .agg(F.sum("n").alias("n")).where(F.col("n") > common * total).toPandas()

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spcflow.llm.worker import AttemptFile, shared_file, worker_state
+from spcflow.llm.worker import AttemptFile, bound_batches, shared_file, worker_state
 from spcflow.session import materialize, run_folder
 
 # Stands for a NULL doc_id in the files.
@@ -70,6 +70,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     and NULL texts hold only the end id. An empty table gives no files.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -22,11 +22,17 @@ def worker_state(name: str, make: Callable[[], object]) -> object:
     return holder.__dict__[name]
 
 
+def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Hand texts to Python in batches of bounded size, however long single texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 class Shared:
     """An object of bounded size that is broadcast, for use inside tasks through ``get``.
     It travels by value, so workers need not import its class."""
 
     def __init__(self, spark: SparkSession, value: object):
+        bound_batches(spark)
         self.data = spark.sparkContext.broadcast(cloudpickle.dumps(value))
         self.loaded: list = []
 
