@@ -24,11 +24,12 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 from pandas.util import hash_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spcflow.llm.decontamination import words_of
 from spcflow.llm.worker import Shared, bound_batches, by_size
+from spcflow.operators.sizing import broadcast_if_small
 from spcflow.session import materialize
 
 WORDS = 5
@@ -150,6 +151,10 @@ class Sampler:
         return keys
 
 
+def fingerprint(text: str) -> Column:
+    return F.unhex(F.md5(text))
+
+
 def banded(documents: DataFrame, weights: Weights) -> DataFrame:
     """Columns id, print (of the text) and bands of every document with a text."""
     weights = Shared(documents.sparkSession, weights)
@@ -168,8 +173,8 @@ def banded(documents: DataFrame, weights: Weights) -> DataFrame:
                         bands[i] = row
                 yield pd.DataFrame({"id": part["id"], "print": part["print"], "bands": bands})
 
-    return documents.where("text is not null").select(F.col("doc_id").alias("id"), F.md5("text").alias("print"), "text") \
-        .mapInPandas(sign, "id long, print string, bands array<long>")
+    return documents.where("text is not null").select(F.col("doc_id").alias("id"), fingerprint("text").alias("print"), "text") \
+        .mapInPandas(sign, "id long, print binary, bands array<long>")
 
 
 def candidates(texts: DataFrame) -> DataFrame:
@@ -217,7 +222,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity:
                             links.append((row.print, row.b, both / (centre[1].sum() + own[1].sum() - both)))
             yield pd.DataFrame(links, columns=["a", "b", "similarity"])
 
-    return rows.select("b", "part", "print", "text").mapInPandas(compare, "a string, b string, similarity double")
+    return rows.select("b", "part", "print", "text").mapInPandas(compare, "a binary, b binary, similarity double")
 
 
 def joined_classes(links: DataFrame) -> DataFrame:
@@ -249,8 +254,8 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     pairs = materialize(candidates(texts), "pairs")
     wanted = pairs.select(F.col("a").alias("print")).union(pairs.select("b")).distinct().join(texts, "print") \
         .select("print", F.col("first").alias("doc_id"))
-    rows = documents.select("doc_id", "text", F.md5("text").alias("print"))
-    whole = rows.join(materialize(wanted, "compared"), ["doc_id", "print"]).dropDuplicates(["print"]).select("print", "text")
+    rows = documents.select("doc_id", "text", fingerprint("text").alias("print"))
+    whole = rows.join(broadcast_if_small(materialize(wanted, "compared")), ["doc_id", "print"]).dropDuplicates(["print"]).select("print", "text")
     links = materialize(confirmed(pairs, whole, weights, similarity), "confirmed")
     degree = links.select(F.explode(F.array("a", "b")).alias("print")).groupBy("print").agg(F.count("*").alias("n_links"))
     labels = joined_classes(links).join(texts.select(F.col("print").alias("node"), "first"), "node")
@@ -259,7 +264,7 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     known = texts.join(linked, "print", "left").where("copies > 1 or class_id is not null") \
         .select("print", F.coalesce("class_id", "first").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     own = signed.select(F.col("id").alias("doc_id"), "print") \
-        .unionByName(documents.where("text is null").select("doc_id", F.lit(None).cast("string").alias("print")))
+        .unionByName(documents.where("text is null").select("doc_id", F.lit(None).cast("binary").alias("print")))
     return own.join(materialize(known, "classes"), "print", "left").select(
         "doc_id", "print", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
@@ -267,14 +272,17 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
 def one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without near-duplicates: of each class the row with the least doc_id stays,
     and one row of those repeated exactly. Rows with a NULL text stay."""
-    classes = duplicate_classes(documents, similarity)
-    kept = materialize(classes.where("print is not null and doc_id <=> class_id").groupBy("doc_id", "print")
-                       .agg(F.count("*").alias("_rows")), "kept")
-    rows = documents.withColumn("_print", F.md5("text"))
-    rows = rows.alias("d").join(kept.alias("k"), F.expr("d.doc_id <=> k.doc_id and d._print = k.print")) \
-        .select("d.*", "k._rows")
-    once = rows.where("_rows = 1").unionByName(rows.where("_rows > 1").dropDuplicates(["doc_id", "_print"]))
-    return once.select(*documents.columns).unionByName(documents.where("text is null"))
+    classes = duplicate_classes(documents, similarity).where("print is not null")
+    rows = classes.groupBy("doc_id", "print", "class_id").agg(F.count("*").alias("n"))
+    away = materialize(rows.where("not doc_id <=> class_id or n > 1"), "duplicates")
+    marked = documents.withColumn("_print", fingerprint("text"))
+    same = F.expr("d.doc_id <=> k.doc_id and d._print = k.print")
+    kept = marked.alias("d").join(broadcast_if_small(away).alias("k"), same, "left_anti")
+    repeated = away.where("doc_id <=> class_id")
+    if not repeated.isEmpty():
+        once = marked.alias("d").join(broadcast_if_small(repeated).alias("k"), same, "left_semi")
+        kept = kept.unionByName(once.dropDuplicates(["doc_id", "_print"]))
+    return kept.drop("_print")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
