@@ -5,13 +5,12 @@ from spcflow.functions.expressions import (
     day_bucket,
     duration_minutes,
     hours_between,
+    total_hours,
     limit_status,
     measure_number,
     percent_change,
-    round_half_up,
     severity_color,
     severity_label,
-    severity_tier,
 )
 
 __all__ = [
@@ -19,11 +18,10 @@ __all__ = [
     "day_bucket",
     "duration_minutes",
     "hours_between",
+    "total_hours",
     "limit_status",
     "measure_number",
     "percent_change",
-    "round_half_up",
     "severity_color",
     "severity_label",
-    "severity_tier",
 ]

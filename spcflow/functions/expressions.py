@@ -45,11 +45,6 @@ def limit_status(value, lsl, usl, lcl, ucl) -> Column:
     )
 
 
-def round_half_up(c: Column | str, scale: int) -> Column:
-    """Round a decimal half away from zero and return a double."""
-    return F.round(_col(c), scale).cast(T.DoubleType())
-
-
 def percent_change(current, previous, scale: int) -> Column:
     """(current - previous) / |previous| * 100, rounded half away from zero.
 
@@ -62,20 +57,30 @@ def percent_change(current, previous, scale: int) -> Column:
     return F.coalesce(F.round(ratio, scale).cast(T.DoubleType()), F.lit(0.0))
 
 
-def _micros(ts: Column) -> Column:
-    return F.unix_micros(ts).cast(T.DecimalType(38, 0))
+def elapsed_micros(start, end) -> Column:
+    """Microseconds from start to end; NULL when either is NULL."""
+    return F.unix_micros(_col(end)) - F.unix_micros(_col(start))
+
+
+def rounded_units(micros: Column, unit: int) -> Column:
+    """Whole units of so many microseconds, rounded half away from zero in integers."""
+    half_up = F.abs(micros) + unit // 2
+    return (F.signum(micros) * ((half_up - half_up % unit) / unit)).cast(T.LongType())
 
 
 def duration_minutes(start, end) -> Column:
     """Elapsed whole minutes, rounded half away from zero; NULL while open."""
-    diff = _micros(_col(end)) - _micros(_col(start))
-    return F.round(diff / F.lit(60_000_000), 0).cast(T.LongType())
+    return rounded_units(elapsed_micros(start, end), 60_000_000)
 
 
 def hours_between(start, end) -> Column:
-    """Elapsed hours as an exact decimal (microsecond resolution)."""
-    diff = _micros(_col(end)) - _micros(_col(start))
-    return (diff / F.lit(3_600_000_000)).cast(T.DecimalType(38, 12))
+    """Elapsed hours as a fraction (double)."""
+    return elapsed_micros(start, end) / F.lit(3_600_000_000.0)
+
+
+def total_hours(start, end) -> Column:
+    """Aggregate: summed hours, rounded once to 2 places, half away from zero."""
+    return rounded_units(F.sum(elapsed_micros(start, end)), 36_000_000) / 100
 
 
 def day_bucket(ts) -> tuple[Column, Column]:
@@ -101,11 +106,6 @@ def severity_color(sev) -> Column:
     return F.when(s == 3, SEVERITY_COLORS[3]).when(s == 2, SEVERITY_COLORS[2]).otherwise(SEVERITY_COLOR_DEFAULT)
 
 
-def severity_tier(sev) -> Column:
-    """Numeric severity to overview tier: 3 is critical, everything else warning."""
-    return F.when(_col(sev) == 3, F.lit("critical")).otherwise(F.lit("warning"))
-
-
 def measure_number(evidence_json) -> Column:
     """The integer ``measure_number`` of a JSON evidence column.
 

@@ -49,7 +49,7 @@ def resolve_keys(refs: DataFrame, dimension: DataFrame, ref_col: str, id_col: st
     with exactly that name. NULL or empty references do not resolve. Adds
     ``id_col`` (NULL when unresolved) and ``resolved``.
     """
-    r = refs.withColumn("__is_id", F.coalesce(F.col(ref_col).rlike("^[0-9]+$"), F.lit(False)))
+    r = refs.withColumn("__is_id", F.coalesce(F.col(ref_col).rlike(r"^[0-9]+\z"), F.lit(False)))
     r = r.withColumn("__as_id", F.when(F.col("__is_id"), F.col(ref_col).try_cast("bigint")))
     r = r.withColumn("__as_name", F.when(~F.col("__is_id") & (F.length(F.col(ref_col)) > 0), F.col(ref_col)))
     ids = dimension.select(F.col(id_col).alias("__id_hit")).distinct()

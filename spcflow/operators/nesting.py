@@ -20,16 +20,19 @@ def sort_key(c: Column | str, descending: bool = False, nulls_last: bool = True)
     return [flag, (-col) if descending else col]
 
 
-def nest_rows(df: DataFrame, by: list[str], order: list[Column], fields: dict[str, Column], name: str) -> DataFrame:
+def nest_rows(df: DataFrame, by: list[str], order: list[Column], fields: dict[str, Column], name: str,
+              stats: dict[str, Column] | None = None) -> DataFrame:
     """One ordered array of structs per group.
 
     ``order`` are ascending sort columns (use ``sort_key`` for NULL placement and
-    descending numeric keys); ``fields`` are the struct fields kept in the output.
+    descending numeric keys); ``fields`` are the struct fields kept in the output;
+    ``stats`` are further aggregates of the same groups.
     """
     keys = [o.alias(f"__k{i}") for i, o in enumerate(order)]
     payload = F.struct(*[v.alias(k) for k, v in fields.items()]).alias("__v")
-    collected = df.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(*keys, payload))).alias("__arr"))
-    return collected.select(*by, F.transform("__arr", lambda e: e["__v"]).alias(name))
+    collected = df.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(*keys, payload))).alias("__arr"),
+                                       *[v.alias(k) for k, v in (stats or {}).items()])
+    return collected.select(*by, *(stats or {}), F.transform("__arr", lambda e: e["__v"]).alias(name))
 
 
 def numbered(arr: Column, value_field: str = "name") -> Column:

@@ -18,16 +18,14 @@ def validate_rows(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
     return df.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
-def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return validated.filter(F.col("valid")), validated.filter(~F.col("valid"))
-
-
 def length_between(c: str, lo: int, hi: int) -> Column:
     n = F.char_length(F.col(c))
     return (n >= lo) & (n <= hi)
 
 
 def is_json_object(c: str) -> Column:
-    """True when the text parses as a JSON object (``json_object_keys`` is NULL
-    for arrays, scalars and malformed text)."""
-    return F.json_object_keys(F.col(c)).isNotNull()
+    """True when the whole text is one JSON object; arrays, scalars, malformed text and text
+    after the object are not."""
+    # As the only element of an array, an object with anything after it does not parse.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(c), F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(F.col(c)).isNotNull() & alone, F.lit(False))

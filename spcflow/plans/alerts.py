@@ -195,9 +195,6 @@ def bulk_acknowledge(alert_docs: DataFrame, ids: DataFrame) -> tuple[DataFrame,
 
 # --- advice from documents ------------------------------------------------------------
 
-IMPACT_RANK = {"High Impact": 3, "Medium Impact": 2, "Low Impact": 1}
-
-
 def match_recommendations(recommendations: DataFrame, alert_docs: DataFrame, severity: str | None = None,
                           parameter: str | None = None, require_alert: bool = False) -> DataFrame:
     """Active recommendations related to an active alert of that severity and, if
@@ -227,15 +224,35 @@ def rank_recommendations(matched: DataFrame, alert_docs: DataFrame) -> DataFrame
         "id").distinct().withColumn("touches_critical", F.lit(True))
     r = matched.join(touched, "id", "left").withColumn("touches_critical",
                                                        F.coalesce("touches_critical", F.lit(False)))
-    impact = F.coalesce(
-        F.when(F.col("impact") == "High Impact", 3).when(F.col("impact") == "Medium Impact", 2), F.lit(1))
+    impact = F.when(F.col("impact") == "High Impact", 3).when(F.col("impact") == "Medium Impact", 2) \
+        .when(F.col("impact") == "Low Impact", 1).otherwise(0)
     # Global rank over the catalog-sized advice table.
-    w = Window.orderBy(impact.desc(), F.col("touches_critical").desc(), F.col("sort_order").asc_nulls_last(),
+    w = Window.orderBy(impact.desc(), F.col("touches_critical").desc(), F.coalesce("sort_order", F.lit(0)),
                        F.col("id"))
     return r.select(F.row_number().over(w).cast(T.IntegerType()).alias("rank"), "id", "title", "impact",
                     "related_parameters", "sort_order", "touches_critical")
 
 
+def document_recommendations_job(spark: SparkSession, root: str, severity: str | None = None,
+                                 parameter: str | None = None) -> DataFrame:
+    """Active advice in the order it is shown."""
+    docs = read_table(spark, root, "alert_doc")
+    matched = match_recommendations(read_table(spark, root, "recommendation"), docs, severity, parameter)
+    return rank_recommendations(matched, docs).select("rank", "id", "title", "impact", "touches_critical")
+
+
+DOCUMENT_RECOMMENDATIONS_SQL = """
+WITH r AS (
+  SELECT *, coalesce(list_has_any(related_parameters, (
+    SELECT list(DISTINCT name) FROM alert_doc WHERE coalesce(active, true) AND severity = 'critical')), false) AS touches_critical
+  FROM recommendation WHERE coalesce(active, true)
+)
+SELECT CAST(row_number() OVER (ORDER BY CASE impact WHEN 'High Impact' THEN 0 WHEN 'Medium Impact' THEN 1
+         WHEN 'Low Impact' THEN 2 ELSE 3 END, touches_critical DESC, coalesce(sort_order, 0), id) AS INTEGER) AS rank,
+       id, title, impact, touches_critical
+FROM r"""
+
+
 # --- relational alerts (raised from rule detections) -------------------------------------
 
 def open_alerts(alert_rows: DataFrame, detections: DataFrame, instances: DataFrame) -> DataFrame:

@@ -102,21 +102,25 @@ def backfill_notifications(notifications: DataFrame, subscribers: DataFrame, tem
     )
 
 
-def route_events(events: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """One delivery per event and recipient: audience 'user' goes to that user,
-    'org' to every subscriber of that organisation, 'all' to every subscriber.
-    User and organisation events are equi-joins; the few 'all' events are
-    broadcast against the subscriber table."""
-    subs = subscribers.select("user_id", "org_id").distinct()
-    ev = events.select("seq", "audience", "audience_id", "type", "payload")
-    to_user = ev.filter(F.col("audience") == "user").join(
-        subs.select(F.col("user_id").alias("audience_id"), "user_id"), "audience_id", "inner")
-    to_org = ev.filter(F.col("audience") == "org").join(
-        subs.select(F.col("org_id").alias("audience_id"), "user_id"), "audience_id", "inner")
-    every = ev.filter(F.col("audience") == "all").withColumn("__k", F.lit(0))
-    # A micro-batch of a stream is bounded by its trigger; a batch table of
-    # broadcast events is size-checked first.
-    every = F.broadcast(every) if every.isStreaming else broadcast_if_small(every)
-    to_all = subs.select("user_id").withColumn("__k", F.lit(0)).join(every, "__k", "inner").drop("__k")
-    cols = ["seq", "audience", "audience_id", "user_id", "type", "payload"]
-    return to_user.select(*cols).unionByName(to_org.select(*cols)).unionByName(to_all.select(*cols))
+# Messages to everyone meet the subscribers in so many parts.
+EVERYONE_PARTS = 64
+
+
+def route_events(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """One delivery per message and recipient: event_id, user_id, type, payload, created_at.
+
+    Audience 'user' reaches the message's user if subscribed, 'org' every user with a
+    subscription of that organisation, 'all' every subscribed user. However many
+    subscriptions a user has, the message arrives once. ``messages`` may be a stream.
+    """
+    s = subscriptions.filter(F.col("user_id").isNotNull())
+    part = F.pmod(F.xxhash64("user_id"), F.lit(EVERYONE_PARTS)).cast("string")
+    reached = s.select(F.explode(F.array(
+        F.struct(F.lit("user").alias("audience"), F.col("user_id").alias("target")),
+        F.struct(F.lit("org").alias("audience"), F.col("org_id").alias("target")),
+        F.struct(F.lit("all").alias("audience"), part.alias("target")))).alias("x"), "user_id") \
+        .select("x.*", "user_id").filter(F.col("target").isNotNull()).distinct()
+    targets = F.when(F.col("audience") == "user", F.array("user_id")).when(F.col("audience") == "org", F.array("org_id")) \
+        .when(F.col("audience") == "all", F.array(*[F.lit(str(i)) for i in range(EVERYONE_PARTS)]))
+    sent = messages.select("event_id", "audience", F.explode(targets).alias("target"), "type", "payload", "created_at")
+    return sent.join(reached, ["audience", "target"]).select("event_id", "user_id", "type", "payload", "created_at")

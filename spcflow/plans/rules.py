@@ -144,7 +144,7 @@ def rule_checks() -> list[tuple[str, Column]]:
         ("parameter_name", length_between("parameter_name", 1, 100)),
         ("name", name.isNull() | length_between("name", 2, 120)),
         ("code", code.isNull() | length_between("code", 2, 60)),
-        ("code_format", code.isNull() | code.rlike("^[A-Z0-9_]+$")),
+        ("code_format", code.isNull() | code.rlike(r"^[A-Z0-9_]+\z")),
         ("description", desc.isNull() | (F.char_length(desc) <= 500)),
         ("config_json", F.col("config_json").isNull() | is_json_object("config_json")),
         ("definition", (F.coalesce(F.col("rule_def_id"), F.lit(0)) > 0) & F.col("__has_def")

@@ -30,29 +30,14 @@ READING_ORDER = ["ts", "signal_id"]
 
 def recent_signals(signals: DataFrame, machines: DataFrame, as_of=None, machine_id: int | None = None,
                    days: int | None = None, k: int = 500) -> DataFrame:
-    """The k newest readings (ts, then signal_id) of known machines, with names.
-
-    Exact without joining every reading to the machine table: the newest k + m
-    readings overall come from a per-task top-k; those of known machines are kept
-    through a join of the (small) candidate set with the machine table. When at
-    least k survive they are the answer, since every other known reading ranks
-    below all candidates; otherwise m grows (the loop runs small top-k actions,
-    rarely more than once because unknown machines are rare).
-    """
+    """The k newest readings (ts, then signal_id) of known machines, with names: one scan
+    with a per-task top-k behind the join to the machine table."""
     s = within_range(signals, "ts", as_of, days, DAYS_BACK) if as_of is not None else signals
     if machine_id is not None:
         s = s.filter(F.col("machine_id") == F.lit(machine_id))
     names = machines.select("machine_id", F.col("name").alias("machine_name"))
-    order = [F.desc("ts"), F.desc("signal_id")]
-    cols = ["signal_id", "machine_id", "machine_name", "ts", "name", "value_num", "unit"]
-    extra = max(16, k // 10)
-    while True:
-        candidates = s.orderBy(*order).limit(k + extra)
-        kept = candidates.join(names, "machine_id", "inner")
-        n_candidates = candidates.count()
-        if kept.count() >= k or n_candidates < k + extra:
-            return kept.orderBy(*order).limit(k).select(*cols)
-        extra *= 4
+    return s.join(broadcast_if_small(names), "machine_id").orderBy(F.desc("ts"), F.desc("signal_id")).limit(k).select(
+        "signal_id", "machine_id", "machine_name", "ts", "name", "value_num", "unit")
 
 
 def recent_signals_job(spark: SparkSession, root: str, as_of=JOB_AS_OF, machine_id=None, days=None, k=500):
@@ -325,10 +310,10 @@ def target_deviation(signals: DataFrame, spec_limit: DataFrame, baseline: DataFr
                               baseline if baseline is not None else empty_base)
     target = ((F.col("env_lsl") + F.col("env_usl")) / F.lit(2)).cast(T.DecimalType(18, 6))
     dev = F.try_divide(F.abs(F.col("value_num") - target) * F.lit(100), F.abs(target))
-    out = r.select("signal_id", "machine_id", "name", "ts", "value_num", target.alias("target"),
-                   F.round(dev, 4).cast(T.DoubleType()).alias("deviation_pct"))
-    level = F.when(F.col("deviation_pct") > crit_pct, "critical").when(F.col("deviation_pct") > warn_pct, "warning")
-    return out.withColumn("level", level).filter(F.col("level").isNotNull())
+    level = F.when(dev > crit_pct, "critical").when(dev > warn_pct, "warning")
+    return r.select("signal_id", "machine_id", "name", "ts", "value_num", target.alias("target"),
+                    F.round(dev, 4).cast(T.DoubleType()).alias("deviation_pct"), level.alias("level")) \
+        .filter(F.col("level").isNotNull())
 
 
 def target_deviation_job(spark: SparkSession, root: str) -> DataFrame:
@@ -346,7 +331,7 @@ def signal_maintenance_asof(signals: DataFrame, maintenance: DataFrame) -> DataF
     return j.select(
         "signal_id", "machine_id", "ts", F.col("asof.pm_id").alias("last_pm_id"),
         F.col("asof.event_type").alias("last_pm_type"),
-        hours_between(F.col("asof.started_at"), F.col("ts")).cast(T.DoubleType()).alias("hours_since_pm"),
+        hours_between(F.col("asof.started_at"), F.col("ts")).alias("hours_since_pm"),
     )
 
 

@@ -59,7 +59,7 @@ def notification_scan_to(spark, export_path: str, out_dir: str) -> DataFrame:
     """Typed scan of a notification export; invalid documents go to rejects."""
     docs = scan_notifications(spark, export_path)
     write_snapshot(docs.filter(~F.col("valid")), os.path.join(out_dir, "rejects"))
-    return docs.select("id", "user_id", "title", "message", "type", "read", "created_at", "valid")
+    return docs.filter(F.col("raw").isNull()).select("id", "user_id", "title", "message", "type", "read", "created_at", "valid")
 
 
 def signal_text_scan_to(spark, text_path: str, out_dir: str, timestamp_format: str) -> DataFrame:

@@ -81,11 +81,13 @@ ALERT_CHANGE = _schema(
         T.StructField("name", STR), T.StructField("severity", STR), T.StructField("active", BOOL)
     ])),
 )
-RECOMMENDATION_CHANGE = _schema(("seq", LONG), ("ts", TS), ("operation", STR), ("id", STR))
+LIVE_EVENT = _schema(
+    ("event_id", LONG), ("created_at", TS), ("kind", STR), ("user_id", STR), ("org_id", STR), ("audience", STR),
+    ("type", STR), ("payload", STR), ("operation", STR), ("recommendation_id", STR),
+)
 NOTIFICATION_CHANGE = _schema(
     ("seq", LONG), ("ts", TS), ("id", STR), ("user_id", STR), ("read_before", BOOL), ("read_after", BOOL)
 )
-OUTBOUND_EVENT = _schema(("seq", LONG), ("audience", STR), ("audience_id", STR), ("type", STR), ("payload", STR))
 
 TABLES: dict[str, T.StructType] = {
     "machine": MACHINE,
@@ -103,4 +105,5 @@ TABLES: dict[str, T.StructType] = {
     "recommendation": RECOMMENDATION,
     "quality_parameter": QUALITY_PARAMETER,
     "subscriber": SUBSCRIBER,
+    "live_event": LIVE_EVENT,
 }

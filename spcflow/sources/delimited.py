@@ -36,6 +36,8 @@ def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, require
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("timestampFormat", timestamp_format)
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "true")
         .csv(path)
     )

@@ -22,13 +22,15 @@ def scan_documents(spark: SparkSession, path: str, schema: T.StructType, default
                    id_col: str = "id") -> DataFrame:
     """Typed scan of a JSON-lines export with schema defaults, one row per id.
 
-    The id is kept as a string; ``mode=PERMISSIVE`` turns unparsable lines into
-    all-NULL rows, which fail the id check downstream instead of stopping the scan.
+    A line that does not parse keeps its text in ``raw``, which is NULL for all others.
+    Only rows with an id are de-duplicated, so every such line stays.
     """
-    df = spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField("raw", T.StringType())])) \
+        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "raw").json(path)
     for name, value in (defaults or {}).items():
         df = df.withColumn(name, F.coalesce(F.col(name), F.lit(value)))
-    return df.dropDuplicates([id_col])
+    named = F.col(id_col).isNotNull()
+    return df.filter(named).dropDuplicates([id_col]).unionByName(df.filter(~named))
 
 
 def notification_checks() -> list[tuple[str, Column]]:
@@ -36,6 +38,8 @@ def notification_checks() -> list[tuple[str, Column]]:
         return F.col(c).isNotNull() & (F.length(F.col(c)) > 0)
 
     return [
+        ("json", F.col("raw").isNull()),
+        ("id", filled("id")),
         ("user_id", filled("user_id")),
         ("title", filled("title")),
         ("message", filled("message")),

@@ -41,10 +41,11 @@ def alert_messages_from_changes(changes: DataFrame, alert_docs: DataFrame | None
                     act.alias("active"), "ts")
 
 
-def recommendation_messages(changes: DataFrame) -> DataFrame:
+def recommendation_messages(events: DataFrame) -> DataFrame:
     """Every recommendation change, deletes included, becomes a payload-free
-    ``recommendations:changed`` message."""
-    return changes.select(F.lit(RECOMMENDATIONS_CHANGED).alias("type"), "seq", "ts", "operation")
+    ``recommendations:changed`` message: its type and the time of the change."""
+    return events.filter(F.col("kind") == "recommendation").select(
+        F.lit(RECOMMENDATIONS_CHANGED).alias("type"), F.col("created_at").alias("timestamp"))
 
 
 def append_to_files(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
@@ -71,6 +72,19 @@ def alert_change_feed_job(spark: SparkSession, root: str, work: str | None = Non
     return spark.read.parquet(sink).select(*MESSAGE_COLUMNS)
 
 
-def recommendation_change_feed(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
-    changes = file_stream(spark, source, schemas.RECOMMENDATION_CHANGE)
-    run_to_end(append_to_files(recommendation_messages(changes), sink, checkpoint))
+def recommendation_change_feed(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                               max_files_per_trigger: int | None = None) -> None:
+    events = file_stream(spark, source, schemas.LIVE_EVENT, max_files_per_trigger=max_files_per_trigger)
+    run_to_end(append_to_files(recommendation_messages(events), sink, checkpoint))
+
+
+def recommendation_change_feed_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """A message for every change to a recommendation on the live channel."""
+    work = work or run_folder(spark, "recommendation_change_feed")
+    sink = os.path.join(work, "messages")
+    recommendation_change_feed(spark, table_path(root, "live_event"), sink, os.path.join(work, "checkpoint"))
+    return spark.read.parquet(sink)
+
+
+RECOMMENDATION_CHANGE_FEED_SQL = """
+SELECT 'recommendations:changed' AS type, created_at AS "timestamp" FROM live_event WHERE kind = 'recommendation'"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spcflow import schemas
 from spcflow.plans.notifications import route_events
 from spcflow.session import run_folder
-from spcflow.sources.tables import table_path
+from spcflow.sources.tables import read_table, table_path
 from spcflow.streaming.alerts import append_to_files
 from spcflow.streaming.common import file_stream, run_to_end
 
@@ -78,7 +78,26 @@ def unread_count_stream_job(spark: SparkSession, root: str, work: str | None = N
     return latest_per_key(spark, sink, ["user_id"]).select("user_id", "type", "unread")
 
 
-def event_routing_stream(spark: SparkSession, source: str, subscribers: DataFrame, sink: str, checkpoint: str) -> None:
-    """Route a stream of outbound events against the static subscriber table."""
-    events = file_stream(spark, source, schemas.OUTBOUND_EVENT)
-    run_to_end(append_to_files(route_events(events, subscribers), sink, checkpoint))
+def event_routing_stream(spark: SparkSession, source: str, subscriptions: DataFrame, sink: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> None:
+    """Route the messages of the live channel against the table of its subscriptions."""
+    events = file_stream(spark, source, schemas.LIVE_EVENT, max_files_per_trigger=max_files_per_trigger)
+    messages = events.filter(F.col("kind") == "message")
+    run_to_end(append_to_files(route_events(messages, subscriptions), sink, checkpoint))
+
+
+def event_routing_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every delivery of the live channel's messages."""
+    work = work or run_folder(spark, "event_routing")
+    sink = os.path.join(work, "deliveries")
+    subscriptions = read_table(spark, root, "live_event").filter(F.col("kind") == "subscription")
+    event_routing_stream(spark, table_path(root, "live_event"), subscriptions, sink, os.path.join(work, "checkpoint"))
+    return spark.read.parquet(sink)
+
+
+EVENT_ROUTING_SQL = """
+WITH s AS (SELECT user_id, org_id FROM live_event WHERE kind = 'subscription' AND user_id IS NOT NULL)
+SELECT DISTINCT m.event_id, s.user_id, m.type, m.payload, m.created_at
+FROM live_event m JOIN s ON CASE m.audience WHEN 'user' THEN s.user_id = m.user_id WHEN 'org' THEN s.org_id = m.org_id
+                                            WHEN 'all' THEN true ELSE false END
+WHERE m.kind = 'message'"""

@@ -88,12 +88,16 @@ def test_receipts_need_matching_owner(spark):
 
 def test_routing_audiences(spark):
     subs = spark.createDataFrame([("u1", "o1"), ("u2", "o1"), ("u3", None)], schemas.SUBSCRIBER)
+    # u1 subscribed twice; a message without a target and one to an unknown user reach nobody
+    subs = subs.unionByName(subs.filter("user_id = 'u1'"))
     ev = spark.createDataFrame(
-        [(1, "user", "u3", "x", "{}"), (2, "org", "o1", "x", "{}"), (3, "all", None, "x", "{}"),
-         (4, "user", "nobody", "x", "{}")],
-        schemas.OUTBOUND_EVENT,
+        [(1, T0, "message", "u3", None, "user", "x", "{}"), (2, T0, "message", None, "o1", "org", "x", "{}"),
+         (3, T0, "message", None, None, "all", "x", None), (4, T0, "message", "nobody", None, "user", "x", "{}"),
+         (5, T0, "message", None, None, "org", "x", "{}")],
+        "event_id long, created_at timestamp, kind string, user_id string, org_id string, audience string, type string, "
+        "payload string",
     )
-    got = sorted((r.seq, r.user_id) for r in nt.route_events(ev, subs).collect())
+    got = sorted((r.event_id, r.user_id) for r in nt.route_events(ev, subs).collect())
     assert got == [(1, "u3"), (2, "u1"), (2, "u2"), (3, "u1"), (3, "u2"), (3, "u3")]
 
 

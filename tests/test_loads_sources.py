@@ -99,10 +99,13 @@ def test_notification_export_defaults_and_rejects(spark, scratch_dir):
         '{"id": "a", "user_id": "u1", "title": "t", "message": " hi ", "created_at": "2024-01-01T00:00:00Z"}',
         '{"id": "b", "user_id": "u2", "title": "", "message": "m", "type": "alarm", "read": true}',
         'not json',
+        '{"id": ',
     ]
     with open(path, "w") as f:
         f.write("\n".join(lines))
-    got = {r.id: r for r in scan_notifications(spark, path).collect()}
+    rows = scan_notifications(spark, path).collect()
+    assert sorted(r.raw.strip() for r in rows if r.id is None) == ["not json", '{"id":']
+    got = {r.id: r for r in rows}
     assert got["a"].type == "info" and got["a"].read is False and got["a"].message == " hi " and got["a"].valid
     assert not got["b"].valid and got["b"].reasons == ["title", "type"]
 
