@@ -121,7 +121,7 @@ def strings_of(documents: DataFrame, stretches: DataFrame) -> DataFrame:
                                             "whole": HashedBlock(part).substrings(at, at + LENGTH).view(np.int64)})
 
     return with_lists(documents, lists, "inner").mapInPandas(
-        read, "doc_id long, tie long, first long, anchor long, whole long").distinct()
+        read, "doc_id long, tie long, first long, anchor long, whole long")
 
 
 def with_lists(documents: DataFrame, lists: DataFrame, how: str) -> DataFrame:
