@@ -6,8 +6,8 @@ similarity; signatures are cut into bands, and texts that share a band are candi
 
 Inside a band group no pairs are listed: each text is held against two members, the most
 connected one (whose bands are shared most, as the original of many variants is) and one
-chosen by a hash. Candidates are confirmed by their exact weighted Jaccard similarity,
-and confirmed links are joined into classes. Exact copies share one fingerprint and are
+chosen by a hash. Candidates are confirmed by their exact Jaccard similarity, weighted or of
+the plain sets, whichever is larger, and confirmed links are joined into classes. Exact copies share one fingerprint and are
 never compared.
 
 Words are runs of digits, ASCII letters (case folded) and non-ASCII characters; a text of
@@ -110,8 +110,10 @@ def learn_weights(documents: DataFrame, common: float = COMMON) -> Weights:
     often = documents.select("text").mapInPandas(report, "shingle long, n long").groupBy("shingle") \
         .agg(F.sum("n").alias("n")).where(F.col("n") > common * total).toPandas()
     often = often.assign(shingle=often["shingle"].to_numpy(np.int64).view(np.uint64)).sort_values("shingle")
-    idf = np.log(1 + total / often["n"].to_numpy(float))
-    return Weights(often["shingle"].to_numpy(np.uint64), idf.astype(np.float32), float(np.log(1 + 1 / common)))
+    # Damped to between a half and 1: what a large group of copies shares is common, too, and
+    # must not lose its weight against the few words in which the copies differ.
+    idf = 0.5 + 0.5 * np.log(1 + total / often["n"].to_numpy(float)) / np.log(1 + 1 / common)
+    return Weights(often["shingle"].to_numpy(np.uint64), np.minimum(idf, 1).astype(np.float32), 1.0)
 
 
 class Sampler:
@@ -193,7 +195,7 @@ def candidates(texts: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
-    """The pairs whose texts have at least this weighted Jaccard similarity. ``texts`` has one
+    """The pairs whose texts have at least this similarity. ``texts`` has one
     row (print, text) for each fingerprint in the pairs. Texts travel to their central one,
     which is sent along once for every few thousand of them."""
     weights = Shared(pairs.sparkSession, weights)
@@ -218,8 +220,10 @@ def confirmed(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity:
                     elif group == (row.b, row.part):
                         _, x, y = np.intersect1d(centre[0], own[0], assume_unique=True, return_indices=True)
                         both = np.minimum(centre[1][x], own[1][y]).sum()
-                        if both >= similarity * (centre[1].sum() + own[1].sum() - both) * (1 - 1e-9) and both > 0:
-                            links.append((row.print, row.b, both / (centre[1].sum() + own[1].sum() - both)))
+                        weighted = both / max(centre[1].sum() + own[1].sum() - both, 1e-9)
+                        alike = max(weighted, len(x) / max(len(centre[0]) + len(own[0]) - len(x), 1))
+                        if alike >= similarity * (1 - 1e-9):
+                            links.append((row.print, row.b, alike))
             yield pd.DataFrame(links, columns=["a", "b", "similarity"])
 
     return rows.select("b", "part", "print", "text").mapInPandas(compare, "a binary, b binary, similarity double")

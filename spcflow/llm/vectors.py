@@ -29,7 +29,7 @@ QUERY_BLOCK = 1_024
 LINKS = 16  # links a node chooses in a layer; with those that others add, at most three times as many
 CHOICES = 48
 LAYER_SHARE = 16
-BEAM = 96
+BEAM = 256
 EXPANDED_TOGETHER = 4
 
 
