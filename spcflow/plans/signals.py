@@ -53,19 +53,26 @@ ORDER BY s.ts DESC, s.signal_id DESC LIMIT 500"""
 
 # --- limit breaches per day --------------------------------------------------
 
+def with_breaches(readings: DataFrame, spec_limit: DataFrame, baseline: DataFrame) -> DataFrame:
+    """``readings`` with flags ``critical`` (outside a matched specification limit) and
+    ``warning`` (not critical, but outside a matched control limit); never NULL."""
+    r = attach_limit_envelope(readings, spec_limit, baseline)
+    v = F.col("value_num")
+    crit = F.coalesce((v < F.col("env_lsl")) | (v > F.col("env_usl")), F.lit(False))
+    warn = ~crit & F.coalesce((v < F.col("env_lcl")) | (v > F.col("env_ucl")), F.lit(False))
+    return r.select(*readings.columns, crit.alias("critical"), warn.alias("warning"))
+
+
 def signal_limit_breaches_daily(signals: DataFrame, spec_limit: DataFrame, baseline: DataFrame) -> DataFrame:
     """Daily counts of readings outside any matched spec (critical) or control
     (warning) limit, per machine and signal. Each reading meets the strictest
     matched bounds through broadcast joins, so it is counted once and the big
     table is shuffled only by the (partial) daily aggregate."""
-    r = attach_limit_envelope(signals.select("machine_id", "name", "ts", "value_num"), spec_limit, baseline)
-    v = F.col("value_num")
-    crit = F.coalesce((v < F.col("env_lsl")) | (v > F.col("env_usl")), F.lit(False))
-    warn = ~crit & F.coalesce((v < F.col("env_lcl")) | (v > F.col("env_ucl")), F.lit(False))
+    r = with_breaches(signals.select("machine_id", "name", "ts", "value_num"), spec_limit, baseline)
     return r.groupBy("machine_id", "name", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count_if(crit).alias("critical"),
-        F.count_if(warn).alias("warning"),
+        F.count_if("critical").alias("critical"),
+        F.count_if("warning").alias("warning"),
     )
 
 
