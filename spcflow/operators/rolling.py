@@ -64,32 +64,6 @@ def plain_moments(df: DataFrame, keys: list[str], order: list[str], value: str,
     )
 
 
-def plain_moments_by_row(df: DataFrame, keys: list[str], order: list[str], value: str, w_col: str, w_max: int,
-                         include_current: bool) -> DataFrame:
-    """Sliding frame moments where each row carries its own window size
-    (``w_col`` <= ``w_max``): one frame of the largest window collects the
-    values, and each row sums the slice that is its own window."""
-    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-w_max, 0)
-    x = df.withColumn("__arr", F.collect_list(F.col(value).cast(VALUE_TYPE)).over(frame))
-    w = F.col(w_col)
-    need = w if include_current else w + F.lit(1)
-    x = x.filter(F.size("__arr") >= need)
-    start = F.greatest(F.size("__arr") - need + F.lit(1), F.lit(1))
-    win = F.slice("__arr", start, w)
-    zero = F.lit(0).cast(T.DecimalType(20, 6))
-    zero2 = F.lit(0).cast(T.DecimalType(30, 12))
-    wsum = F.aggregate(win, zero, lambda acc, v: (acc + v).cast(T.DecimalType(20, 6)))
-    wsum2 = F.aggregate(win, zero2, lambda acc, v: (acc + v * v).cast(T.DecimalType(30, 12)))
-    x = x.withColumn("__s", wsum).withColumn("__s2", wsum2)
-    num = F.col("__s2") * w - F.col("__s") * F.col("__s")
-    var = (num / (w * (w - F.lit(1)))).cast(T.DoubleType())
-    return (
-        x.withColumn("window_mean", (F.col("__s") / w).cast(T.DoubleType()))
-        .withColumn("window_var", F.when(num <= 0, F.lit(0.0)).otherwise(var))
-        .drop("__arr", "__s", "__s2")
-    )
-
-
 def chunked_moments_by_row(df: DataFrame, keys: list[str], order: list[str], value: str, w_col: str,
                            sizes: list[int], include_current: bool, chunk: Column | None = None,
                            target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:

@@ -1,314 +1,293 @@
 """Evaluate SPC rule instances against signals, inspections and maintenance.
 
-The stored rules carry a definition code and a JSON config (``window``,
-``sigma_threshold``). Enabled instances that pass the rule editor's checks are
-evaluated by code:
+Stored rules carry a definition code, a scope (signals or inspection results), a parameter
+and a JSON config (``window``, ``sigma_threshold``). Each code has one meaning:
 
 - ``SIGMA_EXCURSION``: reading beyond k sigma of the preceding ``window`` readings.
 - ``FEED_VARIANCE``: sample variance of the last ``window`` readings above 0.05.
 - ``RUN_OF_SEVEN``: seven consecutive readings on one side of the series mean.
-- ``HUMIDITY_BAND``: reading outside 30..65.
-- ``TARGET_DEVIATION``: reading more than 5 % (warning) / 10 % (critical) from target.
-- ``INSPECTOR_BIAS``: an inspector's mean drifting from the parameter mean (QC).
 - ``TREND_SIX``: six readings in a row each above (or each below) the one before.
-- ``CAL_INTERVAL``: machine past its 30-day maintenance interval at ``as_of``.
+- ``HUMIDITY_BAND``: reading outside 30..65.
+- ``TARGET_DEVIATION``: reading more than 5 % from the middle of its specification band.
+- ``INSPECTOR_BIAS``: an inspector's mean drifting from the parameter mean.
+- ``CAL_INTERVAL``: machine past its maintenance interval.
 
-Sigma, variance, run and trend rules of QC scope run the same way over metrology
-series: one per inspecting tool and parameter, ordered by inspection time.
+Every enabled rule is either evaluated or listed by ``rejected_rules`` with the reason.
 
-Codes without an evaluator produce no detections.
-Signal rules share one pass: every series gets its prefix sums once, and each
-reading meets the instances of its signal name through a broadcast join, so
-per-instance window sizes cost no extra scan of the signal table.
+Signals and inspection results form one table of series. Its running sums are computed once
+per series, whatever the number of rules; each reading then gets the moments of the distinct
+windows that rules ask of its parameter, and rules are joined last.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spcflow.operators.chunking import DEFAULT_TARGET_ROWS
-from spcflow.operators.rolling import (
-    chunked_moments_by_row,
-    hot_series,
-    plain_moments_by_row,
-    rolling_moments,
-    with_previous_value,
-)
+from spcflow.operators.rolling import chunked_moments_by_row, hot_series, with_previous_value
 from spcflow.operators.sizing import broadcast_if_small
-from spcflow.plans import maintenance, metrology, signals
+from spcflow.plans import alerts, maintenance, metrology, signals
 from spcflow.plans.machine_health import JOB_AS_OF
 from spcflow.plans.rules import rule_validation
-from spcflow.session import materialize
+from spcflow.session import materialize, run_folder
 from spcflow.sources import read_table
+from spcflow.sources.tables import write_snapshot
 
 DETECTION_SCHEMA = ("rule_instance_id long, code string, parameter_name string, machine_id long, "
                     "subject string, detected_at timestamp, value double, score double, severity int")
 CONFIG_SCHEMA = "window int, sigma_threshold double"
-DEFAULT_WINDOW = {"SIGMA_EXCURSION": 20, "FEED_VARIANCE": 10, "RUN_OF_SEVEN": 7}
+# Scopes in which a code has a meaning: signals have no inspector.
+SCOPES_BY_CODE = {
+    "SIGMA_EXCURSION": ["SIGNAL", "QC"],
+    "FEED_VARIANCE": ["SIGNAL", "QC"],
+    "RUN_OF_SEVEN": ["SIGNAL", "QC"],
+    "TREND_SIX": ["SIGNAL", "QC"],
+    "HUMIDITY_BAND": ["SIGNAL", "QC"],
+    "TARGET_DEVIATION": ["SIGNAL", "QC"],
+    "INSPECTOR_BIAS": ["QC"],
+    "CAL_INTERVAL": ["SIGNAL", "QC"],
+}
+DEFAULT_SIGMA_WINDOW = 20
+DEFAULT_VARIANCE_WINDOW = 10
 DEFAULT_SIGMA = 3.0
 FEED_VARIANCE_LIMIT = 0.05
 RUN_LENGTH = 7
 TREND_STEPS = 5  # six readings make five rising (or falling) steps
 HUMIDITY_BAND = (30, 65)
 
+SERIES = ["scope", *signals.SERIES]
+ORDER = signals.READING_ORDER
+MOMENTS = [*SERIES, "signal_id", "ts", "value_num", "code", "window", "window_mean", "window_var"]
+
+
+# --- rules --------------------------------------------------------------------------
+
+def enabled_rules(instances: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Enabled instances with their code, window and threshold (defaults applied), and the
+    ``reasons`` for which a rule can't be evaluated (none: it is)."""
+    v = rule_validation(instances, definitions).where("is_enabled")
+    code, scope = F.col("code"), F.col("scope")
+    known = reduce(lambda a, b: a | b, [(code == c) & scope.isin(s) for c, s in SCOPES_BY_CODE.items()])
+    reasons = F.when((F.size("reasons") == 0) & ~F.coalesce(known, F.lit(False)),
+                     F.array(F.lit("no evaluation for code and scope"))).otherwise(F.col("reasons"))
+    config = F.from_json("config_json", CONFIG_SCHEMA)
+    window = F.when(code == "SIGMA_EXCURSION", F.greatest(F.coalesce(config["window"], F.lit(DEFAULT_SIGMA_WINDOW)), F.lit(2))) \
+        .when(code == "FEED_VARIANCE", F.greatest(F.coalesce(config["window"], F.lit(DEFAULT_VARIANCE_WINDOW)), F.lit(2))) \
+        .when(code == "RUN_OF_SEVEN", RUN_LENGTH).when(code == "TREND_SIX", TREND_STEPS)
+    return v.select("rule_instance_id", "code", "scope", F.col("parameter_name").alias("name"), "severity",
+                    window.alias("window"), F.coalesce(config["sigma_threshold"], F.lit(DEFAULT_SIGMA)).alias("sigma"),
+                    reasons.alias("reasons"))
+
+
+def rejected_rules(instances: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Enabled rules that are not evaluated, and why."""
+    return enabled_rules(instances, definitions).where(F.size("reasons") > 0).select("rule_instance_id", "code", "scope",
+                                                                                  "reasons")
+
+
+# --- readings -----------------------------------------------------------------------
+
+def all_readings(signals_df: DataFrame, inspections: DataFrame, results: DataFrame) -> DataFrame:
+    """Signals and inspection results as series in one layout. An inspection series is one
+    tool and parameter, ordered by inspection time, then result id."""
+    tests = results.select(F.col("qc_test_id").alias("signal_id"), "qc_id", F.col("parameter_name").alias("name"),
+                           "value_num").join(
+        inspections.select("qc_id", "machine_id", F.col("inspected_at").alias("ts")), "qc_id")
+    columns = ["signal_id", "machine_id", "ts", "name", "value_num"]
+    return signals_df.select(F.lit("SIGNAL").alias("scope"), *columns).unionByName(
+        tests.select(F.lit("QC").alias("scope"), *columns)).where(F.col("value_num").isNotNull())
+
 
-def active_instances(instances: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Enabled, valid instances with code and parsed config (defaults applied)."""
-    v = rule_validation(instances, definitions).filter(F.col("valid") & F.col("is_enabled"))
-    cfg = F.from_json("config_json", CONFIG_SCHEMA)
-    return v.select("rule_instance_id", "code", "scope", "parameter_name", "severity",
-                    cfg["window"].alias("window"), cfg["sigma_threshold"].alias("sigma"))
-
-
-def _shape(df: DataFrame) -> DataFrame:
-    cols = [c.split()[0] for c in DETECTION_SCHEMA.split(", ")]
-    types = {c.split()[0]: c.split()[1] for c in DETECTION_SCHEMA.split(", ")}
-    return df.select(*[F.col(c).cast(types[c]).alias(c) for c in cols])
-
-
-def _rolling_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int, hot: DataFrame,
-                   any_hot: bool, scope: str = "SIGNAL") -> DataFrame:
-    """Window moments for every (reading, sigma or variance instance of its
-    signal). Hot series use the chunked prefix sums with per-row window sizes;
-    the rest use one sliding frame per distinct configured window size."""
-    s = signals_df.filter(F.col("value_num").isNotNull()).select("signal_id", "machine_id", "name", "ts", "value_num")
-    roll = inst.filter(F.col("code").isin("SIGMA_EXCURSION", "FEED_VARIANCE") & (F.col("scope") == scope))
-    roll = roll.withColumn("window", F.greatest(F.coalesce(
-        "window", F.when(F.col("code") == "SIGMA_EXCURSION", DEFAULT_WINDOW["SIGMA_EXCURSION"])
-        .otherwise(DEFAULT_WINDOW["FEED_VARIANCE"])), F.lit(2)))
-    rules = F.broadcast(roll.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code", "severity",
-                                    "window", "sigma"))
-    cold = s.join(hot, signals.SERIES, "left_anti")
-    parts = []
-    # One sliding frame of the largest configured window (a catalog scalar).
-    w_max = roll.agg(F.max("window")).collect()[0][0]
-    if w_max is None:
-        return None
-    rows = cold.join(rules, cold["name"] == rules["__pn"], "inner").drop("__pn")
-    for code, inc in (("SIGMA_EXCURSION", False), ("FEED_VARIANCE", True)):
-        m = plain_moments_by_row(rows.filter(F.col("code") == code), [*signals.SERIES, "rule_instance_id"],
-                                 signals.READING_ORDER, "value_num", "window", int(w_max), inc)
-        parts.append(m.select(*rows.columns, "window_mean", "window_var"))
-    if any_hot:
-        big = s.join(hot, signals.SERIES, "left_semi")
-        rows = big.join(rules, big["name"] == rules["__pn"], "inner").drop("__pn")
-        # Distinct window sizes of the rule catalog: a handful of integers.
-        sizes = [r.window for r in roll.select("window").distinct().collect()]
-        for code, inc in (("SIGMA_EXCURSION", False), ("FEED_VARIANCE", True)):
-            m = chunked_moments_by_row(rows.filter(F.col("code") == code), [*signals.SERIES, "rule_instance_id"],
-                                       signals.READING_ORDER, "value_num", "window", sizes, inc)
-            parts.append(m.select(*rows.columns, "window_mean", "window_var"))
-    if not parts:
-        return None
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def _signal_rules(signals_df: DataFrame, inst: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS,
-                  hot: DataFrame | None = None, any_hot: bool | None = None, scope: str = "SIGNAL"):
-    if hot is None:
-        hot, any_hot = _hot(signals_df, target_rows)
-    m = _rolling_rules(signals_df, inst, target_rows, hot, any_hot, scope)
-    if m is None:
-        return None
-    sd = F.sqrt("window_var")
-    v = F.col("value_num").cast(T.DoubleType())
-    k = F.coalesce(F.col("sigma"), F.lit(DEFAULT_SIGMA))
-    sig = m.filter(F.col("code") == "SIGMA_EXCURSION")
-    sigma_hits = sig.filter((sd > 0) & (F.abs(v - F.col("window_mean")) > k * sd)).select(
-        "rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
-        F.col("signal_id").cast("string").alias("subject"), F.col("ts").alias("detected_at"), v.alias("value"),
-        ((v - F.col("window_mean")) / sd).alias("score"), "severity")
-    var_hits = m.filter((F.col("code") == "FEED_VARIANCE") & (F.col("window_var") > FEED_VARIANCE_LIMIT)).select(
-        "rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
-        F.col("signal_id").cast("string").alias("subject"), F.col("ts").alias("detected_at"), v.alias("value"),
-        F.col("window_var").alias("score"), "severity")
-    return sigma_hits.unionByName(var_hits)
-
-
-def _hot(signals_df: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[DataFrame, bool]:
-    """Hot series of the signal table, classified once for all evaluators."""
-    s = signals_df.filter(F.col("value_num").isNotNull())
-    hot = hot_series(s, signals.SERIES, target_rows)
-    return hot, hot.limit(1).count() > 0
-
-
-def _run_rules(signals_df: DataFrame, inst: DataFrame, hot: DataFrame | None = None,
-               any_hot: bool | None = None, scope: str = "SIGNAL") -> DataFrame:
-    """Seven consecutive readings above (or below) the series mean."""
-    rules = inst.filter((F.col("code") == "RUN_OF_SEVEN") & (F.col("scope") == scope))
-    rules = F.broadcast(rules.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
-                                     "severity"))
-    s = signals_df.filter(F.col("value_num").isNotNull()).join(rules.select("__pn").distinct(),
-                                                               F.col("name") == F.col("__pn"), "left_semi")
-    means = s.groupBy(*signals.SERIES).agg(F.avg("value_num").alias("__mean"))
-    # +1 above the series mean, -1 below, 0 on it: a window of seven sums to +7
-    # or -7 exactly when all seven lie on one side.
-    side = s.join(means, signals.SERIES, "inner").withColumn(
-        "__side", F.when(F.col("value_num") > F.col("__mean"), 1).when(F.col("value_num") < F.col("__mean"), -1)
-        .otherwise(0))
-    m = rolling_moments(side, signals.SERIES, signals.READING_ORDER, "__side", RUN_LENGTH, include_current=True,
-                        hot=hot, any_hot=any_hot)
-    hits = m.filter(F.abs(F.col("window_mean")) == 1.0).withColumn("score", F.col("window_mean"))
-    j = hits.join(rules, hits["name"] == rules["__pn"], "inner")
-    return j.select("rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
-                    F.col("signal_id").cast("string").alias("subject"), F.col("ts").alias("detected_at"),
-                    F.col("value_num").cast("double").alias("value"), "score", "severity")
-
-
-def _trend_rules(signals_df: DataFrame, inst: DataFrame, hot: DataFrame | None = None,
-                 any_hot: bool | None = None, scope: str = "SIGNAL") -> DataFrame:
-    """Six readings in a row each above (or each below) the one before."""
-    rules = inst.filter((F.col("code") == "TREND_SIX") & (F.col("scope") == scope))
-    rules = F.broadcast(rules.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code", "severity"))
-    s = signals_df.filter(F.col("value_num").isNotNull()).join(rules.select("__pn").distinct(),
-                                                               F.col("name") == F.col("__pn"), "left_semi")
-    s = s.select("signal_id", "machine_id", "name", "ts", "value_num")
-    p = with_previous_value(s, signals.SERIES, signals.READING_ORDER, "value_num", "__prev", hot=hot,
-                            any_hot=any_hot)
-    step = F.when(F.col("value_num") > F.col("__prev"), 1).when(F.col("value_num") < F.col("__prev"), -1).otherwise(0)
-    steps = p.filter(F.col("__prev").isNotNull()).withColumn("__step", step).drop("__prev")
-    m = rolling_moments(steps, signals.SERIES, signals.READING_ORDER, "__step", TREND_STEPS, include_current=True,
-                        hot=hot, any_hot=any_hot)
-    hits = m.filter(F.abs(F.col("window_mean")) == 1.0)
-    j = hits.join(rules, hits["name"] == rules["__pn"], "inner")
-    return j.select("rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
-                    F.col("signal_id").cast("string").alias("subject"), F.col("ts").alias("detected_at"),
-                    F.col("value_num").cast("double").alias("value"), F.col("window_mean").alias("score"), "severity")
-
-
-def _band_rules(signals_df: DataFrame, spec_limit: DataFrame, inst: DataFrame) -> DataFrame:
-    hum = inst.filter((F.col("code") == "HUMIDITY_BAND") & (F.col("scope") == "SIGNAL"))
-    rules = F.broadcast(hum.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
-                                   "severity"))
+def _reach(code: Column, window: Column) -> Column:
+    """How many rows back a window's running sums start: a sigma window excludes the reading."""
+    return window + F.when(code == "SIGMA_EXCURSION", 1).otherwise(0)
+
+
+def _series_moments(readings: DataFrame, frames: DataFrame, reaches: list[int]) -> DataFrame:
+    """Moments of each reading's windows from one shuffle and sort of the series."""
+    series = Window.partitionBy(*SERIES).orderBy(*ORDER)
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = F.col("value_num")
+    x = readings.withColumns({
+        "n": F.row_number().over(series),
+        "total": F.sum(v).over(so_far),
+        "squares": F.sum((v * v).cast("decimal(30,12)")).over(so_far),
+        "side": F.signum(v - F.avg(v).over(Window.partitionBy(*SERIES))),
+        "step": F.coalesce(F.signum(v - F.lag(v).over(series)), F.lit(0.0)),
+    })
+    x = x.withColumns({
+        "run": F.sum("side").over(series.rowsBetween(1 - RUN_LENGTH, 0)) / RUN_LENGTH,
+        "trend": F.sum("step").over(series.rowsBetween(1 - TREND_STEPS, 0)) / TREND_STEPS,
+        **{f"{c}_{r}": F.lag(c, r).over(series) for r in reaches for c in ("total", "squares")},
+    })
+    code, w = F.col("code"), F.col("window")
+    x = x.join(frames, ["scope", "name"]).withColumn("reach", _reach(code, w))
+
+    def at_start(column: str) -> Column:
+        # NULL before the first reading, where running sums are zero.
+        return F.coalesce(*[F.when(F.col("reach") == r, F.col(f"{column}_{r}")) for r in reaches], F.lit(0))
+
+    own = F.when(code == "SIGMA_EXCURSION", v).otherwise(0)
+    total = (F.col("total") - own - at_start("total")).cast("decimal(20,6)")
+    squares = (F.col("squares") - own * own - at_start("squares")).cast("decimal(30,12)")
+    spread = squares * w - total * total
+    steps = F.when(code == "RUN_OF_SEVEN", F.col("run")).when(code == "TREND_SIX", F.col("trend"))
+    return x.where(F.col("n") >= F.col("reach")).where(steps.isNull() | (F.abs(steps) == 1)).select(
+        *MOMENTS[:-2], F.coalesce(steps, (total / w).cast("double")).alias("window_mean"),
+        F.when(spread <= 0, 0.0).otherwise((spread / (w * (w - 1))).cast("double")).alias("window_var"))
+
+
+def _hot_series_moments(readings: DataFrame, hot: DataFrame, frames: DataFrame, reaches: list[int],
+                        target_rows: int) -> DataFrame:
+    """The same for series too long for one task, cut into stretches of time."""
+    def moments(rows: DataFrame, value: str, sizes: list[int], with_current: bool) -> DataFrame:
+        return chunked_moments_by_row(rows, [*SERIES, "window"], ORDER, value, "window", sizes, with_current,
+                                      target_rows=target_rows).select(*MOMENTS)
+
+    rows = readings.join(frames, ["scope", "name"])
+    parts = [moments(rows.where(F.col("code") == code), "value_num", reaches, with_current)
+             for code, with_current in (("SIGMA_EXCURSION", False), ("FEED_VARIANCE", True))]
     v = F.col("value_num")
-    h = signals_df.filter(v.isNotNull()).join(rules, F.col("name") == F.col("__pn"), "inner").filter(
-        (v < F.lit(HUMIDITY_BAND[0])) | (v > F.lit(HUMIDITY_BAND[1])))
-    band = h.select("rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
-                    F.col("signal_id").cast("string").alias("subject"), F.col("ts").alias("detected_at"),
-                    v.cast("double").alias("value"),
-                    F.when(v < F.lit(HUMIDITY_BAND[0]), -1.0).otherwise(1.0).alias("score"), "severity")
-    tgt = inst.filter((F.col("code") == "TARGET_DEVIATION") & (F.col("scope") == "SIGNAL"))
-    td = signals.target_deviation(signals_df, spec_limit)
-    t = td.join(F.broadcast(tgt.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
-                                       "severity")), F.col("name") == F.col("__pn"), "inner")
-    dev = t.select("rule_instance_id", "code", F.col("name").alias("parameter_name"), "machine_id",
-                   F.col("signal_id").cast("string").alias("subject"), F.col("ts").alias("detected_at"),
-                   F.col("value_num").cast("double").alias("value"), F.col("deviation_pct").alias("score"),
-                   "severity")
-    return band.unionByName(dev)
-
-
-def _qc_rules(inspections: DataFrame, results: DataFrame, inst: DataFrame, as_of) -> DataFrame:
-    bias = inst.filter((F.col("code") == "INSPECTOR_BIAS") & (F.col("scope") == "QC"))
-    d = metrology.inspector_drift(inspections, results).filter("drifting")
-    j = d.join(F.broadcast(bias.select(F.col("parameter_name").alias("__pn"), "rule_instance_id", "code",
-                                       "severity")), F.col("parameter_name") == F.col("__pn"), "inner")
-    return j.select("rule_instance_id", "code", "parameter_name", F.lit(None).cast("long").alias("machine_id"),
-                    F.col("inspector").alias("subject"), F.lit(str(as_of)).cast("timestamp").alias("detected_at"),
-                    F.col("mean").alias("value"), F.col("z").alias("score"), "severity")
-
-
-def qc_series(inspections: DataFrame, results: DataFrame) -> DataFrame:
-    """Metrology readings as series in the signal layout: one series per
-    inspecting tool and parameter, ordered by inspection time then result id."""
-    r = results.select(F.col("qc_test_id").alias("signal_id"), "qc_id", F.col("parameter_name").alias("name"),
-                       "value_num", "unit")
-    i = inspections.select("qc_id", "machine_id", F.col("inspected_at").alias("ts"))
-    return r.join(i, "qc_id", "inner").select("signal_id", "machine_id", "ts", "name", "value_num", "unit")
-
-
-def _qc_series_rules(inspections: DataFrame, results: DataFrame, inst: DataFrame) -> list[DataFrame]:
-    """Sigma, variance, run and trend rules of QC scope over metrology series."""
-    q = qc_series(inspections, results)
-    hot, any_hot = _hot(q)
-    parts = [_signal_rules(q, inst, hot=hot, any_hot=any_hot, scope="QC"), _run_rules(q, inst, hot, any_hot, "QC"),
-             _trend_rules(q, inst, hot, any_hot, "QC")]
-    return [p.withColumn("subject", F.concat(F.lit("qc_test:"), F.col("subject"))) for p in parts if p is not None]
-
-
-def _calibration_rules(machines: DataFrame, maint: DataFrame, inst: DataFrame, as_of) -> DataFrame:
-    cal = inst.filter(F.col("code") == "CAL_INTERVAL").select("rule_instance_id", "code", "parameter_name",
-                                                               "severity")
-    over = maintenance.calibration_overdue(machines, maint, as_of).filter("overdue")
-    k = F.lit(0)
-    j = over.withColumn("__k", k).join(F.broadcast(cal.withColumn("__k", k)), "__k", "inner")
-    return j.select("rule_instance_id", "code", "parameter_name", "machine_id",
-                    F.col("machine_id").cast("string").alias("subject"),
-                    F.lit(str(as_of)).cast("timestamp").alias("detected_at"),
-                    F.col("days_since").alias("value"), F.col("days_since").alias("score"), "severity")
+    # One mean for each hot series, of which there are few.
+    means = F.broadcast(readings.groupBy(*SERIES).agg(F.avg(v).alias("centre")))
+    side = rows.where(F.col("code") == "RUN_OF_SEVEN").join(means, SERIES).withColumn("side", F.signum(v - F.col("centre")))
+    step = with_previous_value(readings, SERIES, ORDER, "value_num", "before", target_rows, hot, True) \
+        .where(F.col("before").isNotNull()).withColumn("step", F.signum(v - F.col("before"))) \
+        .join(frames.where(F.col("code") == "TREND_SIX"), ["scope", "name"])
+    for part in (moments(side, "side", [RUN_LENGTH], True), moments(step, "step", [TREND_STEPS], True)):
+        parts.append(part.where(F.abs("window_mean") == 1))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def window_moments(readings: DataFrame, rules: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Mean and variance of every distinct window that rules ask of a reading's parameter.
+    For runs and trends the mean is 1 (above, rising) or -1, and only complete ones appear."""
+    frames = rules.where(F.col("window").isNotNull()).select("scope", "name", "code", "window").distinct()
+    # Distinct window sizes in the rule catalog: a short list of integers.
+    reaches = sorted(r[0] for r in frames.select(_reach(F.col("code"), F.col("window"))).distinct().collect())
+    if not reaches:
+        empty = readings.withColumns({"code": F.lit(""), "window": F.lit(0), "window_mean": F.lit(0.0),
+                                      "window_var": F.lit(0.0)})
+        return empty.select(*MOMENTS).where(F.lit(False))
+    frames = broadcast_if_small(frames)
+    watched = readings.join(broadcast_if_small(frames.select("scope", "name").distinct()), ["scope", "name"], "left_semi")
+    hot = materialize(hot_series(watched, SERIES, target_rows), "hot-series")
+    if hot.isEmpty():
+        return _series_moments(watched, frames, reaches)
+    hot = F.broadcast(hot)
+    return _series_moments(watched.join(hot, SERIES, "left_anti"), frames, reaches).unionByName(
+        _hot_series_moments(watched.join(hot, SERIES, "left_semi"), hot, frames, reaches, target_rows))
+
+
+# --- detections ---------------------------------------------------------------------
+
+def _detections(hits: DataFrame, subject, detected_at, value, score) -> DataFrame:
+    """Detections of ``hits``, which carry their rule, in the declared types."""
+    columns = {"rule_instance_id": F.col("rule_instance_id"), "code": F.col("code"), "parameter_name": F.col("name"),
+               "machine_id": F.col("machine_id"), "subject": subject, "detected_at": detected_at, "value": value,
+               "score": score, "severity": F.col("severity")}
+    return hits.select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(DETECTION_SCHEMA)])
+
+
+def _reading_detections(hits: DataFrame, score: Column) -> DataFrame:
+    number = F.col("signal_id").cast("string")
+    subject = F.when(F.col("scope") == "QC", F.concat(F.lit("qc_test:"), number)).otherwise(number)
+    return _detections(hits, subject, F.col("ts"), F.col("value_num"), score)
+
+
+def window_detections(readings: DataFrame, rules: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Detections of the rules on a reading's neighbours: sigma, variance, run and trend."""
+    m = window_moments(readings, rules, target_rows).join(rules, ["scope", "name", "code", "window"])
+    code, mean, var = F.col("code"), F.col("window_mean"), F.col("window_var")
+    off = F.col("value_num").cast("double") - mean
+    hit = F.when(code == "SIGMA_EXCURSION", (var > 0) & (F.abs(off) > F.col("sigma") * F.sqrt(var))) \
+        .when(code == "FEED_VARIANCE", var > FEED_VARIANCE_LIMIT).otherwise(True)
+    score = F.when(code == "SIGMA_EXCURSION", F.try_divide(off, F.sqrt(var))).when(code == "FEED_VARIANCE", var).otherwise(mean)
+    return _reading_detections(m.where(hit), score)
+
+
+def band_detections(readings: DataFrame, rules: DataFrame, spec_limit: DataFrame) -> DataFrame:
+    """Detections of the rules on a reading alone: humidity band and distance from target."""
+    low, high = HUMIDITY_BAND
+    v = F.col("value_num")
+    band = readings.where((v < low) | (v > high)).join(rules.where(F.col("code") == "HUMIDITY_BAND"), ["scope", "name"])
+    target = readings.join(rules.where(F.col("code") == "TARGET_DEVIATION"), ["scope", "name"])
+    off = signals.with_target_deviation(target, spec_limit).where(F.col("deviation") > signals.WARN_DEVIATION_PCT)
+    return _reading_detections(band, F.when(v < low, -1.0).otherwise(1.0)).unionByName(
+        _reading_detections(off, F.round("deviation", 4)))
+
+
+def inspector_detections(inspections: DataFrame, results: DataFrame, rules: DataFrame, as_of) -> DataFrame:
+    drifting = metrology.inspector_drift(inspections, results).where("drifting").withColumnRenamed("parameter_name", "name")
+    hits = drifting.join(rules.where(F.col("code") == "INSPECTOR_BIAS"), "name").withColumn("machine_id", F.lit(None))
+    return _detections(hits, F.col("inspector"), F.lit(str(as_of)), F.col("mean"), F.col("z"))
+
+
+def calibration_detections(machines: DataFrame, maint: DataFrame, rules: DataFrame, as_of) -> DataFrame:
+    """Each calibration rule watches every machine, whatever the machine reports."""
+    overdue = maintenance.calibration_overdue(machines, maint, as_of).where("overdue").withColumn(
+        "code", F.lit("CAL_INTERVAL"))
+    return _detections(overdue.select("code", "machine_id", "days_since").join(rules, "code"), F.col("machine_id"),
+                       F.lit(str(as_of)), F.col("days_since"), F.col("days_since"))
 
 
 def rule_evaluation(instances: DataFrame, definitions: DataFrame, signals_df: DataFrame, inspections: DataFrame,
                     results: DataFrame, spec_limit: DataFrame, machines: DataFrame, maint: DataFrame,
-                    as_of) -> DataFrame:
-    """All detections of all enabled, valid rule instances."""
-    # The active instances are a catalog-sized table read by every evaluator:
-    # check its size once, then keep it in memory for the evaluators' plans.
-    inst = broadcast_if_small(active_instances(instances, definitions)).cache()
-    hot, any_hot = _hot(signals_df)
-    hot = hot.cache()
-    parts = [p for p in [
-        _signal_rules(signals_df, inst, hot=hot, any_hot=any_hot),
-        _run_rules(signals_df, inst, hot, any_hot),
-        _trend_rules(signals_df, inst, hot, any_hot),
-        _band_rules(signals_df, spec_limit, inst),
-        _qc_rules(inspections, results, inst, as_of),
-        *_qc_series_rules(inspections, results, inst),
-        _calibration_rules(machines, maint, inst, as_of),
-    ] if p is not None]
-    return reduce(lambda a, b: a.unionByName(b), [_shape(p) for p in parts])
-
-
-def detection_table(detections: DataFrame) -> DataFrame:
-    """Detections keyed by a hash of their identity (rule, subject, time)."""
-    det_id = F.xxhash64("rule_instance_id", "subject", "detected_at")
-    return detections.select(det_id.alias("detection_id"), "rule_instance_id", "subject", "detected_at", "value",
-                             "score")
-
-
-def alert_table(detections: DataFrame) -> DataFrame:
-    """One OPEN alert per detection, as the relational alert table."""
-    det_id = F.xxhash64("rule_instance_id", "subject", "detected_at")
-    return detections.select(
-        det_id.alias("alert_id"), det_id.alias("detection_id"), F.lit("OPEN").alias("status"),
-        F.concat_ws(" ", "code", "parameter_name", "subject").alias("message"),
-        F.col("detected_at").alias("created_at"),
-    )
+                    as_of, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """All detections of all enabled rules that can be evaluated (see ``rejected_rules``)."""
+    rules = enabled_rules(instances, definitions).where(F.size("reasons") == 0).drop("reasons")
+    rules = broadcast_if_small(materialize(rules, "enabled-rules"))
+    readings = all_readings(signals_df, inspections, results)
+    return reduce(DataFrame.unionByName, [
+        window_detections(readings, rules, target_rows),
+        band_detections(readings, rules, spec_limit),
+        inspector_detections(inspections, results, rules, as_of),
+        calibration_detections(machines, maint, rules, as_of),
+    ])
 
 
 def open_alerts(detections: DataFrame) -> DataFrame:
-    """One OPEN alert per detection, keyed by a hash of the detection's identity."""
-    det_id = F.xxhash64("rule_instance_id", "subject", "detected_at")
+    """One open alert per detection. Its id spells out the detection's identity: rule,
+    subject and time."""
+    alert_id = F.concat_ws("/", "rule_instance_id", F.unix_micros("detected_at"), "subject")
     return detections.select(
-        det_id.alias("detection_id"), F.lit("OPEN").alias("status"), "rule_instance_id", "parameter_name",
-        "severity", F.concat_ws(" ", "code", "parameter_name", "subject").alias("message"),
-        F.col("detected_at").alias("created_at"),
-    )
+        alert_id.alias("alert_id"), F.lit("OPEN").alias("status"), "rule_instance_id", "parameter_name", "severity",
+        F.concat_ws(" ", "code", "parameter_name", "subject").alias("message"), F.col("detected_at").alias("created_at"))
 
 
-def rule_evaluation_job(spark: SparkSession, root: str, as_of=JOB_AS_OF) -> DataFrame:
+# --- jobs ---------------------------------------------------------------------------
+
+def rule_evaluation_job(spark: SparkSession, root: str, as_of=JOB_AS_OF, rejects_path: str | None = None) -> DataFrame:
+    """Detections of all rules; enabled rules that can't be evaluated go to a rejects table."""
     t = {n: read_table(spark, root, n) for n in ("rule_instance", "rule_definition", "machine_signal",
                                                   "qc_inspection", "qc_test_result", "spec_limit", "machine",
                                                   "maintenance_event")}
+    write_snapshot(rejected_rules(t["rule_instance"], t["rule_definition"]),
+                   rejects_path or run_folder(spark, "rule_evaluation-rejects"))
     return rule_evaluation(t["rule_instance"], t["rule_definition"], t["machine_signal"], t["qc_inspection"],
                            t["qc_test_result"], t["spec_limit"], t["machine"], t["maintenance_event"], as_of)
 
 
-def rule_evaluation_alerts_job(spark: SparkSession, root: str, as_of=JOB_AS_OF) -> DataFrame:
-    """Open alerts raised by the rule evaluation, one per detection."""
-    return open_alerts(rule_evaluation_job(spark, root, as_of))
+def _stored_or_new(spark: SparkSession, root: str, as_of, detections_path: str | None) -> DataFrame:
+    if detections_path:
+        return spark.read.schema(DETECTION_SCHEMA).parquet(detections_path)
+    return rule_evaluation_job(spark, root, as_of)
+
 
+def rule_evaluation_alerts_job(spark: SparkSession, root: str, as_of=JOB_AS_OF,
+                               detections_path: str | None = None) -> DataFrame:
+    """Open alerts raised by the rule evaluation, one per detection. Reads detections stored
+    at ``detections_path``, or evaluates the rules."""
+    return open_alerts(_stored_or_new(spark, root, as_of, detections_path))
 
-def relational_alert_overview_job(spark: SparkSession, root: str, as_of=JOB_AS_OF) -> DataFrame:
-    """Overview of the alerts raised by rule evaluation: newest open alert per
-    parameter decides its tier by the raising rule's severity."""
-    from spcflow.plans import alerts as alert_plans
 
-    det = rule_evaluation_job(spark, root, as_of)
-    det = materialize(det, "rule-detections")
-    rows = alert_plans.open_alerts(alert_table(det), detection_table(det), read_table(spark, root, "rule_instance"))
-    return alert_plans.alert_overview(alert_plans.latest_open_alerts(rows))
+def relational_alert_overview_job(spark: SparkSession, root: str, as_of=JOB_AS_OF,
+                                  detections_path: str | None = None) -> DataFrame:
+    """Parameters with open alerts from the rule evaluation, by tier: the newest alert of a
+    parameter decides. Takes detections as ``rule_evaluation_alerts_job`` does."""
+    raised = open_alerts(_stored_or_new(spark, root, as_of, detections_path))
+    return alerts.alert_overview(alerts.latest_open_alerts(raised))

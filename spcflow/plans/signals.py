@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spcflow import schemas
 from spcflow.functions import as_of_literal, hours_between
 from spcflow.operators.asof import asof_latest
 from spcflow.operators.facets import distinct_values, union_facets
@@ -185,7 +186,6 @@ def signal_reimport_dedup_job(spark: SparkSession, root: str, out_path: str | No
     """Write the cleaned table as a new snapshot and return it as read back."""
     path = out_path or run_folder(spark, "machine_signal-dedup")
     write_snapshot(signal_reimport_dedup(read_table(spark, root, "machine_signal")), path)
-    from spcflow import schemas
 
     return spark.read.schema(schemas.MACHINE_SIGNAL).parquet(path)
 
@@ -303,22 +303,32 @@ WHERE lower(trim(name, ' ' || chr(9) || chr(10) || chr(13))) = 'humidity' AND va
   AND (value_num < 30 OR value_num > 65)"""
 
 
-def target_deviation(signals: DataFrame, spec_limit: DataFrame, baseline: DataFrame | None = None,
-                     warn_pct: float = 5.0, crit_pct: float = 10.0) -> DataFrame:
-    """Readings deviating from their parameter's target by more than ``warn_pct``
-    (warning) or ``crit_pct`` (critical) percent.
+WARN_DEVIATION_PCT = 5.0
+CRITICAL_DEVIATION_PCT = 10.0
+
+
+def with_target_deviation(readings: DataFrame, spec_limit: DataFrame) -> DataFrame:
+    """``readings`` with ``target`` and ``deviation``, the distance from it in percent.
 
     The target of a reading is the midpoint of the strictest current specification
-    band matched for its machine and signal (both limits present); readings without
-    such a band, a NULL value or a zero target are not judged.
+    band matched for its machine and signal (both limits present). The deviation is NULL
+    without such a band, for a NULL value and for a target of zero.
     """
-    empty_base = spec_limit.sparkSession.createDataFrame([], "parameter_name string, machine_id long, lcl decimal(18,6), ucl decimal(18,6)")
-    r = attach_limit_envelope(signals.select("signal_id", "machine_id", "name", "ts", "value_num"), spec_limit,
-                              baseline if baseline is not None else empty_base)
+    no_baseline = spec_limit.sparkSession.createDataFrame([], schemas.BASELINE)
+    r = attach_limit_envelope(readings, spec_limit, no_baseline)
     target = ((F.col("env_lsl") + F.col("env_usl")) / F.lit(2)).cast(T.DecimalType(18, 6))
-    dev = F.try_divide(F.abs(F.col("value_num") - target) * F.lit(100), F.abs(target))
+    return r.select(*readings.columns, target.alias("target"),
+                    F.try_divide(F.abs(F.col("value_num") - target) * F.lit(100), F.abs(target)).alias("deviation"))
+
+
+def target_deviation(signals: DataFrame, spec_limit: DataFrame, warn_pct: float = WARN_DEVIATION_PCT,
+                     crit_pct: float = CRITICAL_DEVIATION_PCT) -> DataFrame:
+    """Readings deviating from their parameter's target by more than ``warn_pct``
+    (warning) or ``crit_pct`` (critical) percent."""
+    r = with_target_deviation(signals.select("signal_id", "machine_id", "name", "ts", "value_num"), spec_limit)
+    dev = F.col("deviation")
     level = F.when(dev > crit_pct, "critical").when(dev > warn_pct, "warning")
-    return r.select("signal_id", "machine_id", "name", "ts", "value_num", target.alias("target"),
+    return r.select("signal_id", "machine_id", "name", "ts", "value_num", "target",
                     F.round(dev, 4).cast(T.DoubleType()).alias("deviation_pct"), level.alias("level")) \
         .filter(F.col("level").isNotNull())
 
@@ -384,7 +394,6 @@ UNION ALL SELECT 'event_type', event_type, count(*) FROM maintenance_event WHERE
 def partitioned_signal_write_job(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Persist the signal table partitioned by UTC date and read it back under
     the declared schema widened by a nullable ``quality_flag``."""
-    from spcflow import schemas
     from spcflow.sources.partitioned import read_partitioned, write_partitioned_signals
 
     path = out_path or run_folder(spark, "machine_signal-by-date")
