@@ -6,8 +6,10 @@ stretches, and equal strings have equal anchors wherever they occur:
 
 1. Stretches whose anchor occurs once hold nothing repeated and go.
 2. Of equal stretches all but the first are repeated as a whole.
-3. Where different stretches share an anchor, as at the ends of a repeated passage, their
-   strings are compared one by one.
+3. Where different stretches share an anchor, as at the ends of a repeated passage, they are
+   cut into slices of eight neighbouring strings. Slices go or are marked like stretches, by
+   the bytes that their eight strings share.
+4. Only where slices with the same shared bytes differ are strings compared one by one.
 
 All comparisons are aggregates and joins on hashes of about 128 bits, so a passage that very
 many documents share is counted before it is shuffled. Documents are ordered by doc_id; rows
@@ -18,17 +20,21 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spcflow.llm.worker import bound_batches, worker_state
+from spcflow.llm.worker import Steps, bound_batches, worker_state
 from spcflow.session import materialize
 
 LENGTH = 100
 PIECE = 32
+# Strings in a slice; all of them hold the same CORE bytes.
+SLICE = 8
+CORE = LENGTH - SLICE + 1
 # Longer texts are read in blocks of so many bytes that overlap by LENGTH - 1.
 BLOCK = 1 << 20
 
@@ -50,14 +56,16 @@ class HashedBlock:
 
     def __init__(self, data: bytes):
         self.values, self.power, self.inverse = worker_state("byte powers", powers)
-        self.codes = self.values[np.frombuffer(data, np.uint8)]
+        self.bytes = np.frombuffer(data, np.uint8)
+        self.codes = self.values[self.bytes]
         self.sums = np.append(np.uint64(0), np.cumsum(self.codes * self.power[:len(data)]))
 
     def substrings(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
     def stretches(self) -> tuple[np.ndarray, ...]:
-        """First and last start of the strings of each stretch, hash of its anchor and of the stretch."""
+        """First and last start of the strings of each stretch, place of its anchor after the
+        first start, hash of the anchor and of the stretch."""
         n = len(self.codes)
         at = np.arange(n - PIECE + 1)
         pieces = self.substrings(at, at + PIECE)
@@ -71,9 +79,29 @@ class HashedBlock:
         anchor = (least & np.uint64(BLOCK * 2 - 1)).astype(np.int64)
         first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
         last = np.append(first[1:], len(anchor)) - 1
-        place = (anchor[first] - first).astype(np.uint64)
-        whole = mixed(self.substrings(first, last + LENGTH) + place)
-        return first, last, pieces[anchor[first]], whole
+        place = anchor[first] - first
+        whole = mixed(self.substrings(first, last + LENGTH) + place.astype(np.uint64))
+        return first, last, place, pieces[anchor[first]], whole
+
+    def slices(self, first: np.ndarray, last: np.ndarray, place: np.ndarray) -> dict[str, np.ndarray]:
+        """The slices of stretches. A string belongs to a slice by its distance to the anchor, so
+        equal strings are in like slices. ``least`` to ``most`` are the distances there are, less
+        those of the slice; ``left`` and ``right`` pack the bytes around the core, nearest lowest."""
+        near, far = place - (last - first), place
+        counts = far // SLICE - near // SLICE + 1
+        step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - near // SLICE, counts)
+        core = np.repeat(first + place, counts) - step * SLICE
+        least = np.maximum(np.repeat(near, counts) - step * SLICE, 0)
+        most = np.minimum(np.repeat(far, counts) - step * SLICE, SLICE - 1)
+        left, right = np.zeros(len(core), np.int64), np.zeros(len(core), np.int64)
+        for k in range(SLICE - 1):
+            before, after = most > k, SLICE - 1 - least > k
+            left[before] |= self.bytes[core[before] - 1 - k].astype(np.int64) << 8 * k
+            right[after] |= self.bytes[core[after] + CORE + k].astype(np.int64) << 8 * k
+        anchor = np.repeat(self.substrings(first + place, first + place + PIECE), counts)
+        shared = mixed(self.substrings(core, core + CORE) + step.astype(np.uint64))
+        return {"first": core - most, "anchor": anchor.view(np.int64), "core": shared.view(np.int64),
+                "least": least, "most": most, "left": left, "right": right}
 
 
 def blocks(data: bytes) -> Iterator[tuple[int, bytes]]:
@@ -93,35 +121,42 @@ def stretches_of(documents: DataFrame) -> DataFrame:
             found = []
             for doc_id, tie, data in zip(frame["doc_id"], frame["tie"], frame["data"]):
                 for start, part in blocks(data):
-                    first, last, anchor, whole = HashedBlock(part).stretches()
-                    found.append(pd.DataFrame({"doc_id": doc_id, "tie": tie, "first": first + start, "last": last + start,
-                                               "anchor": anchor.view(np.int64), "whole": whole.view(np.int64)}))
+                    first, last, place, anchor, whole = HashedBlock(part).stretches()
+                    found.append(pd.DataFrame({"doc_id": doc_id, "tie": tie, "first": first + start,
+                                               "last": last + start, "place": place, "anchor": anchor.view(np.int64), "whole": whole.view(np.int64)}))
             if found:
                 yield pd.concat(found)
 
     return keyed(documents).where(F.octet_length("data") >= LENGTH).mapInPandas(
-        read, "doc_id long, tie long, first long, last long, anchor long, whole long")
+        read, "doc_id long, tie long, first long, last long, place byte, anchor long, whole long")
 
 
-def strings_of(documents: DataFrame, stretches: DataFrame) -> DataFrame:
-    """A row for each string that starts in one of the stretches."""
-    lists = stretches.groupBy("doc_id", "tie").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("parts"))
+def slices_of(documents: DataFrame, stretches: DataFrame) -> DataFrame:
+    lists = stretches.groupBy("doc_id", "tie").agg(F.collect_list(F.struct("first", "last", "place")).alias("parts"))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            found = []
             for doc_id, tie, data, parts in zip(frame["doc_id"], frame["tie"], frame["data"], frame["parts"]):
-                table = np.array([(p["first"], p["last"], p["anchor"]) for p in parts], np.int64)
+                table = np.array([(p["first"], p["last"], p["place"]) for p in parts], np.int64)
                 for start, part in blocks(data):
                     own = table[(table[:, 0] >= start) & (table[:, 1] + LENGTH <= start + len(part))]
-                    counts = own[:, 1] - own[:, 0] + 1
                     if len(own):
-                        at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - own[:, 0], counts) - start
-                        yield pd.DataFrame({"doc_id": doc_id, "tie": tie, "first": at + start,
-                                            "anchor": np.repeat(own[:, 2], counts),
-                                            "whole": HashedBlock(part).substrings(at, at + LENGTH).view(np.int64)})
+                        slices = pd.DataFrame(HashedBlock(part).slices(own[:, 0] - start, own[:, 1] - start, own[:, 2]))
+                        found.append(slices.assign(doc_id=doc_id, tie=tie, first=slices["first"] + start))
+            if found:
+                yield pd.concat(found)
 
     return with_lists(documents, lists, "inner").mapInPandas(
-        read, "doc_id long, tie long, first long, anchor long, whole long")
+        read, "doc_id long, tie long, first long, anchor long, core long, least byte, most byte, left long, right long")
+
+
+def strings_of(slices: DataFrame) -> DataFrame:
+    """A row for each string of the slices, with the bytes that it has around the core."""
+    low_bytes = lambda column, n: F.expr(f"{column} & (shiftleft(1L, 8 * ({n})) - 1)")
+    return slices.withColumn("at", F.explode(F.sequence(F.col("least").cast("int"), F.col("most").cast("int")))).select(
+        "doc_id", "tie", (F.col("first") + F.col("most") - F.col("at")).alias("first"), "anchor", "core", "at",
+        low_bytes("left", "at").alias("left"), low_bytes("right", f"{SLICE - 1} - at").alias("right"))
 
 
 def with_lists(documents: DataFrame, lists: DataFrame, how: str) -> DataFrame:
@@ -129,28 +164,44 @@ def with_lists(documents: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return keyed(documents).alias("d").join(lists.alias("l"), same, how).select("d.*", "l.parts")
 
 
-def not_first(rows: DataFrame, purpose: str) -> DataFrame:
-    """Rows (of anchor and whole) that equal an earlier one, marked in ``again``."""
+def in_company(rows: DataFrame, keys: list[str], steps: Steps) -> DataFrame:
+    """The rows whose keys occur more than once."""
+    several = steps.write(rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").drop("n"), "several")
+    return steps.write(rows.join(several, keys), "in-company", done=[several])
+
+
+def judged(rows: DataFrame, keys: list[str], steps: Steps) -> DataFrame:
+    """The rows, those that equal an earlier one in ``keys`` marked in ``again``."""
     place = F.struct("doc_id", "tie", "first")
-    earliest = materialize(rows.groupBy("anchor", "whole").agg(F.min(place).alias("least"), F.count("*").alias("n"))
-                           .where("n > 1").drop("n"), purpose)
-    return rows.join(earliest, ["anchor", "whole"], "left").withColumn(
-        "again", F.col("least").isNotNull() & (place > F.col("least"))).drop("least")
+    earliest = steps.write(rows.groupBy(*keys).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+                           .where("n > 1").drop("n"), "earliest")
+    marked = rows.join(earliest, keys, "left").withColumn(
+        "again", F.col("earliest").isNotNull() & (place > F.col("earliest"))).drop("earliest")
+    return steps.write(marked, "judged", done=[earliest, rows])
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """Spans of bytes (doc_id, tie, start, end) that cover what is repeated; they may overlap."""
+    """Spans of bytes (doc_id, tie, start, end) that cover what is repeated, apart from each other."""
     bound_batches(documents.sparkSession)
-    every = stretches_of(documents)
-    several = materialize(every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
-    shared = materialize(every.join(several, "anchor"), "shared-stretches")
-    judged = materialize(not_first(shared, "equal-stretches"), "judged-stretches")
-    firsts = judged.where("not again")
-    differing = materialize(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "differing")
-    strings = materialize(strings_of(documents, firsts.join(differing, "anchor")), "strings")
-    spans = judged.where("again").select("doc_id", "tie", "first", "last") \
-        .unionByName(not_first(strings, "equal-strings").where("again").select("doc_id", "tie", "first", F.col("first").alias("last")))
-    return spans.select("doc_id", "tie", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
+    steps = Steps(documents.sparkSession)
+    stretches = judged(in_company(stretches_of(documents), ["anchor"], steps), ["anchor", "whole"], steps)
+    differing = in_company(stretches.where("not again"), ["anchor"], steps)
+    cut = steps.write(slices_of(documents, differing), "slices", done=[differing])
+    shared = in_company(cut, ["anchor", "core"], steps)
+    steps.remove(cut)
+    slices = judged(shared, ["anchor", "core", "least", "most", "left", "right"], steps)
+    differing = in_company(slices.where("not again"), ["anchor", "core"], steps)
+    strings = judged(steps.write(strings_of(differing), "strings", done=[differing]),
+                     ["anchor", "core", "at", "left", "right"], steps)
+    last = {"last": stretches, "first + most - least": slices, "first": strings}
+    spans = [rows.where("again").selectExpr("doc_id", "tie", "first as start", f"{end} + {LENGTH} as end")
+             for end, rows in last.items()]
+    before = Window.partitionBy("doc_id", "tie").orderBy("start", "end")
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    runs = reduce(DataFrame.unionByName, spans).withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True))) \
+        .withColumn("run", F.sum(F.col("new").cast("int")).over(before.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy("doc_id", "tie", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+    return steps.write(runs, "runs", done=[stretches, slices, strings])
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

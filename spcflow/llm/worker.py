@@ -1,5 +1,5 @@
 """Helpers for code that runs inside Python workers: state kept between tasks, and
-files in the shared folder."""
+files and tables in the shared folder."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from collections.abc import Callable, Iterator
 
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from spcflow.session import run_folder
 
 
 def worker_state(name: str, make: Callable[[], object]) -> object:
@@ -42,6 +44,31 @@ class Shared:
         return self.loaded[0]
 
 
+class Steps:
+    """Tables between the steps of one job. They are written to the shared folder, so a lost
+    executor costs no earlier step, and removed once a later table holds what is needed."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.written: list[tuple[DataFrame, str]] = []
+
+    def write(self, table: DataFrame, purpose: str, done: list[DataFrame] = ()) -> DataFrame:
+        """Write a table and continue from the copy; tables in ``done`` aren't needed after it."""
+        path = run_folder(self.spark, purpose)
+        table.write.mode("errorifexists").parquet(path)
+        copy = self.spark.read.schema(table.schema).parquet(path)
+        self.written.append((copy, path))
+        self.remove(*done)
+        return copy
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Remove tables that this object wrote."""
+        for copy, path in [w for w in self.written if any(w[0] is t for t in tables)]:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.written = [w for w in self.written if not any(w[0] is t for t in tables)]
+
+
 def shared_file(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a URI or absolute path; local files are memory-mapped."""
     system, path = fs.FileSystem.from_uri(uri)
