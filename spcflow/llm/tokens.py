@@ -56,7 +56,7 @@ class PieceEncoder:
         new = list({p for of_text in pieces for p in of_text if p not in known})
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
-            encoded = self.tokenizer.encode_batch([p.decode("utf-8") for p in part], add_special_tokens=False)
+            encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in part], add_special_tokens=False)
             known.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(part, encoded))
         return [b"".join(map(known.__getitem__, of_text)) for of_text in pieces]
 
