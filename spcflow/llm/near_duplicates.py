@@ -4,11 +4,11 @@ Documents are sets of five-word shingles weighted by TF-IDF. Improved consistent
 sampling draws signatures that agree with the probability of the weighted Jaccard
 similarity; signatures are cut into bands, and texts that share a band are candidates.
 
-Inside a band group no pairs are listed: each text is held against two members, the most
-connected one (whose bands are shared most, as the original of many variants is) and one
-chosen by a hash. Candidates are confirmed by their exact Jaccard similarity, weighted or of
-the plain sets, whichever is larger, and confirmed links are joined into classes. Exact copies share one fingerprint and are
-never compared.
+Inside a band group every text is compared with every other, by their exact Jaccard
+similarity, weighted or of the plain sets, whichever is larger. Large groups are cut into
+blocks, and each pair of blocks is a unit of work of its own. No pairs are listed: a unit
+returns how many links each text has and one text that it is connected with, and these are
+joined into classes. Exact copies share one fingerprint and are never compared.
 
 Words are runs of digits, ASCII letters (case folded) and non-ASCII characters; a text of
 fewer than five words is one shingle. Texts without words match exact copies only. A NULL
@@ -39,8 +39,11 @@ BANDS, ROWS = 16, 4
 # (mean document length / COMMON) shingles are more common, which bounds their table.
 COMMON = 0.01
 TABLE = 1 << 16
-# Members of a group that one task compares with its central text before the next task starts.
-COMPARED_TOGETHER = 2_000
+# Texts and characters in a block of a group; two blocks are compared at a time.
+BLOCK_TEXTS, BLOCK_CHARACTERS = 500, 8_000_000
+# Cells of the tables of texts and shingles that are multiplied at a time.
+CELLS = 4_000_000
+HASH_BITS = np.uint64(48)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -158,7 +161,7 @@ def fingerprint(text: str) -> Column:
 
 
 def banded(documents: DataFrame, weights: Weights) -> DataFrame:
-    """Columns id, print (of the text) and bands of every document with a text."""
+    """Columns id, print and length (of the text) and bands of every document with a text."""
     weights = Shared(documents.sparkSession, weights)
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,60 +176,113 @@ def banded(documents: DataFrame, weights: Weights) -> DataFrame:
                     keys = sampler.bands(hashes, weights.get().of(hashes, counts), begins).view(np.int64)
                     for i, row in zip(np.flatnonzero(some), keys):
                         bands[i] = row
-                yield pd.DataFrame({"id": part["id"], "print": part["print"], "bands": bands})
+                yield pd.DataFrame({"id": part["id"], "print": part["print"], "length": part["text"].str.len(), "bands": bands})
 
     return documents.where("text is not null").select(F.col("doc_id").alias("id"), fingerprint("text").alias("print"), "text") \
-        .mapInPandas(sign, "id long, print binary, bands array<long>")
-
-
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of fingerprints to compare, from the bands of distinct texts; b is central."""
-    keys = materialize(texts.select("print", F.posexplode("bands").alias("band", "key"))
-                       .select("print", F.xxhash64("band", "key").alias("key")), "bands")
-    shared = materialize(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "shared-bands")
-    members = materialize(keys.join(shared, "key"), "band-members")
-    reach = members.groupBy("print").agg(F.sum("size").alias("reach"))
-    members = materialize(members.join(reach, "print").select("key", "print", "reach"), "band-reach")
-    central = materialize(members.groupBy("key").agg(
-        F.max(F.struct("reach", "print"))["print"].alias("most"),
-        F.min(F.struct(F.xxhash64("key", "print").alias("h"), "print"))["print"].alias("any")), "band-centres")
-    pairs = members.join(central, "key").select(F.col("print").alias("a"), F.explode(F.array("most", "any")).alias("b"))
-    return pairs.where("a != b").distinct()
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
-    """The pairs whose texts have at least this similarity. ``texts`` has one
-    row (print, text) for each fingerprint in the pairs. Texts travel to their central one,
-    which is sent along once for every few thousand of them."""
-    weights = Shared(pairs.sparkSession, weights)
-    loads = pairs.groupBy("b").agg(F.ceil(F.count("*") / COMPARED_TOGETHER).cast("int").alias("parts"))
-    sent = pairs.join(materialize(loads, "central-texts"), "b").select(
-        "b", F.col("a").alias("print"), F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part"))
-    centres = loads.select("b", F.col("b").alias("print"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    rows = sent.unionByName(centres).join(texts, "print").repartition("b", "part") \
-        .sortWithinPartitions("b", "part", F.col("print") != F.col("b"))
+        .mapInPandas(sign, "id long, print binary, length long, bands array<long>")
+
+
+def band_groups(texts: DataFrame) -> DataFrame:
+    """Members of the groups of distinct texts that share a band: band, key, print and blocks
+    (how many the group is cut into). Of groups with the same members the first band's stays."""
+    keys = materialize(texts.select("print", "length", F.posexplode("bands").alias("band", "key")), "bands")
+    members = [F.bit_xor(F.xxhash64("print", F.lit(k))).alias(f"members_{k}") for k in range(2)]
+    shared = keys.groupBy("band", "key").agg(F.count("*").alias("size"), F.sum("length").alias("length"), *members).where("size > 1")
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_TEXTS, F.col("length") / BLOCK_CHARACTERS)).cast("int")
+    first = shared.groupBy("size", "length", "members_0", "members_1").agg(F.min(F.struct("band", "key")).alias("first")) \
+        .select("first.*", blocks.alias("blocks"))
+    return keys.join(materialize(first, "band-groups"), ["band", "key"]).select("band", "key", "print", "blocks")
+
+
+def similarities(texts: list[tuple[np.ndarray, np.ndarray]], weights: Weights) -> np.ndarray:
+    """Similarity of each text to each, from their distinct shingles and how often these occur."""
+    hashes, counts = (np.concatenate(x) for x in zip(*texts))
+    owner = np.repeat(np.arange(len(texts)), [len(h) for h, _ in texts])
+    # A shingle is a feature for every count that it reaches, worth what that count adds to its
+    # weight. The features that two texts share then add up to the lesser of their weights.
+    reached, level = np.unique(counts, return_inverse=True)
+    level += 1
+    step = np.arange(level.sum()) - np.repeat(np.cumsum(level) - level, level)
+    keys = np.repeat(hashes, level) | (step.astype(np.uint64) << HASH_BITS)
+    owner = np.repeat(owner, level)
+    features, feature = np.unique(keys, return_inverse=True)
+    single = features & ((np.uint64(1) << HASH_BITS) - np.uint64(1))
+    worth = weights.of(single, np.ones(len(single), np.int64)).astype(float)
+    worth *= np.diff(1 + np.log(reached), prepend=0)[(features >> HASH_BITS).astype(np.int64)]
+    worth = np.stack([worth, features >> HASH_BITS == 0])
+    own = np.stack([np.bincount(owner, w[feature], len(texts)) for w in worth])
+    both = np.zeros((2, len(texts), len(texts)))
+    shared = np.bincount(feature) > 1
+    place, worth = np.cumsum(shared) - 1, worth[:, shared]
+    owner, place = owner[shared[feature]], place[feature[shared[feature]]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    width = max(CELLS // len(texts), 1)
+    for start in range(0, worth.shape[1], width):
+        part = slice(*np.searchsorted(place, [start, start + width]))
+        has = np.zeros((len(texts), min(width, worth.shape[1] - start)))
+        has[owner[part], place[part] - start] = 1
+        for k in range(2):
+            both[k] += (has * worth[k, start:start + width]) @ has.T
+    return (both / np.maximum(own[:, :, None] + own[:, None, :] - both, 1e-9)).max(axis=0)
+
+
+def least_connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links the first row that it is connected with."""
+    least = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        new = np.arange(len(linked)) == i if least[i] < 0 else np.zeros(0, bool)
+        while new.any():
+            least[new] = i
+            new = linked[new].any(axis=0) & (least < 0)
+    return least
+
+
+def confirmed(groups: DataFrame, texts: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+    """Texts that have at least this similarity to others of their band groups: print, n_links
+    and other (a text connected with it, or itself), in one row or several whose n_links add
+    up. ``texts`` has one row (print, bands, text) for each fingerprint in the groups."""
+    weights = Shared(groups.sparkSession, weights)
+    unit = ["band", "key", "low", "high"]
+    own, other = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"), F.col("other_block")
+    rows = groups.withColumn("block", own).withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("band", "key", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"), "block", "print") \
+        .join(texts, "print").repartition(*unit).sortWithinPartitions(*unit)
+
+    def links(members: list[tuple]) -> pd.DataFrame:
+        band, low, high = members[0][0][0], *members[0][0][2:]
+        _, blocks, prints, bands, sets = zip(*members)
+        blocks, bands = np.array(blocks), np.stack(bands)
+        # Each pair is compared in the first band that it shares, and in one pair of blocks.
+        wanted = blocks[:, None] != blocks if low != high else ~np.eye(len(blocks), dtype=bool)
+        for k in range(band):
+            wanted &= bands[:, k, None] != bands[:, k]
+        if not wanted.any():
+            return pd.DataFrame({"print": [], "other": [], "n_links": []})
+        linked = wanted & (similarities(sets, weights.get()) >= similarity * (1 - 1e-9))
+        n, least = linked.sum(axis=0), least_connected(linked)
+        some = np.flatnonzero(n)
+        return pd.DataFrame({"print": [prints[i] for i in some], "other": [prints[i] for i in least[some]], "n_links": n[some]})
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, centre = None, None
+        members, found = [], []
         for frame in frames:
-            links = []
             for part in by_size(frame, "text", 1_000_000):
                 hashes, counts, starts = shingles(list(part["text"]))
-                weight = weights.get().of(hashes, counts).astype(float)
                 for i, row in enumerate(part.itertuples()):
-                    own = hashes[starts[i]:starts[i + 1]], weight[starts[i]:starts[i + 1]]
-                    if row.print == row.b:
-                        group, centre = (row.b, row.part), own
-                    elif group == (row.b, row.part):
-                        _, x, y = np.intersect1d(centre[0], own[0], assume_unique=True, return_indices=True)
-                        both = np.minimum(centre[1][x], own[1][y]).sum()
-                        weighted = both / max(centre[1].sum() + own[1].sum() - both, 1e-9)
-                        alike = max(weighted, len(x) / max(len(centre[0]) + len(own[0]) - len(x), 1))
-                        if alike >= similarity * (1 - 1e-9):
-                            links.append((row.print, row.b, alike))
-            yield pd.DataFrame(links, columns=["a", "b", "similarity"])
+                    now = row.band, row.key, row.low, row.high
+                    if members and members[0][0] != now:
+                        found.append(links(members))
+                        members = []
+                    one = slice(starts[i], starts[i + 1])
+                    members.append((now, row.block, row.print, row.bands, (hashes[one].copy(), counts[one].copy())))
+            if found:
+                yield pd.concat(found)
+                found = []
+        if members:
+            yield links(members)
 
-    return rows.select("b", "part", "print", "text").mapInPandas(compare, "a binary, b binary, similarity double")
+    return rows.select(*unit, "block", "print", "bands", "text").mapInPandas(compare, "print binary, other binary, n_links long")
 
 
 def joined_classes(links: DataFrame) -> DataFrame:
@@ -253,16 +309,17 @@ def duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> D
     in the class), n_links (confirmed links of its text to others). Repeated rows stay."""
     weights = learn_weights(documents)
     signed = materialize(banded(documents, weights), "signatures")
-    texts = materialize(signed.groupBy("print", "bands").agg(F.min("id").alias("first"), F.count("*").alias("copies")),
-                        "distinct-texts")
-    pairs = materialize(candidates(texts), "pairs")
-    wanted = pairs.select(F.col("a").alias("print")).union(pairs.select("b")).distinct().join(texts, "print") \
-        .select("print", F.col("first").alias("doc_id"))
+    texts = materialize(signed.groupBy("print", "bands").agg(
+        F.min("id").alias("first"), F.first("length").alias("length"), F.count("*").alias("copies")), "distinct-texts")
+    groups = materialize(band_groups(texts), "band-members")
+    wanted = groups.select("print").distinct().join(texts, "print").select("print", "bands", F.col("first").alias("doc_id"))
     rows = documents.select("doc_id", "text", fingerprint("text").alias("print"))
-    whole = rows.join(broadcast_if_small(materialize(wanted, "compared")), ["doc_id", "print"]).dropDuplicates(["print"]).select("print", "text")
-    links = materialize(confirmed(pairs, whole, weights, similarity), "confirmed")
-    degree = links.select(F.explode(F.array("a", "b")).alias("print")).groupBy("print").agg(F.count("*").alias("n_links"))
-    labels = joined_classes(links).join(texts.select(F.col("print").alias("node"), "first"), "node")
+    whole = rows.join(broadcast_if_small(materialize(wanted, "compared")), ["doc_id", "print"]).dropDuplicates(["print"]) \
+        .select("print", "bands", "text")
+    links = materialize(confirmed(groups, whole, weights, similarity), "confirmed")
+    degree = links.groupBy("print").agg(F.sum("n_links").alias("n_links"))
+    edges = links.where("print != other").select(F.col("print").alias("a"), F.col("other").alias("b"))
+    labels = joined_classes(edges).join(texts.select(F.col("print").alias("node"), "first"), "node")
     least = labels.groupBy("label").agg(F.min("first").alias("class_id"))
     linked = labels.join(least, "label").select(F.col("node").alias("print"), "class_id").join(degree, "print")
     known = texts.join(linked, "print", "left").where("copies > 1 or class_id is not null") \

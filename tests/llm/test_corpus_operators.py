@@ -67,6 +67,26 @@ def test_near_duplicates_equal_brute_force(documents):
     assert near_duplicates.one_of_each(documents([])).count() == 0
 
 
+def test_all_texts_of_a_band_group_are_compared(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    base, new = prose(5, 300).split(), prose(6, 300).split()
+    # Versions of one text, each with three more of its words rewritten; the last ones share little with the first.
+    rows = [(k, " ".join(new[:3 * k] + base[3 * k:])) for k in range(60)] + [(100, prose(7, 50) + " kana" * 40)]
+    weights = near_duplicates.learn_weights(documents(rows))
+    sets = []
+    for _, text in rows:
+        hashes, counts, _ = near_duplicates.shingles([text])
+        sets.append((dict(zip(hashes, weights.of(hashes, counts).astype(float)))))
+
+    def alike(a, b):
+        both = sum(min(a[x], b[x]) for x in a.keys() & b.keys())
+        return max(both / (sum(a.values()) + sum(b.values()) - both), len(a.keys() & b.keys()) / len(a.keys() | b.keys()))
+    links = {i: sum(alike(a, b) >= 0.8 for b in sets if b is not a) for (i, _), a in zip(rows, sets)}
+    got = near_duplicates.duplicate_classes(documents(rows)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {**dict.fromkeys(range(60), 0), 100: 100}
+    assert {r.doc_id: r.n_links for r in got} == links and max(links.values()) > 10
+
+
 def test_contamination_equals_brute_force(documents, spark):
     items = [(1, prose(1, 25)), (2, prose(2, 4)), (3, None), (4, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
