@@ -98,7 +98,9 @@ class Weights:
 
 def learn_weights(documents: DataFrame, common: float = COMMON) -> Weights:
     """Document frequencies over all documents. Each block of documents reports the shingles
-    that hold more than half the share ``common`` there, which misses no common shingle."""
+    that hold more than half the share ``common`` there. What the blocks leave out is at most
+    the other half, so every common shingle is among those reported for more than half the
+    share of all documents. These are then counted in all of them."""
 
     def report(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -110,8 +112,21 @@ def learn_weights(documents: DataFrame, common: float = COMMON) -> Weights:
 
     bound_batches(documents.sparkSession)
     total = documents.count()
-    often = documents.select("text").mapInPandas(report, "shingle long, n long").groupBy("shingle") \
-        .agg(F.sum("n").alias("n")).where(F.col("n") > common * total).toPandas()
+    reported = documents.select("text").mapInPandas(report, "shingle long, n long").groupBy("shingle") \
+        .agg(F.sum("n").alias("n")).where(F.col("n") > common / 2 * total).toPandas()
+    likely = Shared(documents.sparkSession, np.sort(reported["shingle"].to_numpy(np.int64).view(np.uint64)))
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(len(likely.get()) + 1, np.int64)
+        for frame in frames:
+            for part in by_size(frame, "text", 4_000_000):
+                hashes, _, _ = shingles(list(part["text"]))
+                at = np.searchsorted(likely.get(), hashes)
+                n += np.bincount(at[np.append(likely.get(), np.uint64(0))[at] == hashes], minlength=len(n))
+        yield pd.DataFrame({"shingle": likely.get().view(np.int64), "n": n[:-1]})
+
+    often = documents.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle") \
+        .agg(F.sum("n").alias("n")).where(F.col("n") > common * total).toPandas() if len(reported) else reported
     often = often.assign(shingle=often["shingle"].to_numpy(np.int64).view(np.uint64)).sort_values("shingle")
     # Damped to between a half and 1: what a large group of copies shares is common, too, and
     # must not lose its weight against the few words in which the copies differ.

@@ -87,6 +87,16 @@ def test_all_texts_of_a_band_group_are_compared(documents, monkeypatch):
     assert {r.doc_id: r.n_links for r in got} == links and max(links.values()) > 10
 
 
+def test_common_shingles_are_counted_in_all_documents(documents):
+    # In 2 % of the first half and 0.4 % of the second.
+    rows = [(i, "one two three four five" if i < 10 or i >= 998 else prose(i, 12)) for i in range(1_000)]
+    rows = [rows[i] for i in (*range(0, 5), *range(10, 255), *range(5, 10), *range(255, 1_000))]
+    weights = near_duplicates.learn_weights(documents(rows).repartition(1).sortWithinPartitions("doc_id"))
+    parts = near_duplicates.learn_weights(documents(rows))
+    shingle = near_duplicates.shingles(["one two three four five"])[0][0]
+    assert shingle in weights.common and shingle in parts.common and (weights.idf == parts.idf).all()
+
+
 def test_contamination_equals_brute_force(documents, spark):
     items = [(1, prose(1, 25)), (2, prose(2, 4)), (3, None), (4, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
