@@ -6,7 +6,8 @@ Kinds and what confirms them:
 - ip: four numbers of at most 255;
 - card: 14 to 19 digits that pass the Luhn check;
 - phone: 10 to 15 digits after a plus sign;
-- iban: 15 to 34 characters that pass the mod-97 check.
+- iban: as many characters as its country's account numbers have (15 to 34 if the country isn't
+  listed) that pass the mod-97 check.
 
 Matches of one kind are the leftmost ones that do not overlap; a match that is not
 confirmed is dropped and not tried again from a later start. A NULL text holds nothing.
@@ -20,13 +21,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Country codes by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN_COUNTRIES = "|".join(IBAN_LENGTHS.values())
+# A code that isn't listed may have any length, up to where a listed one begins.
+IBAN_FORMS = [f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items()] + [
+    rf"(?!{IBAN_COUNTRIES})[A-Z]{{2}}[0-9]{{2}}(?: ?(?!\b(?:{IBAN_COUNTRIES})[0-9]{{2}})[A-Z0-9]){{11,30}}"]
+
 # Possessive quantifiers and look-behinds keep the search linear; they match what the plain forms do.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b",
+    "iban": rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(IBAN_FORMS)})\b",
 }
 KINDS = list(PATTERNS)
 BASE_KINDS = 4  # the first four kinds; iban comes on top

@@ -162,6 +162,14 @@ def test_personal_data(documents):
     assert scores["card"] > personal_data.SCORE["card"]
 
 
+def test_account_numbers_end_where_their_country_says(documents):
+    # Published sample numbers, in made-up invoice lines.
+    one, two = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    rows = [(1, f"{one} BIC DEUTDEFF"), (2, f"{two} {one} 2024 TOTAL"), (3, f"{one[:-1]}3 BIC DEUTDEFF")]
+    found = sorted((r.doc_id, r.match) for r in personal_data.find_personal_data(documents(rows)).collect() if r.kind == "iban")
+    assert found == [(1, one), (2, two), (2, one)]
+
+
 def test_sources_meet_their_targets(documents):
     rows = [(i, prose(i, 20), "en", "large" if i % 10 else "small") for i in range(2_000)]
     mixed = mixing.mix_sources(documents(rows), {"large": 1, "small": 1})
