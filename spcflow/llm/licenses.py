@@ -1,14 +1,16 @@
 """Licence notices in documents, found by conditional compression.
 
-Passages around licence terms are compressed alone and with each licence wording as a raw
-zstandard dictionary. The wordings that save most are ranked, and a winner is confirmed by
-its exact differences from the passage: few words may be missing, and none that names a
-licence or a version may be missing or added.
+Around licence terms, runs of three words that a licence wording has too show where it may
+stand, across line ends and comment signs. That stretch is compressed alone and with the
+wording as a raw zstandard dictionary. Every wording that saves enough is confirmed by its
+exact differences from the stretch: few words may be missing, and none that names a licence
+or a version may be missing or added. Numbers of clauses don't count.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -61,14 +63,18 @@ WORDINGS = {
 # Words that tell one licence from another; numbers count as well.
 NAMING = frozenset("apache mit gnu general lesser affero bsd cc by sa nc nd attribution sharealike noncommercial neither".split())
 TERMS = re.compile(r"licen[sc]e|permission is hereby|redistribut|creative commons|\bCC BY", re.IGNORECASE)
-REACH = 400  # characters kept around a term, and the gap that joins two terms into one passage
+REACH = 1_500  # characters kept on both sides of a term, more than the longest wording has
+RUN = 3  # words in a run
+LEAST_RUNS = 0.3  # share of a wording's runs that a stretch must have to be looked at
 LEAST_SAVING = 0.3
 LEAST_COVERED = 0.9
-RANKED = 3
+TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", re.IGNORECASE | re.ASCII)
+# An added number after one of these is a version, elsewhere that of a clause.
+VERSIONED = frozenset("version versions v license licence gpl lgpl agpl apache mpl by sa nc nd".split())
 
 
 def terms_of(text: str) -> list[str]:
-    return re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", text.lower())
+    return [x.lower() for x in TERM.findall(text)]
 
 
 class Wording:
@@ -77,62 +83,85 @@ class Wording:
         dictionary = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
 
-    def differences(self, words: list[str]) -> tuple[list[str], list[str]]:
-        """Words of this wording that the passage lacks, and words that it has in between."""
+    def compare(self, words: list[str]) -> tuple[int, int, list[str], list[str]]:
+        """Where this wording begins and ends in a stretch of words, which of its words are
+        missing there, and which are added in between, without numbers of clauses."""
         same = [x for x in SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks() if x.size]
         if not same:
-            return self.words, []
+            return 0, 0, self.words, []
         kept = {i for x in same for i in range(x.a, x.a + x.size)}
         matched = {i for x in same for i in range(x.b, x.b + x.size)}
-        return ([w for i, w in enumerate(self.words) if i not in kept],
-                [words[i] for i in range(same[0].b, same[-1].b + same[-1].size) if i not in matched])
+        start, end = same[0].b, same[-1].b + same[-1].size
+        added = [words[i] for i in range(start, end) if i not in matched
+                 and not (words[i].isdigit() and len(words[i]) < 3 and words[i - 1] not in VERSIONED)]
+        return start, end, [w for i, w in enumerate(self.words) if i not in kept], added
 
 
 def load_wordings() -> tuple:
     plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
-    return plain, [Wording(licence, text) for licence, texts in WORDINGS.items() for text in texts]
+    wordings = [Wording(licence, text) for licence, texts in WORDINGS.items() for text in texts]
+    runs = defaultdict(list)
+    for k, wording in enumerate(wordings):
+        for i in range(len(wording.words) - RUN + 1):
+            runs[tuple(wording.words[i:i + RUN])].append((k, i))
+    return plain, wordings, dict(runs)
 
 
 def passages(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches of text around licence terms, cut at line ends where these are near."""
+    """Stretches of text around licence terms; those that touch are one."""
     start = end = None
     for term in TERMS.finditer(text):
-        line = text.rfind("\n", max(0, term.start() - REACH), term.start()) + 1 or max(0, term.start() - REACH)
-        stop = text.find("\n", term.end(), term.end() + REACH)
-        stop = min(len(text), term.end() + REACH) if stop < 0 else stop
-        if end is not None and line <= end + 1:
-            end = max(end, stop)
-            continue
-        if end is not None:
+        if end is not None and term.start() - REACH > end:
             yield start, end
-        start, end = line, stop
+            start = None
+        start = max(0, term.start() - REACH) if start is None else start
+        end = min(len(text), term.end() + REACH)
     if end is not None:
         yield start, end
 
 
+def places(words: list[str], wordings: list[Wording], runs: dict) -> Iterator[tuple[Wording, int, int]]:
+    """Wordings with the stretches of words in which they may stand."""
+    begins = defaultdict(list)
+    for at, run in enumerate(zip(*(words[k:] for k in range(RUN)))):
+        for k, i in runs.get(run, ()):
+            begins[k].append((at - i, i))
+    for k, found in begins.items():
+        wording = wordings[k]
+        size = len(wording.words)
+        slack, group = size // 5, []
+        for begin, i in [*sorted(found), (len(words) + size + slack, 0)]:
+            if group and begin - group[-1][0] > slack:
+                if len({x for _, x in group}) >= LEAST_RUNS * (size - RUN + 1):
+                    yield wording, max(0, group[0][0]), min(len(words), group[-1][0] + size)
+                group = []
+            group.append((begin, i))
+
+
 def licences_in(text: str | None) -> list[tuple[int, int, str, float, str]]:
-    """Confirmed notices of a text: start, end, licence, share of bytes saved, missing words."""
-    plain, wordings = worker_state("licence wordings", load_wordings)
+    """Confirmed notices of a text: start, end, licence, share of bytes saved, missing words.
+    Of notices of one licence that overlap, the longest stays."""
+    plain, wordings, runs = worker_state("licence wordings", load_wordings)
     found = []
-    for start, end in passages(text or ""):
-        data, words = text[start:end].encode("utf-8"), terms_of(text[start:end])
-        alone = len(plain.compress(data))
-        # A wording can save no more than its own length; long passages are judged by that.
-        ranked = sorted(((alone - len(w.compressor.compress(data))) / min(alone, len(" ".join(w.words))), i)
-                        for i, w in enumerate(wordings))[::-1]
-        seen = set()
-        for saving, i in ranked:
-            wording = wordings[i]
-            if saving < LEAST_SAVING or len(seen) >= RANKED:
-                break
-            if wording.licence in seen:
+    for begin, stop in passages(text or ""):
+        spans = [(begin + x.start(), begin + x.end()) for x in TERM.finditer(text[begin:stop])]
+        words = [text[a:b].lower() for a, b in spans]
+        for wording, low, high in places(words, wordings, runs):
+            first, last, missing, added = wording.compare(words[low:high])
+            if len(missing) > (1 - LEAST_COVERED) * len(wording.words) or any(w in NAMING or w[0].isdigit() for w in missing + added):
                 continue
-            missing, added = wording.differences(words)
-            if len(missing) <= (1 - LEAST_COVERED) * len(wording.words) and not any(
-                    w in NAMING or w[0].isdigit() for w in missing + added):
-                seen.add(wording.licence)
+            start, end = spans[low + first][0], spans[low + last - 1][1]
+            data = " ".join(text[start:end].split()).encode("utf-8")
+            alone = len(plain.compress(data))
+            saving = (alone - len(wording.compressor.compress(data))) / alone
+            if saving >= LEAST_SAVING:
                 found.append((start, end, wording.licence, float(saving), " ".join(missing)))
-    return found
+    kept, ends = [], {}
+    for notice in sorted(found, key=lambda x: (x[2], x[0], -x[1])):
+        if notice[0] >= ends.get(notice[2], 0):
+            kept.append(notice)
+            ends[notice[2]] = notice[1]
+    return sorted(kept, key=lambda x: (x[0], -x[3]))
 
 
 def scan_licences(documents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -190,3 +191,11 @@ def test_sources_meet_their_targets(documents):
 ])
 def test_licences(text, found):
     assert [x[2] for x in licenses.licences_in(text)] == found
+
+
+def test_wrapped_licence_notices_are_found():
+    for licence, texts in licenses.WORDINGS.items():
+        for text in texts:
+            for width, sign in ((30, "# "), (72, " * "), (72, "")):
+                wrapped = "\n".join(sign + line for line in textwrap.wrap(text, width))
+                assert licence in [x[2] for x in licenses.licences_in(f"some code\n{wrapped}\nmore code")], (licence, wrapped)
