@@ -199,3 +199,8 @@ def test_wrapped_licence_notices_are_found():
             for width, sign in ((30, "# "), (72, " * "), (72, "")):
                 wrapped = "\n".join(sign + line for line in textwrap.wrap(text, width))
                 assert licence in [x[2] for x in licenses.licences_in(f"some code\n{wrapped}\nmore code")], (licence, wrapped)
+
+
+def test_every_licence_of_a_list_is_found():
+    lines = [f"part {i}: {texts[0]}" for i, texts in enumerate(licenses.WORDINGS.values())]
+    assert {x[2] for x in licenses.licences_in("\n".join(lines))} == set(licenses.WORDINGS)
