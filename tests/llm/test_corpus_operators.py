@@ -204,3 +204,17 @@ def test_wrapped_licence_notices_are_found():
 def test_every_licence_of_a_list_is_found():
     lines = [f"part {i}: {texts[0]}" for i, texts in enumerate(licenses.WORDINGS.values())]
     assert {x[2] for x in licenses.licences_in("\n".join(lines))} == set(licenses.WORDINGS)
+
+
+@pytest.mark.parametrize("clauses,found", [(2, "BSD-2-Clause"), (3, "BSD-3-Clause")])
+def test_numbers_of_clauses_do_not_count(clauses, found):
+    text = licenses.WORDINGS[found][-1 if clauses == 2 else 1]
+    for i, start in enumerate(("Redistributions of", "Redistributions in", "Neither the")):
+        text = text.replace(start, f"\n{i + 1}. {start}")
+    assert [x[2] for x in licenses.licences_in(text)] == [found]
+
+
+def test_each_wording_names_one_licence():
+    for licence, texts in licenses.WORDINGS.items():
+        for text in texts:
+            assert {x[2] for x in licenses.licences_in(text)} == {licence}
