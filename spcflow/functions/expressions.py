@@ -109,7 +109,9 @@ def severity_color(sev) -> Column:
 def measure_number(evidence_json) -> Column:
     """The integer ``measure_number`` of a JSON evidence column.
 
-    NULL when the JSON is NULL, malformed, lacks the field or holds anything but a
-    JSON integer (strings and fractions included).
+    NULL when the JSON is NULL, malformed (text after the object included), lacks the field
+    or holds anything but a JSON integer (strings and fractions included).
     """
-    return F.from_json(_col(evidence_json), "measure_number INT").getField("measure_number")
+    # As the only element of an array, an object with anything after it does not parse.
+    alone = F.from_json(F.concat(F.lit("["), _col(evidence_json), F.lit("]")), "array<struct<measure_number:int>>")
+    return F.when(F.size(alone) == 1, alone[0]["measure_number"])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spcflow.operators.sizing import broadcast_if_small
+
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -34,12 +37,33 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
+def on_days_of(stored: DataFrame, column: str, batch: DataFrame, batch_column: str) -> DataFrame:
+    """Stored rows from the first to the last UTC day of a batch. The two days are
+    literals, so they reach the scan and skip all other files and row groups."""
+    first, last = batch.agg(F.to_date(F.min(batch_column)), F.to_date(F.max(batch_column))).first()
+    if first is None:
+        return stored.where(F.lit(False))
+    return stored.where((F.col(column) >= F.lit(first).cast("timestamp"))
+                        & (F.col(column) < F.lit(last + dt.timedelta(days=1)).cast("timestamp")))
+
+
+def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose key no row of ``stored`` has; NULL keys equal each other.
+
+    A batch is small next to the table it is loaded into, but an anti-join would move the
+    table. So the table is first cut down to the batch's keys: they are broadcast if few,
+    and the table is scanned in place.
+    """
+    wanted = broadcast_if_small(batch.select(*keys).distinct())
+    known = null_safe_join(stored.select(*keys), wanted, keys, "left_semi").distinct()
+    return null_safe_join(batch, known, keys, "left_anti")
+
+
 def insert_new(target: DataFrame, batch: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``target``; the first batch row per key
     (by ``order``) wins and stored rows win over the batch. Keys compare NULL-safe,
     so a NULL key does not reload. Returns only the rows to append."""
-    firsts = first_per_key(batch, keys, order)
-    return null_safe_join(firsts, target, keys, "left_anti")
+    return not_stored(first_per_key(batch, keys, order), target, keys)
 
 
 def resolve_keys(refs: DataFrame, dimension: DataFrame, ref_col: str, id_col: str, name_col: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,22 +31,27 @@ def machine_key_resolution(refs: DataFrame, machines: DataFrame) -> DataFrame:
     return resolve_keys(refs, machines, "ref", "machine_id", "name").select("seq", "ref", "machine_id", "resolved")
 
 
-def quality_parameters(parameters: DataFrame) -> DataFrame:
-    """Active parameters with limits, target and stored status; id as text; sort
-    by category, then name."""
-    return parameters.filter(F.coalesce(F.col("active"), F.lit(True))).select(
-        F.col("id").cast("string").alias("id"), "name", "category", F.coalesce("unit", F.lit("")).alias("unit"),
-        "lsl", "usl", "lcl", "ucl", "target", F.coalesce("status", F.lit("In Control")).alias("status"),
-        "last_updated",
-    )
-
-
-def prefer_source(sources: list[tuple[str, DataFrame]]) -> DataFrame:
-    """All rows of the first non-empty source (in list order), tagged with its
-    name. Sources are unioned with a priority; a one-row minimum of the priorities
-    present selects the source by a broadcast semi-join."""
-    tagged = [df.withColumn("source", F.lit(name)).withColumn("__prio", F.lit(i)) for i, (name, df) in
-              enumerate(sources)]
-    allrows = reduce(lambda a, b: a.unionByName(b), tagged)
-    first = allrows.agg(F.min("__prio").alias("__prio"))
-    return allrows.join(F.broadcast(first), "__prio", "left_semi").drop("__prio")
+# Parameter catalogs in order of precedence.
+PARAMETER_SOURCES = ["relational", "document"]
+
+
+def quality_parameters(parameters: DataFrame, sources: list[str] = PARAMETER_SOURCES) -> DataFrame:
+    """Active parameters with limits, target and stored status, all from the first source
+    that has any; catalogs aren't mixed, since they hold other values for the same names."""
+    listed = parameters.where(F.coalesce("active", F.lit(True)) & F.col("source").isin(sources))
+    order = F.array_position(F.array(*[F.lit(s) for s in sources]), F.col("source"))
+    # One row, so the join broadcasts it.
+    first = listed.agg(F.min_by("source", order).alias("source"))
+    return listed.join(F.broadcast(first), "source", "left_semi").select(
+        "id", "source", "name", "category", F.coalesce("unit", F.lit("")).alias("unit"), "lsl", "usl", "lcl", "ucl",
+        "target", "status", "last_updated")
+
+
+def quality_parameter_listing_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality_parameters(read_table(spark, root, "quality_parameter")).orderBy("category", "name", "id")
+
+
+QUALITY_PARAMETER_LISTING_SQL = """
+WITH listed AS (SELECT * FROM quality_parameter WHERE coalesce(active, true) AND source IN ('relational', 'document'))
+SELECT id, source, name, category, coalesce(unit, '') AS unit, lsl, usl, lcl, ucl, target, status, last_updated
+FROM listed WHERE source = (SELECT max(source) FROM listed)"""

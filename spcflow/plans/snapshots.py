@@ -32,6 +32,16 @@ def delete_rules_to(definitions: DataFrame, instances: DataFrame, instance_ids:
     return _read(instances, os.path.join(out_dir, "rule_instance"), schemas.RULE_INSTANCE)
 
 
+def import_rules_to(definitions: DataFrame, instances: DataFrame, batch: DataFrame, out_dir: str) -> DataFrame:
+    """Write rejected rows, definitions and instances; return the instances. Definitions
+    take their new ids from the order of their codes, so both tables agree on them."""
+    new_defs, new, rejects = rules.import_rules(definitions, instances, batch)
+    write_snapshot(rejects, os.path.join(out_dir, "rejects"))
+    write_snapshot(new_defs, os.path.join(out_dir, "rule_definition"))
+    write_snapshot(new, os.path.join(out_dir, "rule_instance"))
+    return _read(instances, os.path.join(out_dir, "rule_instance"), schemas.RULE_INSTANCE)
+
+
 def alert_actions_to(alert_docs: DataFrame, actions: DataFrame, out_dir: str) -> DataFrame:
     """Write rejected actions and the new alert snapshot; return the snapshot."""
     new, rejects = alerts.apply_alert_actions(alert_docs, actions)

@@ -56,7 +56,7 @@ RECOMMENDATION = _schema(
     ("sort_order", INT), ("active", BOOL), ("created_at", TS),
 )
 QUALITY_PARAMETER = _schema(
-    ("id", STR), ("name", STR), ("category", STR), ("unit", STR), ("lsl", DEC), ("usl", DEC), ("lcl", DEC),
+    ("id", STR), ("source", STR), ("name", STR), ("category", STR), ("unit", STR), ("lsl", DEC), ("usl", DEC), ("lcl", DEC),
     ("ucl", DEC), ("target", DEC), ("status", STR), ("last_updated", TS), ("active", BOOL),
 )
 SUBSCRIBER = _schema(("user_id", STR), ("org_id", STR))
@@ -85,6 +85,11 @@ LIVE_EVENT = _schema(
     ("event_id", LONG), ("created_at", TS), ("kind", STR), ("user_id", STR), ("org_id", STR), ("audience", STR),
     ("type", STR), ("payload", STR), ("operation", STR), ("recommendation_id", STR),
 )
+IMPORT_RECORD = _schema(
+    ("record_id", LONG), ("kind", STR), ("site_id", LONG), ("product_id", LONG), ("lot_code", STR), ("recorded_at", TS),
+    ("ended_at", TS), ("status", STR), ("machine_name", STR), ("event_type", STR), ("delta_scheduled_days", INT),
+    ("temperature_c", DEC), ("flow_speed", DEC), ("operator", STR), ("measure_number", INT), ("cd_width_nm", DEC),
+)
 NOTIFICATION_CHANGE = _schema(
     ("seq", LONG), ("ts", TS), ("id", STR), ("user_id", STR), ("read_before", BOOL), ("read_after", BOOL)
 )
@@ -106,4 +111,5 @@ TABLES: dict[str, T.StructType] = {
     "quality_parameter": QUALITY_PARAMETER,
     "subscriber": SUBSCRIBER,
     "live_event": LIVE_EVENT,
+    "import_record": IMPORT_RECORD,
 }

@@ -20,6 +20,12 @@ def table_path(root: str, entity: str) -> str:
     return os.path.join(root, f"{entity}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def scan_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options) -> DataFrame:
     """Scan one entity stored at ``path`` in ``fmt`` under a declared schema.
 
