@@ -6,12 +6,12 @@ An alert document is active when ``active`` is true or absent (NULL).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spcflow.operators.keys import first_per_key, normalized
 from spcflow.operators.nesting import numbered
+from spcflow.operators.numbering import number_rows
 from spcflow.operators.sizing import broadcast_if_small
 from spcflow.sources import read_table
 
@@ -113,10 +113,33 @@ SELECT t.tier, t.subtitle, coalesce(a.n, 0) AS parameter_count,
 FROM tiers t LEFT JOIN agg a USING (tier)"""
 
 
+def active_alert_members(alert_docs: DataFrame) -> DataFrame:
+    """One row per active critical or warning document: tier, position, name and id. Positions
+    count from 1 in each tier by name, then id."""
+    active = alert_docs.filter(is_active() & F.col("severity").isin("critical", "warning"))
+    return number_rows(active.select(F.col("severity").alias("tier"), "name", "id"), [F.col("name"), F.col("id")], ["tier"]) \
+        .select("tier", "position", "name", "id")
+
+
+def active_alert_members_job(spark: SparkSession, root: str) -> DataFrame:
+    return active_alert_members(read_table(spark, root, "alert_doc"))
+
+
+ACTIVE_ALERT_MEMBERS_SQL = """
+SELECT severity AS tier, row_number() OVER (PARTITION BY severity ORDER BY name, id) AS position, name, id
+FROM alert_doc WHERE coalesce(active, true) AND severity IN ('critical', 'warning')"""
+
+
 def active_alert_overview(alert_docs: DataFrame) -> DataFrame:
-    """Active documents by exact severity; one member per document."""
-    d = alert_docs.filter(is_active() & F.col("severity").isin("critical", "warning"))
-    return _buckets(d.select(F.col("severity").alias("tier"), "name", "id"), "alert_count")
+    """The members of both tiers as one array each, for displays that want them so. An array
+    grows with its tier; ``active_alert_members`` has the same rows without that limit."""
+    members = active_alert_members(alert_docs).groupBy("tier").agg(
+        F.count(F.lit(1)).alias("alert_count"),
+        F.array_sort(F.collect_list(F.struct(F.col("position").cast("int").alias("id"), "name"))).alias("members"))
+    tiers = alert_docs.sparkSession.createDataFrame(TIERS, "tier string, subtitle string")
+    return tiers.join(members, "tier", "left").select(
+        "tier", "subtitle", F.coalesce("alert_count", F.lit(0)).alias("alert_count"),
+        F.coalesce("members", F.array().cast(MEMBER_TYPE)).alias("members"))
 
 
 def active_alert_overview_job(spark: SparkSession, root: str) -> DataFrame:
@@ -226,11 +249,9 @@ def rank_recommendations(matched: DataFrame, alert_docs: DataFrame) -> DataFrame
                                                        F.coalesce("touches_critical", F.lit(False)))
     impact = F.when(F.col("impact") == "High Impact", 3).when(F.col("impact") == "Medium Impact", 2) \
         .when(F.col("impact") == "Low Impact", 1).otherwise(0)
-    # Global rank over the catalog-sized advice table.
-    w = Window.orderBy(impact.desc(), F.col("touches_critical").desc(), F.coalesce("sort_order", F.lit(0)),
-                       F.col("id"))
-    return r.select(F.row_number().over(w).cast(T.IntegerType()).alias("rank"), "id", "title", "impact",
-                    "related_parameters", "sort_order", "touches_critical")
+    order = [impact.desc(), F.col("touches_critical").desc(), F.coalesce("sort_order", F.lit(0)), F.col("id")]
+    return number_rows(r, order, name="rank").select(
+        F.col("rank").cast("int").alias("rank"), "id", "title", "impact", "related_parameters", "sort_order", "touches_critical")
 
 
 def document_recommendations_job(spark: SparkSession, root: str, severity: str | None = None,

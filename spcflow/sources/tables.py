@@ -20,10 +20,26 @@ def table_path(root: str, entity: str) -> str:
     return os.path.join(root, f"{entity}.parquet")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, in any store that Spark reads."""
+def _in_store(spark: SparkSession, path: str):
+    """File system and path, in any store that Spark reads."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, target = _in_store(spark, path)
+    return store.exists(target)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    store, target = _in_store(spark, pattern)
+    return [str(found.getPath()) for found in store.globStatus(target) or []]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself in this run."""
+    store, target = _in_store(spark, path)
+    store.delete(target, True)
 
 
 def scan_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options) -> DataFrame:

@@ -4,22 +4,16 @@ signal table, and the latest two readings per series kept up to date."""
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spcflow import schemas
 from spcflow.session import run_folder
 from spcflow.sources.partitioned import PARTITION_COLUMN
-from spcflow.sources.tables import table_path
+from spcflow.sources.tables import matching_paths, path_exists, remove_folder, table_path
 from spcflow.streaming.common import file_stream, run_to_end
-from spcflow.streaming.notifications import batch_folder_writer, latest_per_key
 
 REQUIRED = ["signal_id", "machine_id", "ts", "name"]
 COPY_KEY = ["machine_id", "ts", "name", "value_num"]
@@ -50,7 +44,7 @@ class SignalIngest:
             F.col("__k.signal_id").alias("signal_id"), "machine_id", "ts", "name", "value_num",
             F.col("__k.unit").alias("unit"))
         fresh = first
-        if os.path.isdir(self.table) or self._exists(spark):
+        if path_exists(spark, self.table):
             stored = spark.read.parquet(self.table).filter(F.col("batch_id") < batch_id)
             # The dates a micro-batch touches (a few values), for partition pruning.
             days = [r[0] for r in first.select(F.to_date("ts")).distinct().collect()]
@@ -62,11 +56,6 @@ class SignalIngest:
         out.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
             os.path.join(self.table, f"batch_id={batch_id}"))
 
-    def _exists(self, spark: SparkSession) -> bool:
-        jvm = spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.table)
-        return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
 
 def signal_stream_ingest(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
@@ -92,63 +81,85 @@ def signal_stream_ingest_job(spark: SparkSession, root: str, work: str | None =
 
 # --- latest two readings per series ----------------------------------------------------
 
-LATEST_SCHEMA = ("machine_id long, name string, latest_signal_id long, latest_ts timestamp, "
-                 "latest_value decimal(18,6), previous_value decimal(18,6), readings long")
-STATE_SCHEMA = ("l_ts timestamp, l_id long, l_value decimal(18,6), p_ts timestamp, p_id long, "
-                "p_value decimal(18,6), n long")
-
-
-def _update_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a series' new readings into its state: the two latest (ts, then
-    signal_id) readings seen so far and the row count. A late, older reading
-    never replaces a newer one."""
-    pts = []
-    n = 0
-    if state.exists:
-        l_ts, l_id, l_v, p_ts, p_id, p_v, n = state.get
-        pts.append((pd.Timestamp(l_ts), l_id, l_v))
-        if p_id is not None:
-            pts.append((pd.Timestamp(p_ts), p_id, p_v))
-    for pdf in batches:
-        n += len(pdf)
-        top = pdf.sort_values(["ts", "signal_id"]).tail(2)
-        pts.extend((pd.Timestamp(t), int(i), v) for t, i, v in zip(top["ts"], top["signal_id"], top["value_num"]))
-    pts.sort(key=lambda p: (p[0], p[1]))
-    latest = pts[-1]
-    prev = pts[-2] if len(pts) > 1 else (None, None, None)
-    state.update((latest[0].to_pydatetime(), latest[1], latest[2],
-                  None if prev[0] is None else prev[0].to_pydatetime(), prev[1], prev[2], n))
-    yield pd.DataFrame([{
-        "machine_id": key[0], "name": key[1], "latest_signal_id": latest[1], "latest_ts": latest[0],
-        "latest_value": latest[2], "previous_value": prev[2], "readings": n,
-    }])
-
-
-def latest_readings_stream(signals: DataFrame) -> DataFrame:
-    """Per-series state with ``applyInPandasWithState``: each update touches only
-    the series present in the micro-batch, and state lives in the checkpointed
-    state store.
-
-    The state function is shipped by value, so Python workers need only pandas,
-    not this package on their path."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    s = signals.filter(F.col("machine_id").isNotNull() & F.col("name").isNotNull() & F.col("ts").isNotNull())
-    return s.groupBy("machine_id", "name").applyInPandasWithState(
-        _update_latest, LATEST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def signal_stream_latest(spark: SparkSession, source: str, sink: str, checkpoint: str,
+RECENT = "array<struct<ts:timestamp,signal_id:bigint,value_num:decimal(18,6)>>"
+STATE_SCHEMA = f"machine_id long, name string, recent {RECENT}, readings long"
+# Versions of the state that stay for readers that opened one of them.
+KEPT_VERSIONS = 5
+
+
+def latest_two(signals: DataFrame) -> DataFrame:
+    """Per series its two latest readings (by ts, then signal_id), latest first, and its number
+    of readings. Each task forwards two readings and a count per series at most."""
+    series = signals.where(F.greatest(*[F.col(c).isNull() for c in REQUIRED]) == F.lit(False))
+    order = Window.partitionBy("machine_id", "name").orderBy(F.col("ts").desc(), F.col("signal_id").desc())
+    top = series.withColumn("__n", F.row_number().over(order)).where("__n <= 2")
+    counts = series.groupBy("machine_id", "name").agg(F.count(F.lit(1)).alias("readings"))
+    recent = top.groupBy("machine_id", "name").agg(
+        F.sort_array(F.collect_list(F.struct("ts", "signal_id", "value_num")), False).alias("recent"))
+    return recent.join(counts, ["machine_id", "name"]).select("machine_id", "name", "recent", "readings")
+
+
+def merge_latest(states: DataFrame) -> DataFrame:
+    """Merge several states of the same series. Merging in any order or grouping gives the same."""
+    both = F.sort_array(F.flatten(F.collect_list("recent")), False)
+    return states.groupBy("machine_id", "name").agg(F.slice(both, 1, 2).alias("recent"), F.sum("readings").alias("readings"))
+
+
+class LatestReadings:
+    """``foreachBatch`` handler that keeps the state of all series as a table.
+
+    Micro-batch n merges its own readings, reduced to two per series, into version n - 1 and
+    writes version n; a batch that is run again writes the same version again. The table has
+    a row per series, few next to the readings.
+    """
+
+    def __init__(self, folder: str):
+        self.folder, self.written = folder, []
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        state = latest_two(batch)
+        if batch_id:
+            state = merge_latest(state.unionByName(read_version(batch.sparkSession, self.folder, batch_id - 1)))
+        state.write.mode("overwrite").parquet(version_path(self.folder, batch_id))
+        self.written.append(batch_id)
+        if len(self.written) > KEPT_VERSIONS:
+            remove_folder(batch.sparkSession, version_path(self.folder, self.written.pop(0)))
+
+
+def version_path(folder: str, batch_id: int) -> str:
+    return os.path.join(folder, f"version-{batch_id:012d}")
+
+
+def read_version(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(version_path(folder, batch_id))
+
+
+def read_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest and previous reading of every series, as of the last finished micro-batch."""
+    finished = matching_paths(spark, os.path.join(folder, "version-*", "_SUCCESS"))
+    recent, previous = F.col("recent")[0], F.get("recent", F.lit(1))
+    return spark.read.schema(STATE_SCHEMA).parquet(os.path.dirname(max(finished))).select(
+        "machine_id", "name", recent["signal_id"].alias("latest_signal_id"), recent["ts"].alias("latest_ts"),
+        recent["value_num"].alias("latest_value"), previous["value_num"].alias("previous_value"), "readings")
+
+
+def signal_stream_latest(spark: SparkSession, source: str, folder: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
     stream = file_stream(spark, source, schemas.MACHINE_SIGNAL, max_files_per_trigger=max_files_per_trigger)
-    q = latest_readings_stream(stream).writeStream.outputMode("update").option(
-        "checkpointLocation", checkpoint).foreachBatch(batch_folder_writer(sink)).trigger(availableNow=True).start()
-    run_to_end(q)
+    run_to_end(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(LatestReadings(folder))
+               .trigger(availableNow=True).start())
 
 
 def signal_stream_latest_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     work = work or run_folder(spark, "signal_stream_latest")
-    sink = os.path.join(work, "latest")
-    signal_stream_latest(spark, table_path(root, "machine_signal"), sink, os.path.join(work, "checkpoint"))
-    return latest_per_key(spark, sink, ["machine_id", "name"]).select(
-        "machine_id", "name", "latest_signal_id", "latest_ts", "latest_value", "previous_value", "readings")
+    signal_stream_latest(spark, table_path(root, "machine_signal"), os.path.join(work, "latest"),
+                         os.path.join(work, "checkpoint"))
+    return read_latest(spark, os.path.join(work, "latest"))
+
+
+SIGNAL_STREAM_LATEST_SQL = """
+SELECT machine_id, name, arg_max(signal_id, (ts, signal_id)) AS latest_signal_id, max(ts) AS latest_ts,
+       list(value_num ORDER BY ts DESC, signal_id DESC)[1] AS latest_value,
+       list(value_num ORDER BY ts DESC, signal_id DESC)[2] AS previous_value, count(*) AS readings
+FROM machine_signal WHERE machine_id IS NOT NULL AND name IS NOT NULL AND ts IS NOT NULL AND signal_id IS NOT NULL
+GROUP BY machine_id, name"""

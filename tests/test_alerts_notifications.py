@@ -1,10 +1,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from spcflow import schemas
+from spcflow.operators.numbering import number_rows
 from spcflow.plans import alerts as al
 from spcflow.plans import notifications as nt
+from spcflow.sources import read_table
 from spcflow.testing import diff_rows, duck_connection, duck_rows, spark_rows
 
 CASES = [
@@ -12,6 +15,8 @@ CASES = [
     (al.alert_listing_job, al.ALERT_LISTING_SQL),
     (al.open_alert_overview_job, al.OPEN_ALERT_OVERVIEW_SQL),
     (al.active_alert_overview_job, al.ACTIVE_ALERT_OVERVIEW_SQL),
+    (al.active_alert_members_job, al.ACTIVE_ALERT_MEMBERS_SQL),
+    (al.document_recommendations_job, al.DOCUMENT_RECOMMENDATIONS_SQL),
     (al.alert_backlog_daily_job, al.ALERT_BACKLOG_DAILY_SQL),
     (nt.recent_notifications_job, nt.RECENT_NOTIFICATIONS_SQL),
     (nt.unread_counts_job, nt.UNREAD_COUNTS_SQL),
@@ -55,6 +60,25 @@ def test_active_overview_counts_alerts_and_keeps_empty_tiers(spark):
     assert rows["warning"].alert_count == 1
 
 
+def test_members_table_and_arrays_agree(spark, sf0001):
+    docs = read_table(spark, sf0001, "alert_doc")
+    rows = {}
+    for r in al.active_alert_members(docs).orderBy("position").collect():
+        rows.setdefault(r.tier, []).append((r.position, r.name))
+    arrays = {r.tier: [(m.id, m.name) for m in r.members] for r in al.active_alert_overview(docs).collect()}
+    assert arrays == rows and len(rows) == 2
+
+
+def test_rows_are_numbered_across_partitions(spark):
+    table = spark.range(1000).repartition(7).select("id", (F.col("id") % 3).alias("g"), F.lit("x").alias("note")) \
+        .withColumn("g", F.when(F.col("g") > 0, F.col("g")))
+    numbered = number_rows(table, [F.col("id").desc()])
+    assert {r.id: r.position for r in numbered.collect()} == {i: 1000 - i for i in range(1000)}
+    groups = number_rows(table, [F.col("id")], ["g"], "n").collect()
+    assert all(r.n == r.id // 3 + 1 for r in groups) and len(groups) == 1000
+    assert number_rows(table.where("false"), [F.col("id")], ["g"]).count() == 0
+
+
 def test_actions_last_wins_and_rejects(spark):
     actions = spark.createDataFrame(
         [(1, "a1", "acknowledge"), (2, "a1", "reopen"), (3, "a3", "reopen"), (4, "a3", "resolve"),

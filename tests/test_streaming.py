@@ -9,7 +9,7 @@ from spcflow.sources import read_table
 from spcflow.streaming import alerts as sa
 from spcflow.streaming import notifications as sn
 from spcflow.streaming import signals as ss
-from spcflow.testing import spark_rows
+from spcflow.testing import diff_rows, duck_connection, duck_rows, spark_rows
 
 
 def _split_into_files(df, folder, n, order):
@@ -87,24 +87,23 @@ def test_signal_ingest_quarantines_and_drops_copies(spark, sf0001, scratch_dir):
     assert spark.read.parquet(quar).count() == 1
 
 
-def test_latest_stream_equals_batch(spark, sf0001, scratch_dir):
+def test_latest_stream_equals_sql_across_restart(spark, sf0001, scratch_dir):
     sig = read_table(spark, sf0001, "machine_signal")
     raw = os.path.join(scratch_dir, "raw")
-    _split_into_files(sig, raw, 3, "signal_id")
+    _split_into_files(sig, raw, 8, F.col("value_num"))  # late readings in every file
     files = _files(raw)
-    src, sink, ck = (os.path.join(scratch_dir, x) for x in ("src", "sink", "ck"))
+    src, folder, ck = (os.path.join(scratch_dir, x) for x in ("src", "latest", "ck"))
     _stage(files, src, 1)
-    ss.signal_stream_latest(spark, src, sink, ck, max_files_per_trigger=1)
+    ss.signal_stream_latest(spark, src, folder, ck, max_files_per_trigger=1)
     _stage(files, src, len(files))
-    ss.signal_stream_latest(spark, src, sink, ck, max_files_per_trigger=1)
-    got = spark_rows(sn.latest_per_key(spark, sink, ["machine_id", "name"]).select(
-        "machine_id", "name", "latest_signal_id", "previous_value", "readings"))
-    pts = sig.groupBy("machine_id", "name").agg(
-        F.array_sort(F.collect_list(F.struct("ts", "signal_id", "value_num"))).alias("p"), F.count("*").alias("n"))
-    want = spark_rows(pts.select(
-        "machine_id", "name", F.element_at("p", -1)["signal_id"],
-        F.when(F.size("p") > 1, F.element_at("p", -2)["value_num"]), "n"))
-    assert got == want
+    ss.signal_stream_latest(spark, src, folder, ck, max_files_per_trigger=1)
+    got = spark_rows(ss.read_latest(spark, folder))
+    assert diff_rows(got, duck_rows(duck_connection(sf0001), ss.SIGNAL_STREAM_LATEST_SQL)) is None
+    # A batch that runs again writes its version again, and old versions don't pile up.
+    last = max(int(d[-12:]) for d in os.listdir(folder))
+    ss.LatestReadings(folder)(spark.read.schema(schemas.MACHINE_SIGNAL).parquet(os.path.join(src, "f00007.parquet")), last)
+    assert spark_rows(ss.read_latest(spark, folder)) == got
+    assert len(os.listdir(folder)) <= ss.KEPT_VERSIONS + 1
 
 
 def test_unread_deltas_stream_across_restart(spark, scratch_dir):
