@@ -11,18 +11,20 @@ is one window of its own. A NULL text has no words.
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spcflow.llm.worker import Shared
+from spcflow.llm.worker import Shared, spare_names
+from spcflow.session import materialize
 
-# The automaton is broadcast; this bounds the benchmark text it may hold.
-MAX_BENCHMARK_CHARS = 50_000_000
+# Characters of benchmark text in one automaton, which is broadcast; more text takes several.
+PART_CHARS = 2_000_000
+HIT = "n_words int, runs array<struct<first:int,last:int>>, items array<string>"
 
 LOWER_WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
@@ -127,42 +129,97 @@ class BenchmarkIndex:
         return marks, found
 
 
-def benchmark_index(benchmark: DataFrame, window: int = 10) -> BenchmarkIndex:
-    """Index of all items; raises beyond ``MAX_BENCHMARK_CHARS`` (then index it in parts)."""
+def indexes(benchmark: DataFrame, window: int) -> Iterator[BenchmarkIndex]:
+    """Indexes that hold all items together, each of bounded size and one at a time. An empty
+    benchmark has one, without items."""
     items = benchmark.select("item_id", "text").where("text is not null")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_CHARS:
-        raise ValueError(f"the benchmark holds {size} characters; index at most {MAX_BENCHMARK_CHARS} at a time")
-    return BenchmarkIndex([tuple(r) for r in items.collect()], window)
+    parts = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS))
+    dealt = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    for part in range(parts):
+        yield BenchmarkIndex([tuple(r) for r in dealt.where(F.col("part") == part).drop("part").collect()], window)
+
+
+def runs_of(marks: bytes | bytearray) -> list[tuple[int, int]]:
+    return [m.span() for m in re.finditer(b"\x01+", marks)]
+
+
+def hit_by(spark: SparkSession, index: BenchmarkIndex) -> Callable[[str], Column]:
+    """A function of a text column: its number of words, the runs of words inside occurring
+    windows and the ids of their items."""
+    shared = Shared(spark, index)
+
+    @F.pandas_udf(HIT)
+    def find(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            words = words_of(text)
+            marks, found = shared.get().hits(words)
+            rows.append((len(words), [{"first": a, "last": b} for a, b in runs_of(marks or b"")],
+                         [None if x is None else str(x) for x in found]))
+        return pd.DataFrame(rows, columns=["n_words", "runs", "items"])
+
+    return find
+
+
+def with_hits(documents: DataFrame, benchmark: DataFrame, window: int, name: str) -> DataFrame:
+    """Documents with what ``hit_by`` finds for the whole benchmark in the column ``name``.
+
+    A large benchmark is indexed in parts. Every part reads all texts and keeps what it hits;
+    the parts' results are then united for each text.
+    """
+    spark = documents.sparkSession
+    parts = indexes(benchmark, window)
+    first = next(parts)
+    second = next(parts, None)
+    if second is None:
+        return documents.withColumn(name, hit_by(spark, first)("text"))
+    texts = documents.select(F.sha2("text", 256).alias("print"), "text")
+    found = [materialize(texts.select("print", hit_by(spark, index)("text").alias("hit")).where("size(hit.runs) > 0")
+                         .select("print", "hit.runs", "hit.items"), "benchmark-part") for index in (first, second, *parts)]
+
+    @F.pandas_udf("array<struct<first:int,last:int>>")
+    def united(column: pd.Series) -> pd.Series:
+        result = []
+        for runs in column:
+            marks = bytearray(max((r["last"] for r in runs), default=0))
+            for r in runs:
+                marks[r["first"]:r["last"]] = b"\x01" * (r["last"] - r["first"])
+            result.append([{"first": a, "last": b} for a, b in runs_of(marks)])
+        return pd.Series(result)
+
+    # Equal texts have equal results, so one of each is enough.
+    all_parts = reduce(DataFrame.unionByName, [f.dropDuplicates(["print"]) for f in found])
+    hits = all_parts.groupBy("print").agg(F.flatten(F.collect_list("runs")).alias("runs"),
+                                          F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    hits = materialize(hits.select("print", united("runs").alias("runs"), "items"), "benchmark-hits")
+    own, key, runs, items = spare_names(documents, "own_print", "hit_print", "hit_runs", "hit_items")
+    joined = documents.withColumn(own, F.sha2("text", 256)).join(hits.toDF(key, runs, items), F.col(own) == F.col(key), "left")
+    count = hit_by(spark, BenchmarkIndex([], window))("text")["n_words"]
+    none = F.from_json(F.lit('{"runs": [], "items": []}'), HIT)
+    return joined.withColumn(name, F.struct(count.alias("n_words"), F.coalesce(runs, none["runs"]).alias("runs"),
+                                            F.coalesce(items, none["items"]).alias("items"))).drop(own, key, runs, items)
+
+
+def words_hit(hit: Column) -> Column:
+    return F.aggregate(hit["runs"], F.lit(0), lambda n, run: n + run["last"] - run["first"])
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Per document: doc_id, n_words, n_hit (words inside an occurring window), n_items and
     items_sha256 (the items with occurring windows: ids sorted as strings, joined by commas),
     contaminated. An empty benchmark hits nothing."""
-    index = Shared(documents.sparkSession, benchmark_index(benchmark, window))
-
-    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for text in frame.pop("text"):
-                words = words_of(text)
-                marks, found = index.get().hits(words)
-                ids = ",".join(sorted({str(x) for x in found if x is not None}))
-                rows.append((len(words), sum(marks or b""), len(found), hashlib.sha256(ids.encode()).hexdigest(),
-                             marks is not None))
-            columns = ["n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
-            yield pd.concat([frame.reset_index(drop=True), pd.DataFrame(rows, columns=columns)], axis=1)
-
-    return documents.select("doc_id", "text").mapInPandas(
-        measure, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
-
-
-def cut_marked(text: str, marks: bytearray) -> str:
-    """The text without its marked words and what stands between neighbouring ones."""
+    hit = F.col("hit")
+    return with_hits(documents.select("doc_id", "text"), benchmark, window, "hit").select(
+        "doc_id", hit["n_words"].cast("long").alias("n_words"), words_hit(hit).cast("long").alias("n_hit"),
+        F.size(hit["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(hit["items"]), ","), 256).alias("items_sha256"),
+        (F.size(hit["runs"]) > 0).alias("contaminated"))
+
+
+def cut_runs(text: str, runs: list[tuple[int, int]]) -> str:
+    """The text without these runs of words and what stands between the words of a run."""
     kept, at, spans = [], 0, [m.span() for m in WORD.finditer(text)]
-    for run in re.finditer(b"\x01+", marks):
-        first, last = run.span()
+    for first, last in runs:
         kept.append(text[at:spans[first][0]])
         at = spans[last - 1][1]
     return "".join([*kept, text[at:]])
@@ -172,24 +229,21 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
                          max_coverage: float = 0.3) -> DataFrame:
     """Documents with every occurring benchmark window cut out of the text. A document
     goes altogether if more than ``max_coverage`` of its words are hit. ``n_chars`` follows
-    the new text; clean documents pass unchanged, those with NULL texts too."""
-    index = Shared(documents.sparkSession, benchmark_index(benchmark, window))
-
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts, keep = [], []
-            for text in frame["text"]:
-                words = words_of(text)
-                marks, _ = index.get().hits(words)
-                keep.append(marks is None or sum(marks) <= max_coverage * len(words))
-                texts.append(cut_marked(text, marks) if marks and keep[-1] else text)
-            yield frame.assign(text=texts)[keep]
-
-    cleaned = documents.withColumn("_before", F.length("text")).mapInPandas(
-        cut, documents.withColumn("_before", F.length("text")).schema)
-    changed = F.length("text") != F.col("_before")
-    return cleaned.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))) \
-        .drop("_before")
+    the new text; clean documents pass unchanged, those with NULL texts too. Other columns
+    stay, whatever their names."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        return pd.Series([None if text is None else cut_runs(text, [(r["first"], r["last"]) for r in of_text])
+                          for text, of_text in zip(texts, runs)], dtype=object)
+
+    [name] = spare_names(documents, "hit")
+    hit = F.col(name)
+    dirty = F.size(hit["runs"]) > 0
+    marked = with_hits(documents, benchmark, window, name).where(words_hit(hit) <= max_coverage * hit["n_words"])
+    # Only texts with something to cut go to Python again.
+    cleaned = marked.withColumn("text", F.when(dirty, cut(F.when(dirty, F.col("text")), hit["runs"])).otherwise(F.col("text")))
+    return cleaned.withColumn("n_chars", F.when(dirty, F.length("text").cast("long")).otherwise(F.col("n_chars"))).drop(name)
 
 
 def benchmark_contamination_job(spark: SparkSession, root: str) -> DataFrame:

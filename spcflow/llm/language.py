@@ -29,6 +29,8 @@ SWITCH_PENALTY = 12.0
 # A single word moves no language further ahead than this.
 WORD_LIMIT = 8.0
 BUCKETS = 1 << 16
+# Texts are labelled together in parts of so many characters; a longer one is a part of its own.
+PART = 500_000
 # First code point of each block of scripts; a script reaches to the next one.
 SCRIPTS = {
     "latin": 0x0000, "greek": 0x0370, "cyrillic": 0x0400, "armenian": 0x0530, "hebrew": 0x0590, "arabic": 0x0600,
@@ -50,6 +52,11 @@ def folded_letters() -> np.ndarray:
     return table
 
 
+def real_letters() -> np.ndarray:
+    """Whether a code point is a letter by itself; accents and other marks are not."""
+    return np.array([unicodedata.category(chr(c))[0] == "L" for c in range(0x110000)])
+
+
 def script_of(letters: np.ndarray) -> np.ndarray:
     return np.searchsorted(np.array(list(SCRIPTS.values()), np.uint32), letters, side="right") - 1
 
@@ -134,7 +141,7 @@ def learn_languages(documents: DataFrame, per_language: int = TRAINING_ROWS) ->
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
         for frame in frames:
-            for part in by_size(frame, "text", 2_000_000):
+            for part in by_size(frame, "text", PART):
                 for lang, rows in part.groupby("lang"):
                     letters = letters_of(list(rows["text"]))
                     total = totals.setdefault(lang, np.zeros(BUCKETS + len(SCRIPTS), np.int64))
@@ -168,6 +175,9 @@ def label_texts(model: LanguageModel, texts: list[str | None]) -> list[tuple[str
     labels = best_path(model.word_scores(letters), bounds)
     sizes = np.diff(np.append(letters.word, len(letters.at)))
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    # Emoji and lone accents hold marks, but no letter: such texts have no language.
+    real = np.logical_or.reduceat(worker_state("real letters", real_letters)[letters.code], letters.word)
+    lettered = np.bincount(owner, weights=real, minlength=len(texts)) > 0
     held = np.zeros((len(texts), len(model.languages)))
     np.add.at(held, (owner, labels), sizes)
     first = np.flatnonzero(np.append(True, (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1])))
@@ -177,6 +187,8 @@ def label_texts(model: LanguageModel, texts: list[str | None]) -> list[tuple[str
         spans.setdefault(text, []).append((int(a - letters.text[text]), int(b - letters.text[text]),
                                            model.languages[label]))
     for i, of_text in spans.items():
+        if not lettered[i]:
+            continue
         best = int(held[i].argmax())
         result[i] = (model.languages[best], float(held[i, best] / held[i].sum()), of_text)
     return result
@@ -186,21 +198,21 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred, score (share of the letters in that language) and lang_spans (start and
     end in code points, language). Columns of those names are replaced. Equal shares go to
     the language first in the alphabet."""
+    bound_batches(documents.sparkSession)
     model = Shared(documents.sparkSession, model)
-    span = "array<struct<start:int,end:int,lang:string>>"
-    empty = documents.withColumns({"lang_pred": F.lit(None).cast("string"), "score": F.lit(None).cast("double"),
-                                   "lang_spans": F.lit(None).cast(span)})
 
-    def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for part in by_size(frame, "text", 2_000_000):
-                found = label_texts(model.get(), list(part["text"]))
-                yield part.assign(lang_pred=[x[0] for x in found], score=[x[1] for x in found],
-                                  lang_spans=[[{"start": a, "end": b, "lang": k} for a, b, k in x[2]] for x in found])
-
-    return documents.select("*", *[F.lit(None).cast(empty.schema[c].dataType).alias(c) for c in
-                                   ("lang_pred", "score", "lang_spans") if c not in documents.columns]) \
-        .mapInPandas(label, empty.schema)
+    # Only texts go to Python; all other columns stay where they are.
+    @F.pandas_udf("lang_pred string, score double, lang_spans array<struct<start:int,end:int,lang:string>>")
+    def label(texts: pd.Series) -> pd.DataFrame:
+        found = [x for part in by_size(texts.to_frame("text"), "text", PART) for x in label_texts(model.get(), list(part["text"]))]
+        return pd.DataFrame({"lang_pred": [x[0] for x in found], "score": [x[1] for x in found],
+                             "lang_spans": [[{"start": a, "end": b, "lang": k} for a, b, k in x[2]] for x in found]})
+
+    named = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    labelled = documents.select(named, label("text").alias("found"))
+    results = ["lang_pred", "score", "lang_spans"]
+    return labelled.select(*[F.col(f"row.`{c}`") for c in documents.columns if c.lower() not in results],
+                           *[F.col(f"found.{c}") for c in results])
 
 
 def held_out(doc_id: Column) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spcflow.llm.worker import spare_names
 from spcflow.session import materialize
 
 # Sources share the output in proportion to their size to this power: 1 keeps the input's
@@ -59,17 +60,17 @@ def mix_sources(documents: DataFrame, targets: dict[str, float] | None = None, t
     copy in ``copy`` (from 1; a column of that name is replaced). Equal rows with equal ids
     are repeated equally often."""
     columns = [c for c in documents.columns if c != "copy"]
+    of_source, draws, cdf, identity, n, place = spare_names(documents, "of_source", "draws", "cdf", "identity", "n", "place")
     # A written table has a known size: Spark broadcasts it if it is small and joins by key otherwise.
     rates = materialize(repetition_rates(documents, targets, temperature), "rates") \
-        .select(F.col("source").alias("_source"), F.col("draws").alias("_draws"), F.col("cdf").alias("_cdf"))
-    identity = F.xxhash64(F.lit(seed), "doc_id", "text")
-    drawn = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, draw: n + F.size(
-        F.filter("_cdf", lambda chance: chance < uniform(F.col("_identity"), draw))))
-    copies = documents.select(*columns).join(rates, F.col("source").eqNullSafe(F.col("_source"))) \
-        .withColumn("_identity", identity).withColumn("_n", drawn).where("_n > 0") \
-        .select(*columns, "_identity", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
-    return copies.withColumn("_place", F.xxhash64("_identity", "copy", F.lit("place"))) \
-        .repartition("_place").sortWithinPartitions("_place").drop("_place", "_identity")
+        .select(F.col("source").alias(of_source), F.col("draws").alias(draws), F.col("cdf").alias(cdf))
+    drawn = F.aggregate(F.sequence(F.lit(1), F.col(draws)), F.lit(0), lambda total, draw: total + F.size(
+        F.filter(cdf, lambda chance: chance < uniform(F.col(identity), draw))))
+    copies = documents.select(*columns).join(rates, F.col("source").eqNullSafe(F.col(of_source))) \
+        .withColumn(identity, F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn(n, drawn).where(F.col(n) > 0) \
+        .select(*columns, identity, F.explode(F.sequence(F.lit(1), F.col(n))).alias("copy"))
+    return copies.withColumn(place, F.xxhash64(identity, "copy", F.lit("place"))) \
+        .repartition(place).sortWithinPartitions(place).drop(place, identity)
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spcflow.llm.decontamination import words_of
-from spcflow.llm.worker import Shared, bound_batches, by_size
+from spcflow.llm.worker import Shared, bound_batches, by_size, spare_names
 from spcflow.operators.sizing import broadcast_if_small
 from spcflow.session import materialize
 
@@ -351,14 +351,15 @@ def one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
     classes = duplicate_classes(documents, similarity).where("print is not null")
     rows = classes.groupBy("doc_id", "print", "class_id").agg(F.count("*").alias("n"))
     away = materialize(rows.where("not doc_id <=> class_id or n > 1"), "duplicates")
-    marked = documents.withColumn("_print", fingerprint("text"))
-    same = F.expr("d.doc_id <=> k.doc_id and d._print = k.print")
+    [own] = spare_names(documents, "own_print")
+    marked = documents.withColumn(own, fingerprint("text"))
+    same = F.expr(f"d.doc_id <=> k.doc_id and d.{own} = k.print")
     kept = marked.alias("d").join(broadcast_if_small(away).alias("k"), same, "left_anti")
     repeated = away.where("doc_id <=> class_id")
     if not repeated.isEmpty():
         once = marked.alias("d").join(broadcast_if_small(repeated).alias("k"), same, "left_semi")
-        kept = kept.unionByName(once.dropDuplicates(["doc_id", "_print"]))
-    return kept.drop("_print")
+        kept = kept.unionByName(once.dropDuplicates(["doc_id", own]))
+    return kept.drop(own)
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,14 +30,31 @@ from spcflow.session import materialize, run_folder
 # Stands for a NULL doc_id in the files.
 NO_ID = np.iinfo(np.int64).min
 # Pieces of text whose ids a worker remembers.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 600_000
+
+
+class Pieces(dict):
+    """Token ids by piece of text. Frequent pieces stay: when one half is full, it takes the
+    place of the other, and what is used again moves back."""
+
+    def __init__(self, encode: Callable[[bytes], bytes], limit: int = REMEMBERED_PIECES):
+        self.encode, self.half, self.older = encode, limit // 2, {}
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(piece)
+        self[piece] = ids = self.encode(piece) if ids is None else ids
+        return ids
 
 
 class PieceEncoder:
     """Encodes texts piece by piece, where pieces are what stands between ASCII white space.
 
-    Only for tokenizers that drop white space and never join tokens across it. Frequent
-    pieces are encoded once per worker.
+    Only for tokenizers that lower-case, drop white space and never join tokens across it or
+    between a letter and a full stop or comma. A piece takes the tokenizer's own steps
+    (normalise, split, encode), and a plain word only the last.
     """
 
     def __init__(self, path: str):
@@ -45,20 +63,35 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
+        self.normalize, self.split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.tokenize = self.tokenizer.model.tokenize
+        self.special = [t.content.encode("utf-8") for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known = Pieces(self.encode_piece)
+
+    def encode_piece(self, piece: bytes) -> bytes:
+        if piece.isalpha() and piece.islower():
+            return self.packed([t.id for t in self.tokenize(piece.decode("ascii"))])
+        if piece[-1:] in (b",", b".") and piece[:-1].isalpha():
+            return self.known[piece[:-1]] + self.known[piece[-1:]]
+        text = piece.decode("utf-8")
+        if any(s in piece for s in self.special):
+            return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return self.packed([t.id for part, _ in self.split(self.normalize(text)) for t in self.tokenize(part)])
+
+    def packed(self, ids: list[int]) -> bytes:
+        return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian integers; a NULL text has none."""
-        pieces = [text.encode("utf-8").split() if text else [] for text in texts]
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        known = self.known
-        new = list({p for of_text in pieces for p in of_text if p not in known})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8") for p in part], add_special_tokens=False)
-            known.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(part, encoded))
-        return [b"".join(map(known.__getitem__, of_text)) for of_text in pieces]
+        return [b"".join(map(self.known.__getitem__, self.folded(text).split())) if text else b"" for text in texts]
+
+    def folded(self, text: str) -> bytes:
+        """The text in UTF-8, in lower case where that can't change what the tokenizer sees: not
+        with combining marks (they begin with CC or CD) or special tokens."""
+        data = text.encode("utf-8")
+        if b"\xcc" in data or b"\xcd" in data or any(s in data or s in data.lower() for s in self.special):
+            return data
+        return data.lower()
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int = 1,

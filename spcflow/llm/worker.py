@@ -29,6 +29,12 @@ def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
 
 
+def spare_names(table: DataFrame, *names: str) -> list[str]:
+    """Names like the given ones that no column of a table has."""
+    taken = {c.lower() for c in table.columns}
+    return [next(n for n in (name + "_" * i for i in range(len(taken) + 1)) if n.lower() not in taken) for name in names]
+
+
 class Shared:
     """An object of bounded size that is broadcast, for use inside tasks through ``get``.
     It travels by value, so workers need not import its class."""
