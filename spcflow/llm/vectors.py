@@ -5,8 +5,8 @@ flat neighbour arrays: an upper layer keeps a sixteenth of the nodes below it, a
 neighbours are near ones that lie in different directions. Every block of queries searches
 every shard, and the shards' results are merged.
 
-One more coordinate makes all vectors equally long, which turns the largest inner product
-into the smallest distance. Equal vectors are one node that knows its least ids, so repeated
+Nodes are linked by inner product too, and the upper layers hold the longest vectors: those are
+the likely answers where lengths differ. Equal vectors are one node that knows its least ids, so repeated
 vectors neither cut the graph apart nor fill it.
 
 NULL or zero vectors, those with NULL or non-finite components and those of another length
@@ -29,7 +29,7 @@ QUERY_BLOCK = 1_024
 LINKS = 16  # links a node chooses in a layer; with those that others add, at most three times as many
 CHOICES = 48
 LAYER_SHARE = 16
-BEAM = 256
+BEAM = 144
 EXPANDED_TOGETHER = 4
 
 
@@ -68,11 +68,8 @@ def chosen_links(points: np.ndarray) -> np.ndarray:
 
 
 def built_graph(vectors: np.ndarray) -> dict[str, np.ndarray]:
-    """Layers of a shard, from all nodes up to a few; nodes come in random order, and a layer
-    holds the first ones."""
+    """Layers of a shard, from all nodes up to a few; a layer holds the first nodes."""
     points = vectors.astype(np.float32)
-    size = np.einsum("nd,nd->n", points, points)
-    points = np.concatenate([points, np.sqrt(np.maximum(size.max() - size, 0))[:, None]], axis=1)
     sizes = [len(points)]
     while sizes[-1] > 2 * LAYER_SHARE:
         sizes.append(-(-sizes[-1] // LAYER_SHARE))
@@ -142,6 +139,9 @@ def index_vectors(vectors: DataFrame, k: int) -> DataFrame:
     def build(frame: pd.DataFrame) -> pd.DataFrame:
         held, node = np.unique(np.stack(frame["embedding"]), axis=0, return_inverse=True)
         mix = np.random.default_rng(len(held)).permutation(len(held))
+        # Longest first; about equal lengths stay in random order.
+        size = np.linalg.norm(held[mix], axis=1)
+        mix = mix[np.argsort(-np.round(size / size.max(), 2), kind="stable")]
         graph = built_graph(held[mix])
         rows = frame.assign(node=np.argsort(mix)[node.ravel()]).sort_values(["node", "vec_id"])
         return pd.DataFrame({"shard": frame["shard"].iloc[:1], "vectors": [held[mix].tobytes()], "dimension": held.shape[1],

@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 
 from spcflow.llm import vectors, warc
 from spcflow.session import run_folder
@@ -50,3 +51,21 @@ def test_nearest_vectors_have_high_recall(spark):
         assert len(ids) == 20 and q not in ids
     assert len(found) == 150 and hits / (20 * len(found)) > 0.95
     assert vectors.nearest(table.limit(0), table, 20).count() == 0
+
+
+@pytest.mark.parametrize("uneven", [False, True])
+def test_recall_over_several_shards(spark, monkeypatch, uneven):
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 1_000)
+    random = np.random.default_rng(5)
+    points = random.normal(size=(4_000, 64))
+    points *= (random.lognormal(0, 0.7, 4_000) if uneven else 1 / np.linalg.norm(points, axis=1))[:, None]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vectors.nearest(table, table.where("vec_id % 40 = 0"), 20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q, ids in found.items():
+        score = points @ points[q]
+        score[q] = -np.inf
+        hits += len(ids & set(np.argsort(-score)[:20].tolist()))
+    assert len(found) == 100 and hits / 2_000 > 0.95
