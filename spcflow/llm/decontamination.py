@@ -158,7 +158,8 @@ def hit_by(spark: SparkSession, index: BenchmarkIndex) -> Callable[[str], Column
                          [None if x is None else str(x) for x in found]))
         return pd.DataFrame(rows, columns=["n_words", "runs", "items"])
 
-    return find
+    # What is asked of the result must not search the texts again.
+    return find.asNondeterministic()
 
 
 def with_hits(documents: DataFrame, benchmark: DataFrame, window: int, name: str) -> DataFrame:

@@ -208,6 +208,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame({"lang_pred": [x[0] for x in found], "score": [x[1] for x in found],
                              "lang_spans": [[{"start": a, "end": b, "lang": k} for a, b, k in x[2]] for x in found]})
 
+    # A filter on the result must not label the texts a second time.
+    label = label.asNondeterministic()
     named = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
     labelled = documents.select(named, label("text").alias("found"))
     results = ["lang_pred", "score", "lang_spans"]

@@ -80,6 +80,12 @@ def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return keys[new] & np.uint64((1 << 48) - 1), np.diff(np.append(new, len(keys))), np.append(starts, len(new))
 
 
+def distinct_shingles(part: pd.DataFrame) -> np.ndarray:
+    """The distinct shingles of every text of a block, one text after the other. Words take much
+    more memory than shingles, so few texts at a time are cut into words."""
+    return np.concatenate([shingles(list(few["text"]))[0] for few in by_size(part, "text", 500_000)])
+
+
 @dataclass
 class Weights:
     """Inverse document frequency of the common shingles; all others weigh ``rare``."""
@@ -105,7 +111,7 @@ def learn_weights(documents: DataFrame, common: float = COMMON) -> Weights:
     def report(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for part in by_size(frame, "text", 4_000_000):
-                hashes, _, _ = shingles(list(part["text"]))
+                hashes = distinct_shingles(part)
                 found, n = np.unique(hashes, return_counts=True)
                 often = n > common / 2 * len(part)
                 yield pd.DataFrame({"shingle": found[often].view(np.int64), "n": n[often]})
@@ -120,7 +126,7 @@ def learn_weights(documents: DataFrame, common: float = COMMON) -> Weights:
         n = np.zeros(len(likely.get()) + 1, np.int64)
         for frame in frames:
             for part in by_size(frame, "text", 4_000_000):
-                hashes, _, _ = shingles(list(part["text"]))
+                hashes = distinct_shingles(part)
                 at = np.searchsorted(likely.get(), hashes)
                 n += np.bincount(at[np.append(likely.get(), np.uint64(0))[at] == hashes], minlength=len(n))
         yield pd.DataFrame({"shingle": likely.get().view(np.int64), "n": n[:-1]})
@@ -182,7 +188,7 @@ def banded(documents: DataFrame, weights: Weights) -> DataFrame:
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sampler = Sampler(weights.get().rare)
         for frame in frames:
-            for part in by_size(frame, "text", 1_000_000):
+            for part in by_size(frame, "text", 500_000):
                 hashes, counts, starts = shingles(list(part["text"]))
                 some = np.diff(starts) > 0
                 bands: list = [[]] * len(part)
@@ -282,7 +288,7 @@ def confirmed(groups: DataFrame, texts: DataFrame, weights: Weights, similarity:
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         members, found = [], []
         for frame in frames:
-            for part in by_size(frame, "text", 1_000_000):
+            for part in by_size(frame, "text", 500_000):
                 hashes, counts, starts = shingles(list(part["text"]))
                 for i, row in enumerate(part.itertuples()):
                     now = row.band, row.key, row.low, row.high
