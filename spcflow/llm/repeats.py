@@ -24,6 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +36,9 @@ PIECE = 32
 # Strings in a slice; all of them hold the same CORE bytes.
 SLICE = 8
 CORE = LENGTH - SLICE + 1
-# Longer texts are read in blocks of so many bytes that overlap by LENGTH - 1.
-BLOCK = 1 << 20
+# Texts are hashed in blocks of at most so many bytes. Short texts share a block; longer ones
+# are cut into parts that overlap by LENGTH - 1.
+BLOCK = 1 << 17
 
 
 def powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,20 +54,24 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 class HashedBlock:
-    """Hashes of all substrings of a block of bytes."""
+    """Hashes of all substrings of a block of bytes, which holds parts of texts one after another."""
 
-    def __init__(self, data: bytes):
+    def __init__(self, parts: list[bytes]):
         self.values, self.power, self.inverse = worker_state("byte powers", powers)
-        self.bytes = np.frombuffer(data, np.uint8)
+        self.edges = np.cumsum([0, *map(len, parts)])
+        self.bytes = np.frombuffer(b"".join(parts), np.uint8)
         self.codes = self.values[self.bytes]
-        self.sums = np.append(np.uint64(0), np.cumsum(self.codes * self.power[:len(data)]))
+        self.sums = np.append(np.uint64(0), np.cumsum(self.codes * self.power[:len(self.bytes)]))
 
     def substrings(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
+    def part_at(self, at: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.edges, at, "right") - 1
+
     def stretches(self) -> tuple[np.ndarray, ...]:
         """First and last start of the strings of each stretch, place of its anchor after the
-        first start, hash of the anchor and of the stretch."""
+        first start, hash of the anchor and of the stretch. No string crosses the edge of a part."""
         n = len(self.codes)
         at = np.arange(n - PIECE + 1)
         pieces = self.substrings(at, at + PIECE)
@@ -77,8 +83,12 @@ class HashedBlock:
         if wanted > width:
             least = np.minimum(least[:width - wanted], least[wanted - width:])
         anchor = (least & np.uint64(BLOCK * 2 - 1)).astype(np.int64)
-        first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+        new = np.append(True, anchor[1:] != anchor[:-1])
+        new[self.edges[:-1]] = new[self.edges[1:-1] - LENGTH + 1] = True
+        first = np.flatnonzero(new)
         last = np.append(first[1:], len(anchor)) - 1
+        inside = first + LENGTH <= self.edges[self.part_at(first) + 1]
+        first, last = first[inside], last[inside]
         place = anchor[first] - first
         whole = mixed(self.substrings(first, last + LENGTH) + place.astype(np.uint64))
         return first, last, place, pieces[anchor[first]], whole
@@ -101,53 +111,83 @@ class HashedBlock:
         anchor = np.repeat(self.substrings(first + place, first + place + PIECE), counts)
         shared = mixed(self.substrings(core, core + CORE) + step.astype(np.uint64))
         return {"first": core - most, "anchor": anchor.view(np.int64), "core": shared.view(np.int64),
-                "least": least, "most": most, "left": left, "right": right}
+                "least": least.astype(np.int8), "most": most.astype(np.int8), "left": left, "right": right}
 
 
-def blocks(data: bytes) -> Iterator[tuple[int, bytes]]:
+def parts_of(data: bytes) -> Iterator[tuple[int, bytes]]:
     for start in range(0, max(1, len(data) - LENGTH + 1), BLOCK - LENGTH + 1):
         if len(part := data[start:start + BLOCK]) >= LENGTH:
             yield start, part
 
 
+def blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, HashedBlock]]:
+    """Blocks of texts; for each part in a block the number of its text and its start there."""
+    held, size = [], 0
+    for number, data in enumerate(texts.to_pylist()):
+        for start, part in parts_of(data):
+            if size + len(part) > BLOCK:
+                yield hashed(held)
+                held, size = [], 0
+            held.append((number, start, part))
+            size += len(part)
+    if held:
+        yield hashed(held)
+
+
+def hashed(held: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, HashedBlock]:
+    numbers, starts, parts = zip(*held)
+    return np.array(numbers), np.array(starts), HashedBlock(parts)
+
+
+def located(batch: pa.RecordBatch, numbers: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Columns found in texts of a batch, with the keys of the texts."""
+    keys = {name: batch[name].take(pa.array(numbers)) for name in ("doc_id", "tie")}
+    return pa.RecordBatch.from_pydict(keys | {name: pa.array(values) for name, values in columns.items()})
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     data = F.coalesce("text", F.lit("")).cast("binary")
     return documents.select("doc_id", F.xxhash64("text").alias("tie"), data.alias("data"))
 
 
 def stretches_of(documents: DataFrame) -> DataFrame:
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = []
-            for doc_id, tie, data in zip(frame["doc_id"], frame["tie"], frame["data"]):
-                for start, part in blocks(data):
-                    first, last, place, anchor, whole = HashedBlock(part).stretches()
-                    found.append(pd.DataFrame({"doc_id": doc_id, "tie": tie, "first": first + start,
-                                               "last": last + start, "place": place, "anchor": anchor.view(np.int64), "whole": whole.view(np.int64)}))
-            if found:
-                yield pd.concat(found)
-
-    return keyed(documents).where(F.octet_length("data") >= LENGTH).mapInPandas(
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for numbers, starts, block in blocks(batch["data"]):
+                first, last, place, anchor, whole = block.stretches()
+                part = block.part_at(first)
+                moved = starts[part] - block.edges[part]
+                yield located(batch, numbers[part], {
+                    "first": first + moved, "last": last + moved, "place": place.astype(np.int8),
+                    "anchor": anchor.view(np.int64), "whole": whole.view(np.int64)})
+
+    return keyed(documents).where(F.octet_length("data") >= LENGTH).mapInArrow(
         read, "doc_id long, tie long, first long, last long, place byte, anchor long, whole long")
 
 
 def slices_of(documents: DataFrame, stretches: DataFrame) -> DataFrame:
-    lists = stretches.groupBy("doc_id", "tie").agg(F.collect_list(F.struct("first", "last", "place")).alias("parts"))
-
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = []
-            for doc_id, tie, data, parts in zip(frame["doc_id"], frame["tie"], frame["data"], frame["parts"]):
-                table = np.array([(p["first"], p["last"], p["place"]) for p in parts], np.int64)
-                for start, part in blocks(data):
-                    own = table[(table[:, 0] >= start) & (table[:, 1] + LENGTH <= start + len(part))]
-                    if len(own):
-                        slices = pd.DataFrame(HashedBlock(part).slices(own[:, 0] - start, own[:, 1] - start, own[:, 2]))
-                        found.append(slices.assign(doc_id=doc_id, tie=tie, first=slices["first"] + start))
-            if found:
-                yield pd.concat(found)
-
-    return with_lists(documents, lists, "inner").mapInPandas(
+    lists = stretches.groupBy("doc_id", "tie").agg(F.sort_array(F.collect_list(F.struct("first", "last", "place"))).alias("parts"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(batch["parts"].value_lengths().to_numpy())
+            wanted = {name: batch["parts"].flatten().field(i).to_numpy() for i, name in enumerate(("first", "last", "place"))}
+            text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+            # Stretches in the order of the texts, as the parts of the blocks are.
+            order = text * (1 << 40) + wanted["first"]
+            for numbers, starts, block in blocks(batch["data"]):
+                sizes = np.diff(block.edges)
+                low = np.searchsorted(order, numbers * (1 << 40) + starts)
+                high = np.searchsorted(order, numbers * (1 << 40) + starts + sizes - LENGTH, "right")
+                part = np.repeat(np.arange(len(numbers)), high - low)
+                if len(part):
+                    own = np.concatenate([np.arange(a, b) for a, b in zip(low, high)])
+                    moved = block.edges[part] - starts[part]
+                    found = block.slices(wanted["first"][own] + moved, wanted["last"][own] + moved, wanted["place"][own].astype(np.int64))
+                    part = block.part_at(found["first"])
+                    yield located(batch, numbers[part], found | {"first": found["first"] + starts[part] - block.edges[part]})
+
+    return with_lists(documents, lists, "inner").mapInArrow(
         read, "doc_id long, tie long, first long, anchor long, core long, least byte, most byte, left long, right long")
 
 

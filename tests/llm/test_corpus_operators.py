@@ -137,6 +137,10 @@ def test_token_files_round_trip(documents):
 def test_repeats_equal_brute_force(documents):
     shared = prose(1, 60)
     rows = [(1, prose(2, 50) + shared), (2, prose(3, 50) + shared + prose(4, 30)), (3, "ab" * 400), (4, shared[20:] + "é" * 80), *ODD[:4]]
+    # A text longer than a block, with a passage of another text across the edge of its first block.
+    long = prose(5, 40_000)
+    rows += [(5, long[:repeats.BLOCK - 150] + shared + long[repeats.BLOCK:]), (6, "short")]
+    assert len(rows[-2][1]) > repeats.BLOCK + 1_000
     seen, expected = set(), {}
     for i, t in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         data = (t or "").encode()
