@@ -7,7 +7,11 @@ Kinds and what confirms them:
 - card: 14 to 19 digits that pass the Luhn check;
 - phone: 10 to 15 digits after a plus sign;
 - iban: as many characters as its country's account numbers have (15 to 34 if the country isn't
-  listed) that pass the mod-97 check.
+  listed) that pass the mod-97 check;
+- secret: 20 or more characters of a key or access token, letters and digits mixed, beside a word
+  that says so. Alone such a run may be any identifier.
+
+Every match has a score, which words nearby raise; it counts from ``LEAST_SCORE`` on.
 
 Matches of one kind are the leftmost ones that do not overlap; a match that is not
 confirmed is dropped and not tried again from a later start. A NULL text holds nothing.
@@ -54,11 +58,12 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "iban": rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(IBAN_FORMS)})\b",
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{20,}+={0,2}+",
 }
 KINDS = list(PATTERNS)
-BASE_KINDS = 4  # the first four kinds; iban comes on top
+BASE_KINDS = 4  # the first four kinds; the others come on top
 # A cheap test that a text may hold the kind at all.
-HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+", "iban": None}
+HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+", "iban": None, "secret": None}
 # Lower-case words that make a kind likelier, looked for this near to the match.
 CONTEXT = {
     "email": r"\b(?:e-?mail|mail|contact|write|address)\b",
@@ -66,10 +71,12 @@ CONTEXT = {
     "card": r"\b(?:card|credit|debit|visa|mastercard|payment|expir\w*)\b",
     "phone": r"\b(?:phone|tel|telephone|call|mobile|fax|whatsapp)\b",
     "iban": r"\b(?:iban|bank|account|konto|cuenta|compte|transfer)\b",
+    "secret": r"(?<![a-z])(?:key|apikey|token|secret|password|passwd|credentials?|bearer)(?![a-z])",
 }
 NEARBY = 40
-SCORE = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.8}
+SCORE = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.8, "secret": 0.5}
 CONTEXT_BONUS = 0.1
+LEAST_SCORE = 0.55
 
 
 def digits_of(text: Column) -> Column:
@@ -95,7 +102,7 @@ def mod97(code: Column) -> Column:
 def is_confirmed(kind: Column, match: Column) -> Column:
     digits = F.when(F.length(match) <= 400, digits_of(match)).otherwise(F.left(digits_of(match), F.lit(20)))
     small = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-    return F.when(kind == "email", True) \
+    return F.when(kind.isin("email", "secret"), True) \
         .when(kind == "ip", match.rlike(small + (r"\." + small[1:]) * 3 + "$")) \
         .when(kind == "card", F.length(digits).between(14, 19) & luhn(F.left(digits, F.lit(19)))) \
         .when(kind == "phone", F.length(digits).between(10, 15)) \
@@ -130,7 +137,7 @@ def personal_data_rows(documents: DataFrame) -> DataFrame:
     kind, match = F.col("kind"), F.col("match")
     score = F.coalesce(*[F.when(kind == k, SCORE[k] + F.when(F.col("near").rlike(CONTEXT[k]), CONTEXT_BONUS).otherwise(0.0))
                          for k in KINDS])
-    fine = match.isNotNull() & is_confirmed(kind, match)
+    fine = match.isNotNull() & (score >= LEAST_SCORE) & is_confirmed(kind, match)
     return placed.select("row", "doc_id", *[F.when(fine, c).alias(n) for n, c in (
         ("kind", kind), ("start", F.col("start")), ("end", F.col("end")), ("match", match), ("score", score))])
 
@@ -141,8 +148,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 
 def summarise_personal_data(documents: DataFrame) -> DataFrame:
-    """Per document the number of spans of the four base kinds, the digest of their list and
-    the list of all spans, each written kind:start:end and ordered by start, then kind."""
+    """Per document the number of spans of the four base kinds, the digest of their list, the
+    list of all spans, each written kind:start:end and ordered by start, then kind, and the
+    highest score among them (0 without any)."""
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     spans = F.sort_array(F.collect_list(F.when(F.col("kind").isNotNull(), F.struct("start", place.alias("place"), "kind", "end"))))
     counts = [F.count(F.when(F.col("kind") == k, 1)).alias(f"n_{k}") for k in KINDS[:BASE_KINDS]]
@@ -150,10 +158,11 @@ def summarise_personal_data(documents: DataFrame) -> DataFrame:
     def listed(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
-    grouped = personal_data_rows(documents).groupBy("row", "doc_id").agg(*counts, spans.alias("found"))
+    grouped = personal_data_rows(documents).groupBy("row", "doc_id").agg(
+        *counts, spans.alias("found"), F.coalesce(F.max("score"), F.lit(0.0)).alias("top_score"))
     base = F.filter("found", lambda x: x["place"] <= BASE_KINDS)
     return grouped.select("doc_id", *[f"n_{k}" for k in KINDS[:BASE_KINDS]], F.sha2(listed(base), 256).alias("base_sha256"),
-                          listed(F.col("found")).alias("spans"))
+                          listed(F.col("found")).alias("spans"), "top_score")
 
 
 def personal_data_job(spark: SparkSession, root: str) -> DataFrame:

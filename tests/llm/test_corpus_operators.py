@@ -167,6 +167,38 @@ def test_personal_data(documents):
     assert scores["card"] > personal_data.SCORE["card"]
 
 
+def test_base_kinds_equal_plain_patterns(documents):
+    # Made-up texts of pieces that look like addresses and numbers, or nearly so.
+    pieces = ["a.b@c.de", "@", "x@y", "10.0.0.255", "1.2.3.4.5", "300.1.1.1", "4111 1111 1111 1111", "4111-1111", "+49 (30) 1234-5678",
+              "+1", "0123456789", " ", " ", ", ", "é", "😀", "-", ".", "token", "7"]
+    pick = np.random.default_rng(3)
+    rows = [(i, "".join(pick.choice(pieces, pick.integers(1, 14)))) for i in range(400)] + ODD
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, d: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, d: all(int(x) < 256 for x in m.split("."))),
+        ("card", r"[0-9]([ -]?[0-9])+", lambda m, d: 14 <= len(d) <= 19 and luhn(d)),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m, d: 10 <= len(d) <= 15),
+    ]
+
+    def brute(text):
+        found = [(m.start(), n, f"{kind}:{m.start()}:{m.end()}") for n, (kind, pattern, fine) in enumerate(kinds)
+                 for m in re.finditer(pattern, text or "") if fine(m[0], re.sub("[^0-9]", "", m[0]))]
+        return hashlib.sha256(",".join(x[2] for x in sorted(found)).encode()).hexdigest()
+    got = personal_data.summarise_personal_data(documents(rows)).collect()
+    assert sorted((r.doc_id or -1, r.base_sha256) for r in got) == sorted((i or -1, brute(t)) for i, t in rows)
+
+
+def test_secrets_need_a_word_that_names_them(documents):
+    # Made-up keys.
+    key = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
+    rows = [(1, f'token = "{key}"'), (2, f"commit {key} of May"), (3, f"access_token={key}=="), (4, "password " + "a" * 40), (5, "key x1")]
+    got = {r.doc_id: (r.spans, r.top_score) for r in personal_data.summarise_personal_data(documents(rows)).collect()}
+    assert got == {1: ("secret:9:41", 0.6), 2: ("", 0.0), 3: ("secret:13:47", 0.6), 4: ("", 0.0), 5: ("", 0.0)}
+
+
 def test_account_numbers_end_where_their_country_says(documents):
     # Published sample numbers, in made-up invoice lines.
     one, two = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
