@@ -185,6 +185,7 @@ def test_base_kinds_equal_plain_patterns(documents):
 
     def brute(text):
         found = [(m.start(), n, f"{kind}:{m.start()}:{m.end()}") for n, (kind, pattern, fine) in enumerate(kinds)
+                 if kind != "email" or "@" in (text or "")  # The plain pattern takes long on long words.
                  for m in re.finditer(pattern, text or "") if fine(m[0], re.sub("[^0-9]", "", m[0]))]
         return hashlib.sha256(",".join(x[2] for x in sorted(found)).encode()).hexdigest()
     got = personal_data.summarise_personal_data(documents(rows)).collect()
