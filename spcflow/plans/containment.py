@@ -3,7 +3,7 @@ maintenance changed, and how well a process fits its limits."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spcflow.operators.limits import attach_matched, current_specs
@@ -122,34 +122,46 @@ def maintenance_effect(maintenance: DataFrame, signals: DataFrame, spec_limit: D
     maintenance event began and after it ended.
 
     One row per event and signal with readings on both sides. An event without an end
-    ended when it began. Readings meet events on (machine, time slot of ``hours``): a
-    window touches at most two slots, and a busy machine is spread over its slots.
+    ended when it began. Time is cut into slots of ``hours``, so a window reaches from a
+    point in one slot to a point in the next. Both points take their part from running
+    sums inside (machine, signal, slot): windows that overlap don't multiply the readings,
+    and a busy machine is spread over its slots.
     """
     width = hours * MICROS_PER_HOUR
-
-    def slot(micros: Column) -> Column:
-        return F.floor(micros / F.lit(width))
+    sums = ["n", "total", "out"]
+    r = with_breaches(signals.select("machine_id", "name", "ts", "value_num")
+                      .where(F.col("value_num").isNotNull() & F.col("ts").isNotNull()), spec_limit, baseline)
+    r = r.select("machine_id", "name", F.unix_micros("ts").alias("at"), F.lit(1).alias("n"), F.col("value_num").alias("total"),
+                 (F.col("critical") | F.col("warning")).cast("int").alias("out"))
 
     begin = F.unix_micros("started_at")
     end = F.coalesce(F.unix_micros("ended_at"), begin)
-    windows = maintenance.select("pm_id", "machine_id", F.explode(F.array(
-        F.struct(F.lit(False).alias("after"), (begin - F.lit(width)).alias("since"), begin.alias("until")),
-        F.struct(F.lit(True).alias("after"), end.alias("since"), (end + F.lit(width)).alias("until")),
-    )).alias("w")).select("pm_id", "machine_id", "w.*").where(F.col("since").isNotNull()) \
-        .withColumn("slot", F.explode(F.sequence(slot(F.col("since")), slot(F.col("until")))))
-    r = with_breaches(signals.select("machine_id", "name", "ts", "value_num").where(F.col("value_num").isNotNull()),
-                      spec_limit, baseline)
-    r = r.select("machine_id", "name", "value_num", (F.col("critical") | F.col("warning")).alias("out"),
-                 F.unix_micros("ts").alias("at")).withColumn("slot", slot(F.col("at")))
-    met = r.join(windows, ["machine_id", "slot"]).where((F.col("at") >= F.col("since")) & (F.col("at") < F.col("until")))
+    edges = F.explode(F.array(*[
+        F.struct(at.alias("at"), F.lit(after).alias("after"), F.lit(opens).alias("opens"))
+        for at, after, opens in ((begin - F.lit(width), False, True), (begin, False, False),
+                                 (end, True, True), (end + F.lit(width), True, False))]))
+    series = signals.where(F.col("value_num").isNotNull()).select("machine_id", "name").distinct()
+    marks = maintenance.select("pm_id", "machine_id", "started_at", "ended_at").join(series, "machine_id") \
+        .select("pm_id", "machine_id", "name", edges.alias("edge")).select("pm_id", "machine_id", "name", "edge.*") \
+        .where(F.col("at").isNotNull())
+
+    # A mark sorts before readings of the same instant: they count as after it.
+    rows = r.withColumn("kind", F.lit(1)).unionByName(marks.withColumn("kind", F.lit(0)), allowMissingColumns=True)
+    slot = Window.partitionBy("machine_id", "name", F.floor(F.col("at") / F.lit(width))).orderBy("at", "kind")
+    so_far = slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    met = rows.select("pm_id", "name", "after", "opens", "kind", *[F.sum(c).over(so_far).alias(c) for c in sums],
+                      *[F.sum(c).over(whole).alias(f"{c}_whole") for c in sums]).where("kind = 0 AND n_whole > 0")
+    # A window takes what follows its opening edge in that slot and what precedes its closing edge in the next.
+    before = {c: F.coalesce(c, F.lit(0)) for c in sums}
+    parts = met.select("pm_id", "name", "after", *[
+        F.when(F.col("opens"), F.col(f"{c}_whole") - before[c]).otherwise(before[c]).alias(c) for c in sums]).where("n > 0")
 
     sides = []
     for side, here in (("before", ~F.col("after")), ("after", F.col("after"))):
-        n = F.count_if(here)
-        total = F.sum(F.when(here, F.col("value_num"))).cast("double")
-        sides += [n.alias(f"n_{side}"), F.try_divide(total, n).alias(f"mean_{side}"),
-                  F.count_if(here & F.col("out")).alias(f"out_{side}")]
-    return met.groupBy("pm_id", "name").agg(*sides).where((F.col("n_before") > 0) & (F.col("n_after") > 0))
+        n, total, out = [F.coalesce(F.sum(F.when(here, F.col(c))), F.lit(0)) for c in sums]
+        sides += [n.alias(f"n_{side}"), F.try_divide(total.cast("double"), n).alias(f"mean_{side}"), out.alias(f"out_{side}")]
+    return parts.groupBy("pm_id", "name").agg(*sides).where((F.col("n_before") > 0) & (F.col("n_after") > 0))
 
 
 def maintenance_effect_job(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:

@@ -52,3 +52,21 @@ def test_capability_without_spread_or_with_one_limit(spark):
     assert got["flat"] == (0.0, None, None)
     assert got["one"][1] is None and got["one"][2] == pytest.approx(6 / (3 * 2 ** 0.5))
     assert set(got) == {"flat", "one"}
+
+
+def test_overlapping_maintenance_does_not_multiply_readings(spark):
+    t = [dt.datetime(2024, 1, 1) + dt.timedelta(hours=h) for h in range(80)]
+    readings = spark.createDataFrame(
+        [(i, 1, at, "temp", Decimal(i), "C") for i, at in enumerate(t)] + [(99, 1, None, "temp", Decimal(1), "C")],
+        schemas.MACHINE_SIGNAL)
+    events = spark.createDataFrame([(i, 1, t[start], t[end] if end else None) for i, (start, end) in enumerate(
+        [(24, 48), (24, 48), (30, None), (40, 50), (0, 10)])],
+        "pm_id long, machine_id long, started_at timestamp, ended_at timestamp")
+    specs = spark.createDataFrame([("temp", None, None, Decimal(50), None)], schemas.SPEC_LIMIT)
+    effect = ct.maintenance_effect(events, readings, specs, spark.createDataFrame([], schemas.BASELINE))
+    got = {r.pm_id: (r.n_before, r.mean_before, r.out_before, r.n_after, r.mean_after, r.out_after) for r in effect.collect()}
+    whole = (24, 11.5, 0, 24, 59.5, 21)
+    assert got == {0: whole, 1: whole, 2: (24, 17.5, 0, 24, 41.5, 3), 3: (24, 27.5, 0, 24, 61.5, 23)}
+    # A join on ranges would pair every reading with every event around it.
+    plan = effect._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and (">=" in line or "<" in line)]
