@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spcflow.operators.limits import attach_matched, current_specs
 from spcflow.operators.sizing import broadcast_if_small
 from spcflow.plans.signals import with_breaches
+from spcflow.session import materialize
 from spcflow.sources import read_table
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -18,42 +19,36 @@ OPEN_END = "9999-12-31 00:00:00"
 
 # --- lots ---------------------------------------------------------------------------
 
-def _running_breaches(readings: DataFrame, marks: DataFrame) -> DataFrame:
-    """For each (site_id, ts) in ``marks``: how many readings of the site came before
-    ``ts``, how many of them were critical or warning, and when the next critical one
-    at or after ``ts`` came.
+def _breaches_from(readings: DataFrame, marks: DataFrame) -> DataFrame:
+    """For each (site_id, ts) in ``marks``: how many readings of the site came at or after
+    ``ts``, how many of them were critical or warning, and when the first critical one came.
 
-    Readings are first summed per site and instant. Running sums are taken inside a
-    (site, hour), so that a site with a large share of all readings is spread over
-    tasks; a small table of hourly totals supplies what lies outside the hour.
+    Running sums are taken from the latest row to the earliest inside a (site, hour), so
+    that a site with a large share of all readings is spread over tasks; a small table of
+    hourly totals supplies the hours after it.
     """
     counts = ["readings", "critical", "warning"]
-    points = readings.groupBy("site_id", "ts").agg(
-        F.count(F.lit(1)).alias("readings"), F.count_if("critical").alias("critical"),
-        F.count_if("warning").alias("warning")) \
-        .withColumn("critical_at", F.when(F.col("critical") > 0, F.col("ts"))).withColumn("kind", F.lit(1))
-    zeros = [F.lit(0).cast("long").alias(c) for c in counts]
-    rows = points.unionByName(marks.select("site_id", "ts", *zeros, F.lit(None).cast("timestamp").alias("critical_at"),
-                                           F.lit(0).alias("kind")))
-    rows = rows.withColumn("hour", F.date_trunc("hour", "ts"))
-
-    # A mark sorts before readings of the same instant: they count as after it.
-    in_hour = Window.partitionBy("site_id", "hour").orderBy("ts", "kind")
-    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    to_come = in_hour.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    inside = rows.select("site_id", "ts", "hour", "kind", *[F.sum(c).over(so_far).alias(c) for c in counts],
-                         F.min("critical_at").over(to_come).alias("critical_at")).where("kind = 0").drop("kind")
+    hour = F.date_trunc("hour", "ts").alias("hour")
+    points = readings.select(
+        "site_id", "ts", hour, F.lit(1).alias("kind"), F.lit(1).alias("readings"), F.col("critical").cast("int").alias("critical"),
+        F.col("warning").cast("int").alias("warning"), F.when(F.col("critical"), F.col("ts")).alias("critical_at"))
+    rows = points.unionByName(marks.select("site_id", "ts", hour, F.lit(0).alias("kind"), *[F.lit(0).alias(c) for c in counts]),
+                              allowMissingColumns=True)
+
+    # Going back in time, a mark comes after readings of the same instant: they count for it.
+    in_hour = Window.partitionBy("site_id", "hour").orderBy(F.desc("ts"), F.desc("kind")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = rows.select("site_id", "ts", "hour", "kind", *[F.sum(c).over(in_hour).alias(c) for c in counts],
+                         F.min("critical_at").over(in_hour).alias("critical_at")).where("kind = 0").drop("kind")
 
     hours = rows.groupBy("site_id", "hour").agg(*[F.sum(c).alias(c) for c in counts],
                                                 F.min("critical_at").alias("critical_at"))
-    by_hour = Window.partitionBy("site_id").orderBy("hour")
-    earlier, later = by_hour.rowsBetween(Window.unboundedPreceding, -1), by_hour.rowsBetween(1, Window.unboundedFollowing)
-    outside = hours.select("site_id", "hour",
-                           *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_earlier") for c in counts],
-                           F.min("critical_at").over(later).alias("critical_later"))
+    later = Window.partitionBy("site_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    outside = hours.select("site_id", "hour", *[F.coalesce(F.sum(c).over(later), F.lit(0)).alias(f"{c}_later") for c in counts],
+                           F.min("critical_at").over(later).alias("critical_at_later"))
     return inside.join(outside, ["site_id", "hour"]).select(
-        "site_id", "ts", *[(F.col(c) + F.col(f"{c}_earlier")).alias(c) for c in counts],
-        F.coalesce("critical_at", "critical_later").alias("next_critical_at"))
+        "site_id", "ts", *[(F.col(c) + F.col(f"{c}_later")).alias(c) for c in counts],
+        F.coalesce("critical_at", "critical_at_later").alias("next_critical_at"))
 
 
 def lot_exposure(lots: DataFrame, machines: DataFrame, signals: DataFrame, spec_limit: DataFrame,
@@ -72,7 +67,8 @@ def lot_exposure(lots: DataFrame, machines: DataFrame, signals: DataFrame, spec_
                        F.coalesce("ended_at", F.lit(OPEN_END).cast("timestamp")).alias("until"))
     ran = span.where(F.col("started_at") < F.col("until"))
     marks = ran.select("site_id", F.explode(F.array("started_at", "until")).alias("ts")).distinct()
-    running = _running_breaches(readings, marks)
+    # Read at both ends of a lot, computed once.
+    running = materialize(_breaches_from(readings, marks), "lot-edges")
     start = running.select("site_id", F.col("ts").alias("started_at"), F.struct(
         "readings", "critical", "warning", "next_critical_at").alias("at_start"))
     end = running.select("site_id", F.col("ts").alias("until"), F.struct(
@@ -82,7 +78,7 @@ def lot_exposure(lots: DataFrame, machines: DataFrame, signals: DataFrame, spec_
     first = F.col("at_start.next_critical_at")
     return met.select(
         "lot_id",
-        *[F.coalesce(F.when(ok, F.col(f"at_end.{c}") - F.col(f"at_start.{c}")), F.lit(0)).alias(c)
+        *[F.coalesce(F.when(ok, F.col(f"at_start.{c}") - F.col(f"at_end.{c}")), F.lit(0)).alias(c)
           for c in ("readings", "critical", "warning")],
         F.when(ok & (first < F.col("until")), first).alias("first_critical_at"))
 

@@ -70,3 +70,17 @@ def test_overlapping_maintenance_does_not_multiply_readings(spark):
     # A join on ranges would pair every reading with every event around it.
     plan = effect._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Join" in line and (">=" in line or "<" in line)]
+
+
+def test_lot_edges_take_running_sums_only(spark):
+    t = [dt.datetime(2024, 1, 1, h, m) for h in range(3) for m in (0, 30)]
+    readings = spark.createDataFrame([(7, at, i == 3, i == 4) for i, at in enumerate(t)] + [(7, t[3], False, True)],
+                                     "site_id long, ts timestamp, critical boolean, warning boolean")
+    marks = spark.createDataFrame([(7, t[0]), (7, t[3]), (7, t[4]), (7, dt.datetime(2024, 1, 2)), (8, t[0])],
+                                  "site_id long, ts timestamp")
+    edges = ct._breaches_from(readings, marks)
+    got = {(r.site_id, r.ts): (r.readings, r.critical, r.warning, r.next_critical_at) for r in edges.collect()}
+    assert got == {(7, t[0]): (7, 1, 2, t[3]), (7, t[3]): (4, 1, 2, t[3]), (7, t[4]): (2, 0, 1, None),
+                   (7, dt.datetime(2024, 1, 2)): (0, 0, 0, None), (8, t[0]): (0, 0, 0, None)}
+    # A frame that reaches from each row to the end is summed anew for every row.
+    assert "currentrow$(), unboundedfollowing$()" not in edges._jdf.queryExecution().optimizedPlan().toString()
