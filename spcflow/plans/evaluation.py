@@ -179,8 +179,10 @@ def window_moments(readings: DataFrame, rules: DataFrame, target_rows: int = DEF
     if hot.isEmpty():
         return _series_moments(watched, frames, reaches)
     hot = F.broadcast(hot)
+    # Cutting a series into stretches reads it many times; stored, that leaves out all other readings.
+    long = materialize(watched.join(hot, SERIES, "left_semi"), "long-series")
     return _series_moments(watched.join(hot, SERIES, "left_anti"), frames, reaches).unionByName(
-        _hot_series_moments(watched.join(hot, SERIES, "left_semi"), hot, frames, reaches, target_rows))
+        _hot_series_moments(long, hot, frames, reaches, target_rows))
 
 
 # --- detections ---------------------------------------------------------------------

@@ -59,6 +59,23 @@ def test_long_series_give_the_same_detections(spark, definitions):
     assert found(50) == plain
 
 
+def test_long_series_do_not_read_all_readings_again(spark, definitions):
+    start, seen = dt.datetime(2024, 1, 1), spark.sparkContext.accumulator(0)
+
+    def reading(i):
+        seen.add(1)
+        return i, 1 if i < 90 else 2, start + dt.timedelta(hours=i), "temp", Decimal(i * 7919 % 13), "C"
+
+    readings = spark.createDataFrame(spark.sparkContext.parallelize(range(100), 2).map(reading), schemas.MACHINE_SIGNAL)
+    instances = spark.createDataFrame([(i, i, "SIGNAL", "temp", True, 3, None) for i in (1, 2, 3, 4)], schemas.RULE_INSTANCE)
+    rules = materialize(ev.enabled_rules(instances, definitions).drop("reasons"), "rules")
+    series = ev.all_readings(readings, spark.createDataFrame([], schemas.QC_INSPECTION),
+                             spark.createDataFrame([], schemas.QC_TEST_RESULT))
+    assert ev.window_detections(series, rules, 50).count() > 0
+    # To find the long series, to store them, and for the others.
+    assert seen.value <= 3 * 100
+
+
 def test_inspection_results_follow_rules_of_their_scope(spark, definitions):
     at = dt.datetime(2024, 1, 1)
     inspections = spark.createDataFrame([(1, 1, 1, 4, at, "x", None)], schemas.QC_INSPECTION)
