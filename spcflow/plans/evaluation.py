@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spcflow.operators.chunking import DEFAULT_TARGET_ROWS
-from spcflow.operators.rolling import chunked_moments_by_row, hot_series, with_previous_value
+from spcflow.operators.chunking import DEFAULT_TARGET_ROWS, Chunker
+from spcflow.operators.rolling import hot_series
 from spcflow.operators.sizing import broadcast_if_small
 from spcflow.plans import alerts, maintenance, metrology, signals
 from spcflow.plans.machine_health import JOB_AS_OF
@@ -59,7 +59,8 @@ RUN_LENGTH = 7
 TREND_STEPS = 5  # six readings make five rising (or falling) steps
 HUMIDITY_BAND = (30, 65)
 
-SERIES = ["scope", *signals.SERIES]
+# A number first: rows are sorted by it faster than by text.
+SERIES = [*signals.SERIES, "scope"]
 ORDER = signals.READING_ORDER
 MOMENTS = [*SERIES, "signal_id", "ts", "value_num", "code", "window", "window_mean", "window_var"]
 
@@ -107,60 +108,68 @@ def _reach(code: Column, window: Column) -> Column:
     return window + F.when(code == "SIGMA_EXCURSION", 1).otherwise(0)
 
 
-def _series_moments(readings: DataFrame, frames: DataFrame, reaches: list[int]) -> DataFrame:
-    """Moments of each reading's windows from one shuffle and sort of the series."""
-    series = Window.partitionBy(*SERIES).orderBy(*ORDER)
-    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    v = F.col("value_num")
+def _stretch_moments(readings: DataFrame, keys: list[str], frames: DataFrame, reaches: list[int]) -> DataFrame:
+    """Moments of each reading's windows inside its stretch, named by ``keys``, from one shuffle
+    and sort. Readings carry ``centre``, the mean of their whole series, and what is ``asked``
+    of them; nothing else is computed for a reading."""
+    stretch = Window.partitionBy(*keys).orderBy(*ORDER)
+    so_far = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v, asked = F.col("value_num"), F.col("asked")
+    summed = F.when(asked["sums"], v)
     x = readings.withColumns({
-        "n": F.row_number().over(series),
-        "total": F.sum(v).over(so_far),
-        "squares": F.sum((v * v).cast("decimal(30,12)")).over(so_far),
-        "side": F.signum(v - F.avg(v).over(Window.partitionBy(*SERIES))),
-        "step": F.coalesce(F.signum(v - F.lag(v).over(series)), F.lit(0.0)),
+        "n": F.row_number().over(stretch),
+        "total": F.sum(summed).over(so_far),
+        "squares": F.sum((summed * summed).cast("decimal(30,12)")).over(so_far),
+        "side": F.signum(v - F.col("centre")),
+        "step": F.coalesce(F.signum(v - F.lag(v).over(stretch)), F.lit(0.0)),
     })
+    # Running sums travel as one value, and only to windows that start there.
+    sums = F.struct("total", "squares")
     x = x.withColumns({
-        "run": F.sum("side").over(series.rowsBetween(1 - RUN_LENGTH, 0)) / RUN_LENGTH,
-        "trend": F.sum("step").over(series.rowsBetween(1 - TREND_STEPS, 0)) / TREND_STEPS,
-        **{f"{c}_{r}": F.lag(c, r).over(series) for r in reaches for c in ("total", "squares")},
+        "run": F.sum("side").over(stretch.rowsBetween(1 - RUN_LENGTH, 0)) / RUN_LENGTH,
+        "trend": F.sum("step").over(stretch.rowsBetween(1 - TREND_STEPS, 0)) / TREND_STEPS,
+        **{f"sums_{r}": F.lag(F.when(F.array_contains(asked["reaches"], r), sums), r).over(stretch) for r in reaches},
     })
     code, w = F.col("code"), F.col("window")
     x = x.join(frames, ["scope", "name"]).withColumn("reach", _reach(code, w))
+    steps = F.when(code == "RUN_OF_SEVEN", F.col("run")).when(code == "TREND_SIX", F.col("trend"))
+    x = x.where(F.col("n") >= F.col("reach")).where(steps.isNull() | (F.abs(steps) == 1))
+    x = x.withColumn("start", F.coalesce(*[F.when(F.col("reach") == r, F.col(f"sums_{r}")) for r in reaches]))
 
     def at_start(column: str) -> Column:
         # NULL before the first reading, where running sums are zero.
-        return F.coalesce(*[F.when(F.col("reach") == r, F.col(f"{column}_{r}")) for r in reaches], F.lit(0))
+        return F.coalesce(F.col("start")[column], F.lit(0))
 
     own = F.when(code == "SIGMA_EXCURSION", v).otherwise(0)
     total = (F.col("total") - own - at_start("total")).cast("decimal(20,6)")
     squares = (F.col("squares") - own * own - at_start("squares")).cast("decimal(30,12)")
     spread = squares * w - total * total
-    steps = F.when(code == "RUN_OF_SEVEN", F.col("run")).when(code == "TREND_SIX", F.col("trend"))
-    return x.where(F.col("n") >= F.col("reach")).where(steps.isNull() | (F.abs(steps) == 1)).select(
+    return x.select(
         *MOMENTS[:-2], F.coalesce(steps, (total / w).cast("double")).alias("window_mean"),
-        F.when(spread <= 0, 0.0).otherwise((spread / (w * (w - 1))).cast("double")).alias("window_var"))
+        F.when(steps.isNotNull() | (spread <= 0), 0.0).otherwise((spread / (w * (w - 1))).cast("double")).alias("window_var"),
+        *[c for c in ("n", "place") if c in x.columns])
 
 
-def _hot_series_moments(readings: DataFrame, hot: DataFrame, frames: DataFrame, reaches: list[int],
-                        target_rows: int) -> DataFrame:
-    """The same for series too long for one task, cut into stretches of time."""
-    def moments(rows: DataFrame, value: str, sizes: list[int], with_current: bool) -> DataFrame:
-        return chunked_moments_by_row(rows, [*SERIES, "window"], ORDER, value, "window", sizes, with_current,
-                                      target_rows=target_rows).select(*MOMENTS)
-
-    rows = readings.join(frames, ["scope", "name"])
-    parts = [moments(rows.where(F.col("code") == code), "value_num", reaches, with_current)
-             for code, with_current in (("SIGMA_EXCURSION", False), ("FEED_VARIANCE", True))]
-    v = F.col("value_num")
-    # One mean for each hot series, of which there are few.
-    means = F.broadcast(readings.groupBy(*SERIES).agg(F.avg(v).alias("centre")))
-    side = rows.where(F.col("code") == "RUN_OF_SEVEN").join(means, SERIES).withColumn("side", F.signum(v - F.col("centre")))
-    step = with_previous_value(readings, SERIES, ORDER, "value_num", "before", target_rows, hot, True) \
-        .where(F.col("before").isNotNull()).withColumn("step", F.signum(v - F.col("before"))) \
-        .join(frames.where(F.col("code") == "TREND_SIX"), ["scope", "name"])
-    for part in (moments(side, "side", [RUN_LENGTH], True), moments(step, "step", [TREND_STEPS], True)):
-        parts.append(part.where(F.abs("window_mean") == 1))
-    return reduce(DataFrame.unionByName, parts)
+def _series_moments(readings: DataFrame, frames: DataFrame, reaches: list[int]) -> DataFrame:
+    """Moments of series that fit one task each."""
+    whole = Window.partitionBy(*SERIES).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    centred = readings.withColumn("centre", F.avg("value_num").over(whole))
+    return _stretch_moments(centred, SERIES, frames, reaches).select(*MOMENTS)
+
+
+def _long_series_moments(readings: DataFrame, frames: DataFrame, reaches: list[int], target_rows: int) -> DataFrame:
+    """The same for series too long for one task, cut into stretches of time. Windows that
+    start in an earlier stretch are taken from the ends of all stretches, put together."""
+    # One mean for each long series, of which there are few.
+    means = F.broadcast(readings.groupBy(*SERIES).agg(F.avg("value_num").alias("centre")))
+    cut = Chunker(readings, SERIES, ORDER[0], target_rows).assign(readings, ORDER[0], "stretch").join(means, SERIES)
+    keys, back = [*SERIES, "stretch"], max(*reaches, RUN_LENGTH, TREND_STEPS + 1)
+    inside = Window.partitionBy(*keys).orderBy(*ORDER)
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = cut.withColumns({"place": F.row_number().over(inside), "size": F.count(F.lit(1)).over(whole)})
+    ends = placed.where((F.col("place") <= back) | (F.col("size") - F.col("place") < back))
+    return _stretch_moments(cut, keys, frames, reaches).where(F.col("n") > back).select(*MOMENTS).unionByName(
+        _stretch_moments(ends, SERIES, frames, reaches).where(F.col("place") <= back).select(*MOMENTS))
 
 
 def window_moments(readings: DataFrame, rules: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
@@ -168,21 +177,25 @@ def window_moments(readings: DataFrame, rules: DataFrame, target_rows: int = DEF
     For runs and trends the mean is 1 (above, rising) or -1, and only complete ones appear."""
     frames = rules.where(F.col("window").isNotNull()).select("scope", "name", "code", "window").distinct()
     # Distinct window sizes in the rule catalog: a short list of integers.
-    reaches = sorted(r[0] for r in frames.select(_reach(F.col("code"), F.col("window"))).distinct().collect())
+    reach = _reach(F.col("code"), F.col("window"))
+    reaches = sorted(r[0] for r in frames.select(reach).distinct().collect())
     if not reaches:
         empty = readings.withColumns({"code": F.lit(""), "window": F.lit(0), "window_mean": F.lit(0.0),
                                       "window_var": F.lit(0.0)})
         return empty.select(*MOMENTS).where(F.lit(False))
+    summed = F.when(F.col("code").isin("SIGMA_EXCURSION", "FEED_VARIANCE"), reach)
+    asked = frames.groupBy("scope", "name").agg(
+        F.struct(F.count(summed).cast("boolean").alias("sums"), F.collect_set(summed).alias("reaches")).alias("asked"))
     frames = broadcast_if_small(frames)
-    watched = readings.join(broadcast_if_small(frames.select("scope", "name").distinct()), ["scope", "name"], "left_semi")
+    watched = readings.join(broadcast_if_small(asked), ["scope", "name"])
     hot = materialize(hot_series(watched, SERIES, target_rows), "hot-series")
     if hot.isEmpty():
         return _series_moments(watched, frames, reaches)
     hot = F.broadcast(hot)
-    # Cutting a series into stretches reads it many times; stored, that leaves out all other readings.
+    # Cutting a series into stretches reads it several times; stored, that leaves out all other readings.
     long = materialize(watched.join(hot, SERIES, "left_semi"), "long-series")
     return _series_moments(watched.join(hot, SERIES, "left_anti"), frames, reaches).unionByName(
-        _hot_series_moments(long, hot, frames, reaches, target_rows))
+        _long_series_moments(long, frames, reaches, target_rows))
 
 
 # --- detections ---------------------------------------------------------------------

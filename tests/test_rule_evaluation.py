@@ -1,11 +1,12 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
 from spcflow import schemas
 from spcflow.plans import evaluation as ev
-from spcflow.session import materialize
+from spcflow.session import checkpoint_root, materialize
 from spcflow.sources import read_table
 
 CODES = ["SIGMA_EXCURSION", "FEED_VARIANCE", "RUN_OF_SEVEN", "TREND_SIX", "INSPECTOR_BIAS", "HUMIDITY_BAND", "OTHER"]
@@ -76,6 +77,19 @@ def test_long_series_do_not_read_all_readings_again(spark, definitions):
     assert seen.value <= 3 * 100
 
 
+def test_long_series_are_stored_once_whatever_the_rules(spark, definitions):
+    start, folder = dt.datetime(2024, 1, 1), checkpoint_root(spark).removeprefix("file:")
+    readings = spark.createDataFrame([(i, 1, start + dt.timedelta(hours=i), "temp", Decimal(i * 7919 % 13), "C")
+                                      for i in range(100)], schemas.MACHINE_SIGNAL)
+    instances = spark.createDataFrame([(i, i, "SIGNAL", "temp", True, 3, None) for i in (1, 2, 3, 4)], schemas.RULE_INSTANCE)
+    rules = materialize(ev.enabled_rules(instances, definitions).drop("reasons"), "rules")
+    series = ev.all_readings(readings, spark.createDataFrame([], schemas.QC_INSPECTION),
+                             spark.createDataFrame([], schemas.QC_TEST_RESULT))
+    before = set(os.listdir(folder))
+    assert ev.window_detections(series, rules, 50).count() > 0
+    assert sorted(f.rsplit("-", 1)[0] for f in set(os.listdir(folder)) - before) == ["hot-series", "long-series"]
+
+
 def test_inspection_results_follow_rules_of_their_scope(spark, definitions):
     at = dt.datetime(2024, 1, 1)
     inspections = spark.createDataFrame([(1, 1, 1, 4, at, "x", None)], schemas.QC_INSPECTION)
