@@ -24,7 +24,9 @@ from spcflow.session import materialize
 
 # Characters of benchmark text in one automaton, which is broadcast; more text takes several.
 PART_CHARS = 2_000_000
-HIT = "n_words int, runs array<struct<first:int,last:int>>, items array<string>"
+# A run of words has its words (from first to before last) and its place in the text (from start to before end).
+RUNS = "array<struct<first:int,last:int,start:int,end:int>>"
+HIT = f"n_words int, runs {RUNS}, items array<string>"
 
 LOWER_WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
@@ -143,6 +145,12 @@ def runs_of(marks: bytes | bytearray) -> list[tuple[int, int]]:
     return [m.span() for m in re.finditer(b"\x01+", marks)]
 
 
+def placed_runs(text: str, runs: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """Runs of words with the code points where they start and end."""
+    spans = [m.span() for m in WORD.finditer(text)] if runs else []
+    return [{"first": a, "last": b, "start": spans[a][0], "end": spans[b - 1][1]} for a, b in runs]
+
+
 def hit_by(spark: SparkSession, index: BenchmarkIndex) -> Callable[[str], Column]:
     """A function of a text column: its number of words, the runs of words inside occurring
     windows and the ids of their items."""
@@ -154,7 +162,7 @@ def hit_by(spark: SparkSession, index: BenchmarkIndex) -> Callable[[str], Column
         for text in texts:
             words = words_of(text)
             marks, found = shared.get().hits(words)
-            rows.append((len(words), [{"first": a, "last": b} for a, b in runs_of(marks or b"")],
+            rows.append((len(words), placed_runs(text, runs_of(marks or b"")),
                          [None if x is None else str(x) for x in found]))
         return pd.DataFrame(rows, columns=["n_words", "runs", "items"])
 
@@ -178,14 +186,15 @@ def with_hits(documents: DataFrame, benchmark: DataFrame, window: int, name: str
     found = [materialize(texts.select("print", hit_by(spark, index)("text").alias("hit")).where("size(hit.runs) > 0")
                          .select("print", "hit.runs", "hit.items"), "benchmark-part") for index in (first, second, *parts)]
 
-    @F.pandas_udf("array<struct<first:int,last:int>>")
+    @F.pandas_udf(RUNS)
     def united(column: pd.Series) -> pd.Series:
         result = []
         for runs in column:
             marks = bytearray(max((r["last"] for r in runs), default=0))
             for r in runs:
                 marks[r["first"]:r["last"]] = b"\x01" * (r["last"] - r["first"])
-            result.append([{"first": a, "last": b} for a, b in runs_of(marks)])
+            starts, ends = {r["first"]: r["start"] for r in runs}, {r["last"]: r["end"] for r in runs}
+            result.append([{"first": a, "last": b, "start": starts[a], "end": ends[b]} for a, b in runs_of(marks)])
         return pd.Series(result)
 
     # Equal texts have equal results, so one of each is enough.
@@ -217,13 +226,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
         (F.size(hit["runs"]) > 0).alias("contaminated"))
 
 
-def cut_runs(text: str, runs: list[tuple[int, int]]) -> str:
+def without_runs(text: Column, runs: Column) -> Column:
     """The text without these runs of words and what stands between the words of a run."""
-    kept, at, spans = [], 0, [m.span() for m in WORD.finditer(text)]
-    for first, last in runs:
-        kept.append(text[at:spans[first][0]])
-        at = spans[last - 1][1]
-    return "".join([*kept, text[at:]])
+    ends = F.concat(F.array(F.lit(0)), runs["end"])
+    starts = F.concat(runs["start"], F.array(F.length(text)))
+    return F.array_join(F.zip_with(ends, starts, lambda a, b: F.substring(text, a + 1, b - a)), "")
 
 
 def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
@@ -233,17 +240,12 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
     the new text; clean documents pass unchanged, those with NULL texts too. Other columns
     stay, whatever their names."""
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
-        return pd.Series([None if text is None else cut_runs(text, [(r["first"], r["last"]) for r in of_text])
-                          for text, of_text in zip(texts, runs)], dtype=object)
-
     [name] = spare_names(documents, "hit")
     hit = F.col(name)
     dirty = F.size(hit["runs"]) > 0
     marked = with_hits(documents, benchmark, window, name).where(words_hit(hit) <= max_coverage * hit["n_words"])
-    # Only texts with something to cut go to Python again.
-    cleaned = marked.withColumn("text", F.when(dirty, cut(F.when(dirty, F.col("text")), hit["runs"])).otherwise(F.col("text")))
+    # Spark cuts the texts: a second Python function would need a second worker for every task.
+    cleaned = marked.withColumn("text", F.when(dirty, without_runs(F.col("text"), hit["runs"])).otherwise(F.col("text")))
     return cleaned.withColumn("n_chars", F.when(dirty, F.length("text").cast("long")).otherwise(F.col("n_chars"))).drop(name)
 
 

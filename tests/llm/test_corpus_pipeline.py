@@ -81,6 +81,16 @@ def test_a_benchmark_in_parts_hits_the_same(spark, documents, monkeypatch):
     assert results() == whole and any(r[5] for r in whole[0])
 
 
+def test_cutting_takes_one_python_worker_a_task(spark, documents):
+    # Made-up text: accents and emoji count as one character each.
+    text = "Ä 😀, x! " + " ".join(f"w{i}" for i in range(12)) + " — é; " + " ".join(f"v{i}" for i in range(10)) + "."
+    benchmark = spark.createDataFrame([(1, " ".join(f"W{i}" for i in range(12))), (2, " ".join(f"v{i}" for i in range(10)))],
+                                      "item_id long, text string")
+    cleaned = decontamination.remove_contamination(documents([(1, text), (2, None), (3, "x")]), benchmark, max_coverage=1)
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: "Ä 😀, x!  — é; .", 2: None, 3: "x"}
+    assert cleaned._jdf.queryExecution().executedPlan().toString().split("\n\n")[0].count("ArrowEvalPython") == 1
+
+
 def test_pieces_have_the_ids_of_the_whole_text():
     import os
     encoder = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
