@@ -21,6 +21,7 @@ windows that rules ask of its parameter, and rules are joined last.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,7 +33,7 @@ from spcflow.operators.rolling import hot_series
 from spcflow.operators.sizing import broadcast_if_small
 from spcflow.plans import alerts, maintenance, metrology, signals
 from spcflow.plans.machine_health import JOB_AS_OF
-from spcflow.plans.rules import rule_validation
+from spcflow.plans.rules import SCOPES, rule_validation
 from spcflow.session import materialize, run_folder
 from spcflow.sources import read_table
 from spcflow.sources.tables import write_snapshot
@@ -54,15 +55,17 @@ SCOPES_BY_CODE = {
 DEFAULT_SIGMA_WINDOW = 20
 DEFAULT_VARIANCE_WINDOW = 10
 DEFAULT_SIGMA = 3.0
-FEED_VARIANCE_LIMIT = 0.05
+FEED_VARIANCE_LIMIT = Decimal("0.05")
 RUN_LENGTH = 7
 TREND_STEPS = 5  # six readings make five rising (or falling) steps
 HUMIDITY_BAND = (30, 65)
+SUMMED = ["SIGMA_EXCURSION", "FEED_VARIANCE"]  # codes that compare with sums over a window
 
-# A number first: rows are sorted by it faster than by text.
-SERIES = [*signals.SERIES, "scope"]
+# A series by numbers: readings are dealt, sorted and copied faster without text.
+SERIES = ["machine_id", "parameter"]
 ORDER = signals.READING_ORDER
-MOMENTS = [*SERIES, "signal_id", "ts", "value_num", "code", "window", "window_mean", "window_var"]
+MOMENTS = ["frame", "machine_id", "scope", "name", "signal_id", "ts", "value_num", "code", "window", "steps", "window_sum",
+           "window_var"]
 
 
 # --- rules --------------------------------------------------------------------------
@@ -103,91 +106,111 @@ def all_readings(signals_df: DataFrame, inspections: DataFrame, results: DataFra
         tests.select(F.lit("QC").alias("scope"), *columns)).where(F.col("value_num").isNotNull())
 
 
+def join_watching(readings: DataFrame, watching: DataFrame) -> DataFrame:
+    """Readings with the rows of ``watching``, rules or what comes of them, for their scope and
+    name. Each scope is joined for itself, so that its scan drops unwatched readings at once."""
+    return reduce(DataFrame.unionByName, [
+        readings.where(F.col("scope") == scope).join(watching.where(F.col("scope") == scope).drop("scope"), "name")
+        for scope in SCOPES])
+
+
 def _reach(code: Column, window: Column) -> Column:
     """How many rows back a window's running sums start: a sigma window excludes the reading."""
     return window + F.when(code == "SIGMA_EXCURSION", 1).otherwise(0)
 
 
-def _stretch_moments(readings: DataFrame, keys: list[str], frames: DataFrame, reaches: list[int]) -> DataFrame:
+def with_frames(rules: DataFrame) -> DataFrame:
+    """Rules on a reading's neighbours, with numbers for the ``parameter`` (scope and name) they
+    watch and for the ``frame`` (code and window) they ask of it. The catalog is small."""
+    def number(*columns: str) -> Column:
+        return F.dense_rank().over(Window.orderBy(*columns))
+
+    return rules.where(F.col("window").isNotNull()).withColumns(
+        {"parameter": number("scope", "name"), "frame": number("scope", "name", "code", "window")})
+
+
+def _stretch_moments(readings: DataFrame, keys: list[str], centre: Column, frames: DataFrame, reaches: list[int]) -> DataFrame:
     """Moments of each reading's windows inside its stretch, named by ``keys``, from one shuffle
-    and sort. Readings carry ``centre``, the mean of their whole series, and what is ``asked``
-    of them; nothing else is computed for a reading."""
+    and sort. ``centre`` is the mean of a reading's whole series; only readings that are
+    ``summed`` get running sums."""
     stretch = Window.partitionBy(*keys).orderBy(*ORDER)
     so_far = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    v, asked = F.col("value_num"), F.col("asked")
-    summed = F.when(asked["sums"], v)
+    v = F.col("value_num")
+    summed = F.when(F.col("summed"), v)
     x = readings.withColumns({
         "n": F.row_number().over(stretch),
         "total": F.sum(summed).over(so_far),
         "squares": F.sum((summed * summed).cast("decimal(30,12)")).over(so_far),
-        "side": F.signum(v - F.col("centre")),
-        "step": F.coalesce(F.signum(v - F.lag(v).over(stretch)), F.lit(0.0)),
+        "centre": centre,
+        "before": F.lag(v).over(stretch),
     })
     # Running sums travel as one value, and only to windows that start there.
     sums = F.struct("total", "squares")
-    x = x.withColumns({
+    asked = frames.groupBy("parameter").agg(F.collect_set(F.when(F.col("code").isin(SUMMED), F.col("reach"))).alias("reaches"))
+    x = x.join(F.broadcast(asked), "parameter").withColumns({
+        "side": F.signum(v - F.col("centre")),
+        "step": F.coalesce(F.signum(v - F.col("before")), F.lit(0.0)),
+    }).withColumns({
         "run": F.sum("side").over(stretch.rowsBetween(1 - RUN_LENGTH, 0)) / RUN_LENGTH,
         "trend": F.sum("step").over(stretch.rowsBetween(1 - TREND_STEPS, 0)) / TREND_STEPS,
-        **{f"sums_{r}": F.lag(F.when(F.array_contains(asked["reaches"], r), sums), r).over(stretch) for r in reaches},
+        **{f"sums_{r}": F.lag(F.when(F.array_contains("reaches", r), sums), r).over(stretch) for r in reaches},
     })
     code, w = F.col("code"), F.col("window")
-    x = x.join(frames, ["scope", "name"]).withColumn("reach", _reach(code, w))
-    steps = F.when(code == "RUN_OF_SEVEN", F.col("run")).when(code == "TREND_SIX", F.col("trend"))
-    x = x.where(F.col("n") >= F.col("reach")).where(steps.isNull() | (F.abs(steps) == 1))
+    x = x.join(frames, "parameter")
+    x = x.withColumn("steps", F.when(code == "RUN_OF_SEVEN", F.col("run")).when(code == "TREND_SIX", F.col("trend")))
+    x = x.where(F.col("n") >= F.col("reach")).where(F.col("steps").isNull() | (F.abs("steps") == 1))
     x = x.withColumn("start", F.coalesce(*[F.when(F.col("reach") == r, F.col(f"sums_{r}")) for r in reaches]))
 
-    def at_start(column: str) -> Column:
-        # NULL before the first reading, where running sums are zero.
-        return F.coalesce(F.col("start")[column], F.lit(0))
+    def inside(column: str, own: Column, kind: str) -> Column:
+        # The start is NULL before the first reading, where running sums are zero.
+        own = F.when(code == "SIGMA_EXCURSION", own).otherwise(0)
+        return F.when(F.col("steps").isNull(), (F.col(column) - own - F.coalesce(F.col("start")[column], F.lit(0))).cast(kind))
 
-    own = F.when(code == "SIGMA_EXCURSION", v).otherwise(0)
-    total = (F.col("total") - own - at_start("total")).cast("decimal(20,6)")
-    squares = (F.col("squares") - own * own - at_start("squares")).cast("decimal(30,12)")
-    spread = squares * w - total * total
-    return x.select(
-        *MOMENTS[:-2], F.coalesce(steps, (total / w).cast("double")).alias("window_mean"),
-        F.when(steps.isNotNull() | (spread <= 0), 0.0).otherwise((spread / (w * (w - 1))).cast("double")).alias("window_var"),
-        *[c for c in ("n", "place") if c in x.columns])
+    # One column after the other: each wide decimal is computed once.
+    x = x.withColumns({"window_sum": inside("total", v, "decimal(20,6)"),
+                       "window_squares": inside("squares", v * v, "decimal(30,12)")})
+    x = x.withColumn("spread", F.col("window_squares") * w - F.col("window_sum") * F.col("window_sum"))
+    return x.withColumn("window_var", F.col("spread") / (w * (w - 1))).select(
+        *MOMENTS, *[c for c in ("n", "place") if c in x.columns])
 
 
 def _series_moments(readings: DataFrame, frames: DataFrame, reaches: list[int]) -> DataFrame:
     """Moments of series that fit one task each."""
     whole = Window.partitionBy(*SERIES).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    centred = readings.withColumn("centre", F.avg("value_num").over(whole))
-    return _stretch_moments(centred, SERIES, frames, reaches).select(*MOMENTS)
+    return _stretch_moments(readings, SERIES, F.avg("value_num").over(whole), frames, reaches).select(*MOMENTS)
 
 
 def _long_series_moments(readings: DataFrame, frames: DataFrame, reaches: list[int], target_rows: int) -> DataFrame:
     """The same for series too long for one task, cut into stretches of time. Windows that
     start in an earlier stretch are taken from the ends of all stretches, put together."""
     # One mean for each long series, of which there are few.
-    means = F.broadcast(readings.groupBy(*SERIES).agg(F.avg("value_num").alias("centre")))
+    means = F.broadcast(readings.groupBy(*SERIES).agg(F.avg("value_num").alias("mean")))
     cut = Chunker(readings, SERIES, ORDER[0], target_rows).assign(readings, ORDER[0], "stretch").join(means, SERIES)
-    keys, back = [*SERIES, "stretch"], max(*reaches, RUN_LENGTH, TREND_STEPS + 1)
+    keys, back, mean = [*SERIES, "stretch"], max(*reaches, RUN_LENGTH, TREND_STEPS + 1), F.col("mean")
     inside = Window.partitionBy(*keys).orderBy(*ORDER)
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = cut.withColumns({"place": F.row_number().over(inside), "size": F.count(F.lit(1)).over(whole)})
     ends = placed.where((F.col("place") <= back) | (F.col("size") - F.col("place") < back))
-    return _stretch_moments(cut, keys, frames, reaches).where(F.col("n") > back).select(*MOMENTS).unionByName(
-        _stretch_moments(ends, SERIES, frames, reaches).where(F.col("place") <= back).select(*MOMENTS))
+    return _stretch_moments(cut, keys, mean, frames, reaches).where(F.col("n") > back).select(*MOMENTS).unionByName(
+        _stretch_moments(ends, SERIES, mean, frames, reaches).where(F.col("place") <= back).select(*MOMENTS))
 
 
 def window_moments(readings: DataFrame, rules: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Mean and variance of every distinct window that rules ask of a reading's parameter.
-    For runs and trends the mean is 1 (above, rising) or -1, and only complete ones appear."""
-    frames = rules.where(F.col("window").isNotNull()).select("scope", "name", "code", "window").distinct()
+    """Sum and variance of every distinct window that rules (see ``with_frames``) ask of a
+    reading's parameter. Runs and trends have ``steps`` instead, 1 (above, rising) or -1, and
+    only complete ones appear."""
+    frames = rules.select("parameter", "frame", "scope", "name", "code", "window",
+                          _reach(F.col("code"), F.col("window")).alias("reach")).distinct()
     # Distinct window sizes in the rule catalog: a short list of integers.
-    reach = _reach(F.col("code"), F.col("window"))
-    reaches = sorted(r[0] for r in frames.select(reach).distinct().collect())
+    reaches = sorted(r[0] for r in frames.select("reach").distinct().collect())
     if not reaches:
-        empty = readings.withColumns({"code": F.lit(""), "window": F.lit(0), "window_mean": F.lit(0.0),
-                                      "window_var": F.lit(0.0)})
+        empty = readings.withColumns({"frame": F.lit(0), "code": F.lit(""), "window": F.lit(0), "steps": F.lit(0.0),
+                                      "window_sum": F.col("value_num"), "window_var": F.col("value_num")})
         return empty.select(*MOMENTS).where(F.lit(False))
-    summed = F.when(F.col("code").isin("SIGMA_EXCURSION", "FEED_VARIANCE"), reach)
-    asked = frames.groupBy("scope", "name").agg(
-        F.struct(F.count(summed).cast("boolean").alias("sums"), F.collect_set(summed).alias("reaches")).alias("asked"))
+    watching = frames.groupBy("scope", "name", "parameter").agg(
+        F.bool_or(F.col("code").isin(SUMMED)).alias("summed"))
     frames = broadcast_if_small(frames)
-    watched = readings.join(broadcast_if_small(asked), ["scope", "name"])
+    watched = join_watching(readings, broadcast_if_small(watching)).select(*SERIES, *ORDER, "value_num", "summed")
     hot = materialize(hot_series(watched, SERIES, target_rows), "hot-series")
     if hot.isEmpty():
         return _series_moments(watched, frames, reaches)
@@ -216,12 +239,17 @@ def _reading_detections(hits: DataFrame, score: Column) -> DataFrame:
 
 def window_detections(readings: DataFrame, rules: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Detections of the rules on a reading's neighbours: sigma, variance, run and trend."""
-    m = window_moments(readings, rules, target_rows).join(rules, ["scope", "name", "code", "window"])
-    code, mean, var = F.col("code"), F.col("window_mean"), F.col("window_var")
-    off = F.col("value_num").cast("double") - mean
-    hit = F.when(code == "SIGMA_EXCURSION", (var > 0) & (F.abs(off) > F.col("sigma") * F.sqrt(var))) \
+    rules = with_frames(rules)
+    m = window_moments(readings, rules, target_rows).join(
+        broadcast_if_small(rules.select("frame", "rule_instance_id", "severity", "sigma")), "frame")
+    code, var = F.col("code"), F.col("window_var")
+    # Turning wide decimals into doubles is slow: only what a code compares is.
+    off = F.col("value_num").cast("double") - (F.col("window_sum") / F.col("window")).cast("double")
+    deviation = F.sqrt(var.cast("double"))
+    hit = F.when(code == "SIGMA_EXCURSION", (var > 0) & (F.abs(off) > F.col("sigma") * deviation)) \
         .when(code == "FEED_VARIANCE", var > FEED_VARIANCE_LIMIT).otherwise(True)
-    score = F.when(code == "SIGMA_EXCURSION", F.try_divide(off, F.sqrt(var))).when(code == "FEED_VARIANCE", var).otherwise(mean)
+    score = F.when(code == "SIGMA_EXCURSION", F.try_divide(off, deviation)) \
+        .when(code == "FEED_VARIANCE", var.cast("double")).otherwise(F.col("steps"))
     return _reading_detections(m.where(hit), score)
 
 
@@ -229,8 +257,8 @@ def band_detections(readings: DataFrame, rules: DataFrame, spec_limit: DataFrame
     """Detections of the rules on a reading alone: humidity band and distance from target."""
     low, high = HUMIDITY_BAND
     v = F.col("value_num")
-    band = readings.where((v < low) | (v > high)).join(rules.where(F.col("code") == "HUMIDITY_BAND"), ["scope", "name"])
-    target = readings.join(rules.where(F.col("code") == "TARGET_DEVIATION"), ["scope", "name"])
+    band = join_watching(readings.where((v < low) | (v > high)), rules.where(F.col("code") == "HUMIDITY_BAND"))
+    target = join_watching(readings, rules.where(F.col("code") == "TARGET_DEVIATION"))
     off = signals.with_target_deviation(target, spec_limit).where(F.col("deviation") > signals.WARN_DEVIATION_PCT)
     return _reading_detections(band, F.when(v < low, -1.0).otherwise(1.0)).unionByName(
         _reading_detections(off, F.round("deviation", 4)))
@@ -300,9 +328,17 @@ def rule_evaluation_alerts_job(spark: SparkSession, root: str, as_of=JOB_AS_OF,
     return open_alerts(_stored_or_new(spark, root, as_of, detections_path))
 
 
+def newest_by_rule(raised: DataFrame) -> DataFrame:
+    """The time of the newest alert that each rule raised for a parameter. Fixed-size values
+    only, so that no task sorts its alerts. An alert's id starts with its rule, which alone
+    puts alerts of different rules in order: here the id ends after the rule."""
+    newest = raised.groupBy("parameter_name", "rule_instance_id", "severity").agg(F.max("created_at").alias("created_at"))
+    return newest.withColumn("alert_id", F.concat(F.col("rule_instance_id").cast("string"), F.lit("/")))
+
+
 def relational_alert_overview_job(spark: SparkSession, root: str, as_of=JOB_AS_OF,
                                   detections_path: str | None = None) -> DataFrame:
     """Parameters with open alerts from the rule evaluation, by tier: the newest alert of a
     parameter decides. Takes detections as ``rule_evaluation_alerts_job`` does."""
     raised = open_alerts(_stored_or_new(spark, root, as_of, detections_path))
-    return alerts.alert_overview(alerts.latest_open_alerts(raised))
+    return alerts.alert_overview(alerts.latest_open_alerts(newest_by_rule(raised)))

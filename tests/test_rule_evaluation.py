@@ -107,3 +107,17 @@ def test_alert_ids_tell_detections_apart(spark):
     rows = spark.createDataFrame(
         [(1, "A", "p", 1, "11", at, 1.0, 1.0, 3), (11, "A", "p", 1, "1", at, 1.0, 1.0, 3)], ev.DETECTION_SCHEMA)
     assert len({r.alert_id for r in ev.open_alerts(rows).collect()}) == 2
+
+
+def test_overview_takes_the_newest_alert_without_sorting_all(spark, tmp_path):
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    # Rules 2 and 11 raise alerts at the same time: ids in text order decide, so rule 2 does.
+    rows = [(11, "A", "p", 1, "9", late, 1.0, 1.0, 1), (2, "A", "p", 1, "1", late, 1.0, 1.0, 3),
+            (3, "A", "p", 1, "5", early, 1.0, 1.0, 1), (3, "A", "q", 1, "5", early, 1.0, 1.0, 2)]
+    stored = str(tmp_path / "detections")
+    spark.createDataFrame(rows, ev.DETECTION_SCHEMA).write.parquet(stored)
+    overview = ev.relational_alert_overview_job(spark, "", detections_path=stored)
+    assert {r.tier: [m.name for m in r.members] for r in overview.collect()} == {"critical": ["p"], "warning": ["q"]}
+    plan = overview._jdf.queryExecution().sparkPlan().toString().splitlines()
+    below = [line for line in plan if "Sort" in line or "WindowGroupLimit" in line or "partial_max(" in line]
+    assert "partial_max(" in below[-1]
